@@ -150,6 +150,31 @@ def overwrite_partition(df: DataFrame, table: str, spec: dict, location: str) ->
     )
 
 
+def _partition_folder(location: str, spec: dict) -> str:
+    parts = []
+    for k, v in spec.items():
+        parts.append(f"{k}={v.isoformat() if isinstance(v, dt.date) else int(v)}")
+    return location.rstrip("/") + "/" + "/".join(parts)
+
+
+def add_version_partition(df: DataFrame, table: str, spec: dict, location: str) -> None:
+    """Write ``df`` as a new partition of ``table`` that may read other partitions of it.
+
+    Used for versioned tables where each version is derived from the previous
+    one: the rows are written to the partition's own folder (replacing any
+    leftover of an interrupted attempt) and the partition is then registered.
+    """
+    spark = df.sparkSession
+    data = df.drop(*spec.keys())
+    schema = StructType(list(data.schema.fields))
+    for key, value in spec.items():
+        schema = schema.add(key, DateType() if isinstance(value, dt.date) else IntegerType())
+    ensure_table(spark, table, schema, tuple(spec.keys()), location)
+    data.write.mode("overwrite").parquet(_partition_folder(location, spec))
+    spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS PARTITION ({partition_clause(spec)})")
+    spark.catalog.refreshTable(table.replace("`", ""))
+
+
 def list_partitions(spark: SparkSession, table: str) -> DataFrame:
     """The table's partition specs from catalog metadata, without scanning data."""
     return spark.sql(f"SHOW PARTITIONS {table}")
