@@ -79,22 +79,22 @@ def stratified_sample(
     catches too few keys fall back to all of their keys, so the result is
     exact while a large stratum is never ranked in full.
     """
-    u = (F.pmod(F.xxhash64(F.lit(seed), F.col(key)), F.lit(1 << 53)) / F.lit(float(1 << 53))).alias("u")
+    u = F.pmod(F.xxhash64(F.lit(seed), F.col(key)), F.lit(1 << 53)) / F.lit(float(1 << 53))
     # A NULL stratum is a stratum of its own: join on a key that is never NULL.
     skey = F.concat(F.when(F.col(stratum).isNull(), F.lit("0")).otherwise(F.lit("1")), F.coalesce(F.col(stratum), F.lit("")))
-    keyed = population.select(stratum, key, u, skey.alias("_s"))
-    sizes = keyed.groupBy("_s").agg(F.count(F.lit(1)).alias("k")).withColumn(
-        "m", F.ceil(F.lit(fraction) * F.col("k")).cast("long")
+    keyed = population.select(F.col(stratum).alias("_stratum"), F.col(key).alias("_key"), u.alias("_u"), skey.alias("_s"))
+    sizes = keyed.groupBy("_s").agg(F.count(F.lit(1)).alias("_k")).withColumn(
+        "_m", F.ceil(F.lit(fraction) * F.col("_k")).cast("long")
     )
-    slack = F.col("m") + F.lit(4.0) * F.sqrt(F.col("m")) + F.lit(16.0)
-    sizes = sizes.withColumn("bound", F.least(F.lit(1.0), slack / F.col("k")))
+    slack = F.col("_m") + F.lit(4.0) * F.sqrt(F.col("_m")) + F.lit(16.0)
+    sizes = sizes.withColumn("_bound", F.least(F.lit(1.0), slack / F.col("_k")))
     with_sizes = keyed.join(sizes, "_s")
-    first = with_sizes.where(F.col("u") <= F.col("bound"))
-    caught = first.groupBy("_s").agg(F.count(F.lit(1)).alias("caught"))
-    short = sizes.join(caught, "_s", "left").where(F.coalesce("caught", F.lit(0)) < F.col("m")).select("_s")
+    first = with_sizes.where(F.col("_u") <= F.col("_bound"))
+    caught = first.groupBy("_s").agg(F.count(F.lit(1)).alias("_caught"))
+    short = sizes.join(caught, "_s", "left").where(F.coalesce("_caught", F.lit(0)) < F.col("_m")).select("_s")
     candidates = first.join(short, "_s", "left_anti").unionByName(with_sizes.join(short, "_s", "left_semi"))
-    ranked = candidates.withColumn("r", F.row_number().over(Window.partitionBy("_s").orderBy("u", key)))
-    return ranked.where(F.col("r") <= F.col("m")).select(stratum, key)
+    ranked = candidates.withColumn("_r", F.row_number().over(Window.partitionBy("_s").orderBy("_u", "_key")))
+    return ranked.where(F.col("_r") <= F.col("_m")).select(F.col("_stratum").alias(stratum), F.col("_key").alias(key))
 
 
 def sample_assets_for_audit(
