@@ -2,37 +2,126 @@
 
 An export is a CSV file with a header line. Landing reads every column as
 text exactly as written (no trimming, no type inference; an empty field is
-NULL) and replaces one ``(file_year, file_month)`` partition of the raw
-table, leaving every other period untouched. The raw table is created from
-the first file's header if it does not exist. Landing the same file again
-gives the same table.
+NULL) and replaces the export's ``(file_year, file_month)`` partition of the
+raw table, leaving every other period untouched. The raw table is created
+from the first header if it does not exist. Landing the same file again gives
+the same table.
+
+Many exports are landed in one job: the first file's header names the
+columns, every other file's header is checked against it while it is read,
+each file's rows are tagged with its own period, and all those periods are
+replaced by one dynamic-partition insert. A period whose file holds no rows
+is still replaced (by an empty partition).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
-from critgrid.sources.storage import overwrite_partition, read_partition
+from critgrid.sources.storage import ensure_table, overwrite_partition, quote, read_partition
 
+PERIOD = ("file_year", "file_month")
 
-def read_csv_text(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
-    """Read a CSV export with a header; every column is text, an empty field is NULL.
 
-    ``multiline=True`` allows quoted values spanning lines, at the cost of
-    reading each file in one task.
-    """
-    df = (
+def _reader(spark: SparkSession, multiline: bool):
+    return (
         spark.read.option("header", True)
         .option("inferSchema", False)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("multiLine", multiline)
-        .csv(path)
     )
+
+
+def _empty_as_null(df: DataFrame) -> DataFrame:
     return df.select(*[F.nullif(F.col(c), F.lit("")).alias(c) for c in df.columns])
 
 
+def read_csv_text(spark: SparkSession, path: str, multiline: bool = False, schema: StructType | None = None) -> DataFrame:
+    """Read a CSV export with a header; every column is text, an empty field is NULL.
+
+    With ``schema`` (all strings), the file's header is checked against it
+    instead of being read by a separate job. ``multiline=True`` allows quoted
+    values spanning lines, at the cost of reading each file in one task.
+    """
+    reader = _reader(spark, multiline)
+    if schema is not None:
+        reader = reader.schema(schema).option("enforceSchema", False)
+    return _empty_as_null(reader.csv(path))
+
+
+def _plain_path(path: Column | str) -> Column | str:
+    """A path without its URI scheme, so listed file names and given paths compare."""
+    if isinstance(path, str):
+        return "/" + re.sub(r"^[a-zA-Z][a-zA-Z0-9+.-]*:/+", "", path).strip("/")
+    return F.concat(F.lit("/"), F.regexp_replace(F.regexp_replace(path, r"^[a-zA-Z][a-zA-Z0-9+.-]*:/+", ""), r"/+$", ""))
+
+
+def land_csv_files(
+    spark: SparkSession,
+    files: Sequence[tuple[str, tuple[int, int]]],
+    table: str,
+    location: str,
+    multiline: bool = False,
+) -> None:
+    """Land several exports, each ``(path, (year, month))``, replacing exactly their periods.
+
+    A path is a file or a folder of files. All files are read by one scan;
+    each row takes the period of the file or folder it came from.
+    """
+    if not files:
+        return
+    keys = {}
+    for path, period in files:
+        key = _plain_path(path)
+        if keys.get(key, period) != period:
+            raise ValueError(f"{path} is given two periods")
+        keys[key] = (int(period[0]), int(period[1]))
+    first = _reader(spark, multiline).csv(files[0][0])
+    schema = StructType([StructField(c, StringType()) for c in first.columns])
+    scan = (
+        _reader(spark, multiline)
+        .schema(schema)
+        .option("enforceSchema", False)
+        .csv([path for path, _ in files])
+    )
+    lookup = F.create_map(
+        *[x for key, (y, m) in keys.items() for x in (F.lit(key), F.struct(F.lit(y).alias("y"), F.lit(m).alias("m")))]
+    )
+    file_path = _plain_path(F.col("_metadata.file_path"))
+    folder = F.regexp_replace(file_path, "/[^/]*$", "")
+    period = F.coalesce(F.try_element_at(lookup, file_path), F.try_element_at(lookup, folder))
+    rows = scan.select(
+        *[F.nullif(F.col(c), F.lit("")).alias(c) for c in schema.names], period.alias("_p")
+    ).select(*schema.names, F.col("_p.y").alias("file_year"), F.col("_p.m").alias("file_month"))
+    seen = Observation("landed_periods")
+    rows = rows.observe(seen, F.collect_set(F.struct("file_year", "file_month")).alias("periods"))
+    full = StructType([*schema.fields, StructField("file_year", IntegerType()), StructField("file_month", IntegerType())])
+    ensure_table(spark, table, full, PERIOD, location)
+    cols = ", ".join(quote(c) for c in [*schema.names, *PERIOD])
+    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        spark.sql(
+            f"INSERT OVERWRITE TABLE {table} PARTITION ({', '.join(quote(p) for p in PERIOD)}) "
+            f"SELECT {cols} FROM {{frame}}",
+            frame=rows,
+        )
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    landed = {(r["file_year"], r["file_month"]) for r in (seen.get.get("periods") or [])}
+    if (None, None) in landed:
+        raise ValueError("some landed rows came from a file outside the given paths")
+    empty = spark.createDataFrame([], schema)
+    for y, m in sorted(set(keys.values()) - landed):
+        overwrite_partition(empty, table, {"file_year": y, "file_month": m}, location)
+
+
 def land_csv(
     spark: SparkSession,
     path: str,
@@ -45,7 +134,5 @@ def land_csv(
 
     Returns the landed partition read back from the table.
     """
-    rows = read_csv_text(spark, path, multiline)
-    spec = {"file_year": int(period[0]), "file_month": int(period[1])}
-    overwrite_partition(rows, table, spec, location)
-    return read_partition(spark, table, spec)
+    land_csv_files(spark, [(path, period)], table, location, multiline)
+    return read_partition(spark, table, {"file_year": int(period[0]), "file_month": int(period[1])})

@@ -145,3 +145,29 @@ def test_land_csv_reads_text_and_replaces_only_its_period(spark, scratch_dir):
         "file_year=2024/file_month=9",
     ]
     assert catalog_partitions(spark, table).where(F.col("file_month") == 9).count() == 1
+
+
+def test_land_many_files_and_an_empty_one(spark, scratch_dir):
+    header = ["substation", "equip", "asset_dx", "primary_voltage", "secondary_voltage", "sum_of_customers"]
+    contents = {
+        "a.csv": [["S1", "E1", "d", "1", "2", "3"]],
+        "b.csv": [["S2", "E2", "d", "1", "2", "4"], ["S2", "E2", "d", "1", "2", "4"]],
+        "empty.csv": [],
+    }
+    paths = {}
+    for name, rows in contents.items():
+        paths[name] = os.path.join(scratch_dir, name)
+        with open(paths[name], "w", newline="") as fh:
+            w = csv.writer(fh)
+            w.writerow(header)
+            w.writerows(rows)
+    wh = Warehouse.fresh(spark, prefix="land")
+    table, loc = wh.table("cc"), wh.path("cc")
+    land_csv(spark, paths["b.csv"], table, (2024, 3), loc)
+    land_csv(spark, paths["b.csv"], table, (2024, 1), loc)
+    from critgrid.sources.landing import land_csv_files
+
+    land_csv_files(spark, [(paths["a.csv"], (2024, 1)), (paths["b.csv"], (2024, 2)), (paths["empty.csv"], (2024, 3))], table, loc)
+    counts = {(r.file_year, r.file_month): r["count"] for r in spark.table(table).groupBy("file_year", "file_month").count().collect()}
+    assert counts == {(2024, 1): 1, (2024, 2): 2}
+    assert newest_catalog_period(spark, table) == (2024, 3)
