@@ -138,6 +138,43 @@ def latest_date_snapshot(
     return df.where(F.col(column) == F.lit(day)), day
 
 
+def newest_periods(
+    frames: dict[str, DataFrame],
+    as_of: dt.date | None = None,
+    day_column: dict[str, str] | None = None,
+) -> dict[str, tuple[Period | None, dt.date | None]]:
+    """Newest period (and newest day of ``day_column[name]``) of several tables in one job.
+
+    Each table contributes only its period (and day) columns, tagged with its
+    name, to one union that is reduced by a grouped partial-then-final max.
+    """
+    bound = period_bound(as_of)
+    day_column = day_column or {}
+    parts = []
+    for name, df in frames.items():
+        day = F.col(day_column[name]) if name in day_column else F.lit(None).cast("date")
+        part = df.select(F.lit(name).alias("t"), F.col("file_year").alias("y"), F.col("file_month").alias("m"), day.alias("d"))
+        parts.append(part)
+    rows = parts[0]
+    for p in parts[1:]:
+        rows = rows.unionByName(p)
+    in_bound = F.col("y").isNotNull() & F.col("m").isNotNull()
+    if bound is not None:
+        in_bound = in_bound & ((F.col("y") < bound[0]) | ((F.col("y") == bound[0]) & (F.col("m") <= bound[1])))
+    day_ok = F.col("d").isNotNull() if as_of is None else F.col("d") <= F.lit(as_of)
+    agg = rows.groupBy("t").agg(
+        F.max(F.when(in_bound, F.struct("y", "m"))).alias("p"),
+        F.max(F.when(day_ok, F.col("d"))).alias("d"),
+    )
+    found = {r["t"]: r for r in agg.collect()}
+    out = {}
+    for name in frames:
+        r = found.get(name)
+        period = None if r is None or r["p"] is None else (int(r["p"]["y"]), int(r["p"]["m"]))
+        out[name] = (period, None if r is None else r["d"])
+    return out
+
+
 def newest_of(periods: Iterable[Period | None]) -> Period | None:
     """True ``(year, month)`` maximum, ignoring inputs without a period."""
     known = [p for p in periods if p is not None]

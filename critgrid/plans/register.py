@@ -81,88 +81,97 @@ def _first_day(year: Column, month: Column) -> Column:
     return F.make_date(year, month, F.lit(1))
 
 
-def scd2_versions(register: DataFrame) -> DataFrame:
-    """Versions of every asset over all register periods at once.
-
-    One row per asset and period first (rows of one asset and period are
-    alike), so the per-asset window holds one row per period.
+def _sequence(spark: SparkSession, periods: list[tuple[int, int]]) -> DataFrame:
+    """Pending periods with their position (from 1) and the period after each."""
+    rows = [
+        (y, m, i + 1, *(periods[i + 1] if i + 1 < len(periods) else (None, None)))
+        for i, (y, m) in enumerate(periods)
+    ]
+    return spark.createDataFrame(rows, "file_year int, file_month int, idx int, next_year int, next_month int")
+
+
+def merge_scd2(history: DataFrame, register: DataFrame, periods: list[tuple[int, int]]) -> DataFrame:
+    """Merge register snapshots of ``periods`` (ascending, all newer than ``history``) into a version history.
+
+    Open versions take part as rows of the last applied period (position 0),
+    so a run that continues keeps its ``valid_from``. A run ends where the
+    asset is absent or its attributes change (NULL equals NULL); its
+    ``valid_to`` is the first day of the next period, NULL when it reaches the
+    newest one. Closed versions are kept as they are. Rows are reduced to one
+    per asset and period first, so the per-asset window holds one row per period.
     """
-    seq = _period_sequence(register)
-    rows = register.select("equip", *ATTRIBUTES, "file_year", "file_month").dropDuplicates(["equip", "file_year", "file_month"])
-    rows = rows.join(seq, ["file_year", "file_month"])
+    spark = register.sparkSession
+    seq = _sequence(spark, periods)
+    first_y, first_m = periods[0]
+    open_rows = history.where(F.col("valid_to").isNull()).select(
+        "equip",
+        *ATTRIBUTES,
+        F.lit(0).alias("idx"),
+        F.lit(first_y).alias("next_year"),
+        F.lit(first_m).alias("next_month"),
+        F.lit(None).cast("int").alias("file_year"),
+        F.lit(None).cast("int").alias("file_month"),
+        F.col("valid_from").alias("kept_from"),
+    )
+    new_rows = (
+        register.select("equip", *ATTRIBUTES, "file_year", "file_month")
+        .dropDuplicates(["equip", "file_year", "file_month"])
+        .join(seq, ["file_year", "file_month"])
+        .select(
+            "equip", *ATTRIBUTES, "idx", "next_year", "next_month", "file_year", "file_month",
+            F.lit(None).cast("date").alias("kept_from"),
+        )
+    )
+    rows = open_rows.unionByName(new_rows)
     w = Window.partitionBy("equip").orderBy("idx")
-    same_as_prev = (F.lag("idx").over(w) == F.col("idx") - 1)
+    same_as_prev = F.lag("idx").over(w) == F.col("idx") - 1
     for a in ATTRIBUTES:
         same_as_prev = same_as_prev & F.lag(a).over(w).eqNullSafe(F.col(a))
     starts = rows.withColumn("starts", F.when(F.coalesce(same_as_prev, F.lit(False)), 0).otherwise(1))
     runs = starts.withColumn("run", F.sum("starts").over(w.rowsBetween(Window.unboundedPreceding, 0)))
     per_run = runs.groupBy("equip", "run").agg(
-        F.first("serial_num").alias("serial_num"),
-        F.first("substation").alias("substation"),
-        F.first("asset_class").alias("asset_class"),
-        F.first("in_service_date").alias("in_service_date"),
-        F.min(F.struct("idx", "file_year", "file_month")).alias("start"),
+        F.min(F.struct("idx", "file_year", "file_month", "kept_from", *ATTRIBUTES)).alias("start"),
         F.max(F.struct("idx", "next_year", "next_month")).alias("end"),
     )
+    valid_from = F.coalesce(F.col("start.kept_from"), _first_day(F.col("start.file_year"), F.col("start.file_month")))
     valid_to = F.when(F.col("end.next_year").isNotNull(), _first_day(F.col("end.next_year"), F.col("end.next_month")))
-    return per_run.select(
+    merged = per_run.select(
         "equip",
-        *ATTRIBUTES,
-        _first_day(F.col("start.file_year"), F.col("start.file_month")).alias("valid_from"),
+        *[F.col(f"start.{a}").alias(a) for a in ATTRIBUTES],
+        valid_from.alias("valid_from"),
         valid_to.alias("valid_to"),
         valid_to.isNull().alias("is_current"),
     )
+    return history.where(F.col("valid_to").isNotNull()).unionByName(merged)
 
 
-def _snapshot(register: DataFrame, period: tuple[int, int]) -> DataFrame:
-    return (
-        register.where((F.col("file_year") == period[0]) & (F.col("file_month") == period[1]))
-        .select("equip", *ATTRIBUTES)
-        .dropDuplicates(["equip"])
-    )
+def scd2_versions(register: DataFrame) -> DataFrame:
+    """Versions of every asset over all register periods at once."""
+    empty = register.sparkSession.createDataFrame([], SCD2_SCHEMA)
+    return merge_scd2(empty, register, register_periods(register))
 
 
-def merge_scd2(history: DataFrame, snapshot: DataFrame, period: tuple[int, int]) -> DataFrame:
-    """Merge the next register snapshot into a version history.
+def merge_current_state(state: DataFrame, register: DataFrame, periods: list[tuple[int, int]]) -> DataFrame:
+    """Upsert register snapshots of ``periods`` (ascending, newer than ``state``) into a one-row-per-asset state.
 
-    Open versions whose asset is still present with the same attributes stay
-    open; others close on the first day of ``period``. Assets that are new or
-    changed open a version from that day.
+    Each asset seen in ``periods`` takes its attributes from its newest one;
+    assets absent from the newest period become inactive and stay.
     """
-    day = dt.date(period[0], period[1], 1)
-    closed = history.where(F.col("valid_to").isNotNull())
-    open_ = history.where(F.col("valid_to").isNull())
-    snap = snapshot.select("equip", *[F.col(a).alias(f"new_{a}") for a in ATTRIBUTES]).withColumn("seen", F.lit(True))
-    joined = open_.join(snap, "equip", "full")
-    same = F.lit(True)
-    for a in ATTRIBUTES:
-        same = same & F.col(a).eqNullSafe(F.col(f"new_{a}"))
-    has_open = F.col("valid_from").isNotNull()
-    seen = F.coalesce(F.col("seen"), F.lit(False))
-    kept = joined.where(has_open & seen & same).select(*history.columns)
-    ended = joined.where(has_open & ~(seen & same)).select(
-        "equip", *ATTRIBUTES, "valid_from", F.lit(day).alias("valid_to"), F.lit(False).alias("is_current")
-    )
-    opened = joined.where(seen & ~(has_open & same)).select(
-        "equip",
-        *[F.col(f"new_{a}").alias(a) for a in ATTRIBUTES],
-        F.lit(day).alias("valid_from"),
-        F.lit(None).cast("date").alias("valid_to"),
-        F.lit(True).alias("is_current"),
+    newest = periods[-1]
+    wanted = F.struct("file_year", "file_month").isin([F.struct(F.lit(y), F.lit(m)) for y, m in periods])
+    latest = (
+        register.where(wanted)
+        .groupBy("equip")
+        .agg(F.max(F.struct("file_year", "file_month", *ATTRIBUTES)).alias("r"))
     )
-    return closed.unionByName(kept).unionByName(ended).unionByName(opened)
-
-
-def merge_current_state(state: DataFrame, snapshot: DataFrame, period: tuple[int, int]) -> DataFrame:
-    """Upsert the next register snapshot into a one-row-per-asset state."""
-    gone = state.join(snapshot.select("equip"), "equip", "left_anti").withColumn("active", F.lit(False))
-    fresh = snapshot.select(
+    fresh = latest.select(
         "equip",
-        *ATTRIBUTES,
-        F.lit(period[0]).alias("last_year"),
-        F.lit(period[1]).alias("last_month"),
-        F.lit(True).alias("active"),
+        *[F.col(f"r.{a}").alias(a) for a in ATTRIBUTES],
+        F.col("r.file_year").alias("last_year"),
+        F.col("r.file_month").alias("last_month"),
+        ((F.col("r.file_year") == newest[0]) & (F.col("r.file_month") == newest[1])).alias("active"),
     )
+    gone = state.join(fresh.select("equip"), "equip", "left_anti").withColumn("active", F.lit(False))
     return gone.unionByName(fresh)
 
 
@@ -182,24 +191,26 @@ def merge_periods(
     name: str,
     empty_schema: str,
     merge,
+    one_at_a_time: bool = False,
 ) -> DataFrame:
-    """Merge every register period newer than the stored version, oldest first.
+    """Merge every register period newer than the stored version and return the newest version.
 
-    Returns the newest stored version. Already applied periods are skipped.
+    Pending periods are merged in one step, or one after another with
+    ``one_at_a_time=True``; both give the same table. Applied periods are skipped.
     """
     table = warehouse.table(name)
-    for period in register_periods(register):
-        version = _latest_version(spark, table)
-        stamp = period[0] * 100 + period[1]
-        if version is not None and stamp <= version:
-            continue
+    version = _latest_version(spark, table)
+    pending = [p for p in register_periods(register) if version is None or p[0] * 100 + p[1] > version]
+    batches = [[p] for p in pending] if one_at_a_time else ([pending] if pending else [])
+    for periods in batches:
         if version is None:
             current = spark.createDataFrame([], empty_schema)
         else:
             current = read_partition(spark, table, {VERSION: version}).drop(VERSION)
-        merged = merge(current, _snapshot(register, period), period)
+        merged = merge(current, register, periods)
+        stamp = periods[-1][0] * 100 + periods[-1][1]
         add_version_partition(merged, table, {VERSION: stamp}, warehouse.path(name))
-    version = _latest_version(spark, table)
+        version = stamp
     if version is None:
         return spark.createDataFrame([], empty_schema)
     return read_partition(spark, table, {VERSION: version}).drop(VERSION)

@@ -27,12 +27,11 @@ from pyspark.sql import functions as F
 
 from critgrid.operators.snapshots import (
     Period,
-    latest_date_snapshot,
     newest_catalog_date,
     newest_catalog_period,
     newest_date,
     newest_of,
-    newest_period,
+    newest_periods,
     rows_of_period,
 )
 from critgrid.plans import stages
@@ -117,13 +116,18 @@ class Snapshots:
 
 def choose_snapshots(inputs: RawInputs, as_of: dt.date | None = None) -> Snapshots:
     """Resolve every input's snapshot once; fail naming the input that has none."""
-    found = {
-        "customer_count": newest_period(inputs.customer_count, as_of),
-        "load_serving_regulatory_compliance": newest_period(inputs.load_serving, as_of),
-        "dim_characteristics_l1": newest_period(inputs.register, as_of),
-        "fact_characteristics_l2": newest_period(inputs.ratings, as_of),
-    }
-    day = newest_date(inputs.ratings, "execution_date", as_of)
+    chosen = newest_periods(
+        {
+            "customer_count": inputs.customer_count,
+            "load_serving_regulatory_compliance": inputs.load_serving,
+            "dim_characteristics_l1": inputs.register,
+            "fact_characteristics_l2": inputs.ratings,
+        },
+        as_of,
+        day_column={"fact_characteristics_l2": "execution_date"},
+    )
+    found = {name: period for name, (period, _) in chosen.items()}
+    day = chosen["fact_characteristics_l2"][1]
     missing = [name for name, p in found.items() if p is None]
     if day is None:
         missing.append("fact_characteristics_l2.execution_date")

@@ -24,17 +24,32 @@ def _rows(df, cols):
 def test_scd2_one_period_at_a_time_equals_all_at_once(spark):
     reg = tables.read_table(spark, SOURCE, tables.REGISTER)
     batch = register.scd2_versions(reg)
-    wh = Warehouse.fresh(spark, prefix="scd2")
     periods = register.register_periods(reg)
-    # Apply the first half, then everything; then everything again.
-    half = reg.where(F.col("file_year") * 100 + F.col("file_month") <= periods[len(periods) // 2][0] * 100 + periods[len(periods) // 2][1])
-    register.merge_periods(spark, half, wh, "h", register.SCD2_SCHEMA, register.merge_scd2)
-    stored = register.merge_periods(spark, reg, wh, "h", register.SCD2_SCHEMA, register.merge_scd2)
-    again = register.merge_periods(spark, reg, wh, "h", register.SCD2_SCHEMA, register.merge_scd2)
+    cut = periods[len(periods) // 2]
+    half = reg.where(F.col("file_year") * 100 + F.col("file_month") <= cut[0] * 100 + cut[1])
     cols = batch.columns
-    assert _rows(stored, cols) == _rows(batch, cols) == _rows(again, cols)
-    keys = stored.groupBy("equip", "valid_from").count().where("count > 1").count()
-    assert keys == 0
+
+    stepwise = Warehouse.fresh(spark, prefix="scd2")
+    register.merge_periods(spark, half, stepwise, "h", register.SCD2_SCHEMA, register.merge_scd2, one_at_a_time=True)
+    stored = register.merge_periods(spark, reg, stepwise, "h", register.SCD2_SCHEMA, register.merge_scd2, one_at_a_time=True)
+    again = register.merge_periods(spark, reg, stepwise, "h", register.SCD2_SCHEMA, register.merge_scd2)
+
+    chunked = Warehouse.fresh(spark, prefix="scd2")
+    register.merge_periods(spark, half, chunked, "h", register.SCD2_SCHEMA, register.merge_scd2)
+    in_two = register.merge_periods(spark, reg, chunked, "h", register.SCD2_SCHEMA, register.merge_scd2)
+
+    assert _rows(stored, cols) == _rows(batch, cols) == _rows(again, cols) == _rows(in_two, cols)
+    assert stored.groupBy("equip", "valid_from").count().where("count > 1").count() == 0
+
+
+def test_current_state_one_period_at_a_time_equals_all_at_once(spark):
+    reg = tables.read_table(spark, SOURCE, tables.REGISTER)
+    wh = Warehouse.fresh(spark, prefix="state")
+    stepwise = register.merge_periods(
+        spark, reg, wh, "s", register.CURRENT_STATE_SCHEMA, register.merge_current_state, one_at_a_time=True
+    )
+    at_once = register.merge_current_asset_state(spark, SOURCE)
+    assert _rows(stepwise, at_once.columns) == _rows(at_once, at_once.columns)
 
 
 def test_current_state_keeps_leavers_inactive(spark):
