@@ -319,3 +319,94 @@ chosen AS (SELECT max(file_year * 100 + file_month) AS p FROM customer_count
            WHERE file_year * 100 + file_month <= (SELECT p - 100 FROM newest))
 SELECT * FROM customer_count WHERE file_year * 100 + file_month = (SELECT p FROM chosen)
 """
+
+
+def scoring_as_of_sql(days: str) -> str:
+    """CTEs scoring every day ``d`` of ``days`` as a backfill with run day and as-of ``d``.
+
+    A day whose inputs lack a snapshot by then is left out (``ok``). The final
+    CTE ``score`` carries the day in column ``d``.
+    """
+
+    def period(table: str) -> str:
+        return (
+            f"SELECT d, max(file_year * 100 + file_month) AS p FROM days JOIN {table} "
+            f"ON file_year * 100 + file_month <= year(d) * 100 + month(d) GROUP BY d"
+        )
+
+    return f"""
+WITH
+days AS ({days}),
+cc_p AS ({period('customer_count')}),
+ls_p AS ({period('load_serving_regulatory_compliance')}),
+reg_p AS ({period('dim_characteristics_l1')}),
+rat_p AS ({period('fact_characteristics_l2')}),
+rat_d AS (SELECT d, max(execution_date) AS x FROM days JOIN fact_characteristics_l2 ON execution_date <= d GROUP BY d),
+ok AS (SELECT d, cc_p.p AS cc, ls_p.p AS ls, reg_p.p AS rg, rat_p.p AS rt, rat_d.x AS rx
+       FROM days JOIN cc_p USING (d) JOIN ls_p USING (d) JOIN reg_p USING (d) JOIN rat_p USING (d) JOIN rat_d USING (d)),
+dim_cc AS (
+  SELECT ok.d, c.equip, {_whole('c.sum_of_customers')} AS sum_of_customers, ok.cc AS p
+  FROM ok JOIN customer_count c ON c.file_year * 100 + c.file_month = ok.cc),
+dim_ls AS (
+  SELECT ok.d, l.equip, ok.ls AS p,
+         {', '.join(_whole('l.' + f, 'INTEGER') + ' AS ' + f for f in _FLAGS)}
+  FROM ok JOIN load_serving_regulatory_compliance l ON l.file_year * 100 + l.file_month = ok.ls),
+reg AS (SELECT ok.d, r.equip FROM ok JOIN dim_characteristics_l1 r ON r.file_year * 100 + r.file_month = ok.rg),
+fact_ls AS (
+  SELECT r.d, r.equip,
+         CASE WHEN x.low_load_serving = 1 THEN 1 WHEN x.medium_load_serving = 2 THEN 2
+              WHEN x.high_load_serving = 3 THEN 3 WHEN x.very_high_load_serving = 4 THEN 4 ELSE 1 END AS ls_score,
+         CASE WHEN x.low_regulatory_compliance = 1 THEN 1 WHEN x.medium_regulatory_compliance = 2 THEN 2
+              WHEN x.high_regulatory_compliance = 3 THEN 3 WHEN x.very_high_regulatory_compliance = 4 THEN 4 ELSE 1 END AS rc_score
+  FROM reg r LEFT JOIN dim_ls x ON x.d = r.d AND x.equip = r.equip),
+fact_cc AS (
+  SELECT r.d, r.equip,
+         CASE WHEN x.sum_of_customers = 0 THEN 1 WHEN x.sum_of_customers <= 499 THEN 2
+              WHEN x.sum_of_customers <= 5000 THEN 3 WHEN x.sum_of_customers > 5000 THEN 4 END AS customer_impact
+  FROM reg r LEFT JOIN dim_cc x ON x.d = r.d AND x.equip = r.equip),
+quality AS (
+  SELECT a.d, a.equip,
+         greatest(c.customer_impact, l.ls_score, a.system_restoration, l.rc_score, a.reputation) AS quality_of_supply_score
+  FROM (SELECT ok.d, f.* FROM ok JOIN fact_characteristics_l2 f ON f.file_year * 100 + f.file_month = ok.rt) a
+  LEFT JOIN fact_cc c ON c.d = a.d AND c.equip = a.equip
+  LEFT JOIN fact_ls l ON l.d = a.d AND l.equip = a.equip),
+score AS (
+  SELECT a.d, a.equip, a.safety, a.environmental, q.quality_of_supply_score, a.financial,
+         CAST(round(CAST(CAST(
+           COALESCE(a.safety, 0) * CAST(0.25 AS DOUBLE) + COALESCE(a.environmental, 0) * CAST(0.15 AS DOUBLE)
+           + COALESCE(q.quality_of_supply_score, 0) * CAST(0.3 AS DOUBLE) + a.financial * CAST(0.3 AS DOUBLE)
+           AS VARCHAR) AS DECIMAL(38, 20)), 1) AS DOUBLE) AS criticality_score,
+         CASE WHEN q.equip IS NOT NULL THEN a.d END AS execution_date_quality_of_supply,
+         a.execution_date AS execution_date_sap_characteristics,
+         a.d AS execution_date
+  FROM (SELECT ok.d, f.* FROM ok JOIN fact_characteristics_l2 f ON f.execution_date = ok.rx) a
+  LEFT JOIN quality q ON q.d = a.d AND q.equip = a.equip)
+"""
+
+
+_PREVIOUS_RATINGS_DAY = """SELECT COALESCE(
+  max(execution_date) FILTER (WHERE execution_date < (SELECT max(execution_date) FROM fact_characteristics_l2)),
+  max(execution_date)) AS d FROM fact_characteristics_l2"""
+
+_SCORE_COLUMNS = (
+    "equip, safety, environmental, quality_of_supply_score, financial, criticality_score, "
+    "execution_date_quality_of_supply, execution_date_sap_characteristics, execution_date"
+)
+
+CRITICALITY_SCORING_BACKFILL_SQL = scoring_as_of_sql(_PREVIOUS_RATINGS_DAY) + f"SELECT {_SCORE_COLUMNS} FROM score"
+
+CRITICALITY_HISTORY_SQL = (
+    scoring_as_of_sql("SELECT DISTINCT execution_date AS d FROM fact_characteristics_l2 WHERE execution_date IS NOT NULL")
+    + f"SELECT d AS as_of, {_SCORE_COLUMNS} FROM score"
+)
+
+SCORE_DRIFT_BETWEEN_RUNS_SQL = scoring_as_of_sql(
+    f"SELECT d FROM ({_PREVIOUS_RATINGS_DAY}) UNION SELECT max(execution_date) FROM fact_characteristics_l2"
+) + f""",
+best AS (SELECT d, equip, max(criticality_score) AS s FROM score WHERE criticality_score IS NOT NULL GROUP BY d, equip),
+old AS (SELECT equip, s FROM best WHERE d = ({_PREVIOUS_RATINGS_DAY})),
+new AS (SELECT equip, s FROM best WHERE d = (SELECT max(execution_date) FROM fact_characteristics_l2))
+SELECT COALESCE(o.equip, n.equip) AS equip, o.s AS old_score, n.s AS new_score, n.s - o.s AS change
+FROM old o FULL JOIN new n ON o.equip = n.equip
+WHERE o.s IS DISTINCT FROM n.s
+"""

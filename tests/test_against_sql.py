@@ -23,6 +23,9 @@ CASES = [
     (scores.criticality_score_latest, scores.CRITICALITY_SCORE_SQL),
     (scores.criticality_score_exact, scores.CRITICALITY_SCORE_EXACT_SQL),
     (scores.customer_count_as_of, scores.CUSTOMER_COUNT_AS_OF_SQL),
+    (scores.criticality_scoring_backfill, scores.CRITICALITY_SCORING_BACKFILL_SQL),
+    (scores.criticality_history, scores.CRITICALITY_HISTORY_SQL),
+    (scores.score_drift_between_runs, scores.SCORE_DRIFT_BETWEEN_RUNS_SQL),
     (freshness.fresh_files_check, freshness.FRESH_FILES_CHECK_SQL),
     (freshness.fresh_tables_check, freshness.FRESH_TABLES_CHECK_SQL),
     (freshness.partition_backlog_check, freshness.PARTITION_BACKLOG_CHECK_SQL),
