@@ -43,6 +43,32 @@ def substation_criticality_summary(
     )
 
 
+def criticality_by_asset_class(
+    spark: SparkSession, source_dir: str, run_date: dt.date | str | None = None, threshold: float = 3.0
+) -> DataFrame:
+    """Run-day criticality scores per asset class of the newest register.
+
+    Shows which kinds of equipment (pole, pad-mount, subsurface, ...) carry the
+    risk: rows, distinct assets, scored rows, mean and highest score, and rows
+    at or above ``threshold``. Assets missing from the register form the NULL
+    class.
+    """
+    inputs = sr.RawInputs.read(spark, source_dir)
+    snap = sr.choose_snapshots(inputs)
+    layers = sr.score_in_memory(inputs, run_date, snapshots=snap)
+    classes = rows_of_period(inputs.register, snap.register).select("equip", "asset_class").distinct()
+    scores = layers[sr.FACT_CRITICALITY].join(classes, "equip", "left")
+    score = F.col("criticality_score")
+    return scores.groupBy("asset_class").agg(
+        F.count(F.lit(1)).alias("row_count"),
+        F.countDistinct("equip").alias("assets"),
+        F.count(score).alias("scored"),
+        F.avg(score).alias("avg_score"),
+        F.max(score).alias("max_score"),
+        F.count_if(score >= F.lit(threshold)).alias("high"),
+    )
+
+
 def _best_scores(layers: dict[str, DataFrame]) -> DataFrame:
     return (
         layers[sr.FACT_CRITICALITY]
@@ -153,3 +179,12 @@ SELECT s.substation, count(*) AS at_risk_assets, CAST(sum(COALESCE(c.c, 0)) AS B
 FROM best b LEFT JOIN cust c ON b.equip = c.equip LEFT JOIN subs s ON b.equip = s.equip
 WHERE b.s >= 3.0 GROUP BY s.substation
 """
+
+CRITICALITY_BY_ASSET_CLASS_SQL = SCORING_LAYERS_SQL + """,
+classes AS (SELECT DISTINCT equip, asset_class FROM dim_characteristics_l1
+            WHERE file_year * 100 + file_month = (SELECT p FROM reg_p))
+SELECT c.asset_class, count(*) AS row_count, count(DISTINCT a.equip) AS assets, count(a.criticality_score) AS scored,
+       avg(a.criticality_score) AS avg_score, max(a.criticality_score) AS max_score,
+       count(*) FILTER (WHERE a.criticality_score >= 3.0) AS high
+FROM score a LEFT JOIN classes c ON a.equip = c.equip GROUP BY c.asset_class
+"""
