@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from critgrid.functions.scoring import first_match_tier, impact_band, tier_flags
 from critgrid.functions.values import read_whole
 from critgrid.operators.changes import consecutive_pairs, period_index, previous_value
-from critgrid.operators.snapshots import newest_period, period_filter
+from critgrid.operators.snapshots import newest_period
 from critgrid.sources import tables
 
 PERIOD = ["file_year", "file_month"]

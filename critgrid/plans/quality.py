@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from critgrid.functions.scoring import tier_flags, valid_flag_count
-from critgrid.functions.values import is_decimal_text, is_unreadable, is_whole_text, read_whole, trimmed
+from critgrid.functions.values import is_unreadable, is_whole_text, read_whole, trimmed
 from critgrid.operators.snapshots import latest_snapshot
 from critgrid.sources import tables
 from critgrid.sources.storage import Warehouse
