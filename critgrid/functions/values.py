@@ -6,7 +6,7 @@ values with built-in expressions only, so they stay inside whole-stage codegen.
 
 Rules:
 
-- Surrounding spaces are removed first.
+- Surrounding white space is removed first.
 - A *decimal number* is an optional sign and digits with an optional fraction
   (``'13.2'``, ``'-17'``, ``'5.'``, ``'.5'``). Thousands separators, words and
   empty text are not numbers.
@@ -29,9 +29,13 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Characters removed around exported text: space, tab, line feed, vertical tab, form feed, carriage return.
+WHITESPACE = " \t\n\x0b\x0c\r"
+
+
 def trimmed(c: Column | str) -> Column:
-    """The text without surrounding spaces."""
-    return F.trim(_col(c))
+    """The text without surrounding white space."""
+    return F.btrim(_col(c), F.lit(WHITESPACE))
 
 
 def is_decimal_text(c: Column | str) -> Column:

@@ -252,15 +252,15 @@ def snapshot_gap_report(spark: SparkSession, source_dir: str) -> DataFrame:
 # Reference statements (DuckDB).
 
 _WHOLE_COUNT = (
-    "CASE WHEN regexp_matches(trim(sum_of_customers), '^[+-]?[0-9]+(\\.0*)?$') "
-    "THEN TRY_CAST(regexp_extract(trim(sum_of_customers), '^([+-]?[0-9]+)', 1) AS BIGINT) END"
+    "CASE WHEN regexp_matches(trim(sum_of_customers, chr(32) || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)), '^[+-]?[0-9]+(\\.0*)?$') "
+    "THEN TRY_CAST(regexp_extract(trim(sum_of_customers, chr(32) || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)), '^([+-]?[0-9]+)', 1) AS BIGINT) END"
 )
 
 
 def _whole_flag(c: str) -> str:
     return (
-        f"CASE WHEN regexp_matches(trim({c}), '^[+-]?[0-9]+(\\.0*)?$') "
-        f"THEN TRY_CAST(regexp_extract(trim({c}), '^([+-]?[0-9]+)', 1) AS INTEGER) END"
+        f"CASE WHEN regexp_matches(trim({c}, chr(32) || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)), '^[+-]?[0-9]+(\\.0*)?$') "
+        f"THEN TRY_CAST(regexp_extract(trim({c}, chr(32) || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)), '^([+-]?[0-9]+)', 1) AS INTEGER) END"
     )
 
 

@@ -384,17 +384,17 @@ def correction_file_impact(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _whole(c: str, t: str = "BIGINT") -> str:
     return (
-        f"(CASE WHEN regexp_matches(trim({c}), '^[+-]?[0-9]+(\\.0*)?$') "
-        f"THEN TRY_CAST(regexp_extract(trim({c}), '^([+-]?[0-9]+)', 1) AS {t}) END)"
+        f"(CASE WHEN regexp_matches(trim({c}, chr(32) || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)), '^[+-]?[0-9]+(\\.0*)?$') "
+        f"THEN TRY_CAST(regexp_extract(trim({c}, chr(32) || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)), '^([+-]?[0-9]+)', 1) AS {t}) END)"
     )
 
 
 def _is_whole(c: str) -> str:
-    return f"regexp_matches(trim({c}), '^[+-]?[0-9]+(\\.0*)?$')"
+    return f"regexp_matches(trim({c}, chr(32) || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)), '^[+-]?[0-9]+(\\.0*)?$')"
 
 
 def _is_decimal(c: str) -> str:
-    return f"regexp_matches(trim({c}), '^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)$')"
+    return f"regexp_matches(trim({c}, chr(32) || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)), '^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)$')"
 
 
 def _newest_sql(t: str) -> str:
@@ -427,7 +427,7 @@ raw AS (
   SELECT DISTINCT 'load_serving_regulatory_compliance', equip FROM {_newest_sql('load_serving_regulatory_compliance')}
   WHERE equip IS NOT NULL)
 SELECT raw.table_name, raw.equip, reg.equip AS register_equip
-FROM raw JOIN reg ON upper(trim(raw.equip)) = upper(trim(reg.equip))
+FROM raw JOIN reg ON upper(trim(raw.equip, chr(32) || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))) = upper(trim(reg.equip, chr(32) || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)))
 WHERE raw.equip NOT IN (SELECT equip FROM reg)
 """
 
@@ -453,7 +453,7 @@ WHERE COALESCE(register_substation <> customer_substation, false)
 VALIDATE_CUSTOMER_COUNT_SQL = f"""
 WITH c AS (
   SELECT *,
-    sum_of_customers IS NULL OR trim(sum_of_customers) = '' AS missing,
+    sum_of_customers IS NULL OR trim(sum_of_customers, chr(32) || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) = '' AS missing,
     {_whole('sum_of_customers')} AS v
   FROM customer_count),
 r AS (

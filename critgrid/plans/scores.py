@@ -201,8 +201,8 @@ def customer_count_as_of(
 # Reference statements (DuckDB), run day = current_date.
 
 # Reading numbers from text: whole numbers and decimal numbers after trimming spaces.
-_WHOLE = "CASE WHEN regexp_matches(trim({c}), '^[+-]?[0-9]+(\\.0*)?$') THEN TRY_CAST(regexp_extract(trim({c}), '^([+-]?[0-9]+)', 1) AS {t}) END"
-_DECIMAL = "CASE WHEN regexp_matches(trim({c}), '^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)$') THEN TRY_CAST(trim({c}) AS DOUBLE) END"
+_WHOLE = "CASE WHEN regexp_matches(trim({c}, chr(32) || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)), '^[+-]?[0-9]+(\\.0*)?$') THEN TRY_CAST(regexp_extract(trim({c}, chr(32) || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)), '^([+-]?[0-9]+)', 1) AS {t}) END"
+_DECIMAL = "CASE WHEN regexp_matches(trim({c}, chr(32) || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)), '^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)$') THEN TRY_CAST(trim({c}, chr(32) || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) AS DOUBLE) END"
 
 
 def _whole(c: str, t: str = "BIGINT") -> str:

@@ -98,8 +98,8 @@ def stream_file_arrivals(
 
 STREAM_CUSTOMER_TOTALS_SQL = """
 SELECT file_year, file_month, substation, count(*) AS row_count,
-       sum(CASE WHEN regexp_matches(trim(sum_of_customers), '^[+-]?[0-9]+(\\.0*)?$')
-                THEN TRY_CAST(regexp_extract(trim(sum_of_customers), '^([+-]?[0-9]+)', 1) AS BIGINT) END) AS customers
+       sum(CASE WHEN regexp_matches(trim(sum_of_customers, chr(32) || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)), '^[+-]?[0-9]+(\\.0*)?$')
+                THEN TRY_CAST(regexp_extract(trim(sum_of_customers, chr(32) || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)), '^([+-]?[0-9]+)', 1) AS BIGINT) END) AS customers
 FROM customer_count GROUP BY ALL
 """
 

@@ -94,6 +94,11 @@ def test_reading_numbers_from_text(spark):
     assert [r.bad_whole for r in rows] == [t is not None and w is None for t, w in zip(texts, whole)]
 
 
+def test_all_surrounding_white_space_is_removed(spark):
+    df = spark.createDataFrame([("\t42\r\n",), ("\x0b 7.0 \x0c",), (" 4 2 ",)], "t string")
+    assert [r[0] for r in df.select(read_whole("t")).collect()] == [42, 7, None]
+
+
 def test_whole_number_overflow_is_null(spark):
     df = spark.createDataFrame([("99999999999",), ("42",)], "t string")
     assert [r[0] for r in df.select(read_whole("t", "int")).collect()] == [None, 42]
