@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from critgrid.functions.scoring import tier_flags, valid_flag_count
 from critgrid.functions.values import is_unreadable, is_whole_text, read_whole, trimmed
-from critgrid.operators.snapshots import latest_snapshot
+from critgrid.operators.snapshots import newest_periods, rows_of_period
 from critgrid.sources import tables
 from critgrid.sources.storage import Warehouse
 
@@ -40,9 +40,17 @@ def _read(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return tables.read_table(spark, source_dir, name)
 
 
-def _newest(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    rows, _ = latest_snapshot(_read(spark, source_dir, name), name)
-    return rows
+def _newest(spark: SparkSession, source_dir: str, *names: str) -> list[DataFrame]:
+    """Rows of each table's newest period; the periods are found by one job."""
+    frames = {name: _read(spark, source_dir, name) for name in names}
+    found = newest_periods(frames)
+    out = []
+    for name in names:
+        period = found[name][0]
+        if period is None:
+            raise LookupError(f"{name} has no snapshot period")
+        out.append(rows_of_period(frames[name], period))
+    return out
 
 
 def _keys(df: DataFrame, flag: str) -> DataFrame:
@@ -59,14 +67,10 @@ def codes(*checks: tuple[Column, str]) -> Column:
 
 def asset_input_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     """For each registered asset, which scoring inputs hold it in their newest snapshots."""
-    register = _newest(spark, source_dir, tables.REGISTER).select("equip", "substation").distinct()
-    out = register
-    for name, flag in (
-        (tables.CUSTOMER_COUNT, "has_customer_count"),
-        (tables.LOAD_SERVING, "has_load_serving"),
-        (tables.RATINGS, "has_ratings"),
-    ):
-        out = out.join(_keys(_newest(spark, source_dir, name), flag), "equip", "left")
+    reg, counts, flags, ratings = _newest(spark, source_dir, tables.REGISTER, tables.CUSTOMER_COUNT, tables.LOAD_SERVING, tables.RATINGS)
+    out = reg.select("equip", "substation").distinct()
+    for rows, flag in ((counts, "has_customer_count"), (flags, "has_load_serving"), (ratings, "has_ratings")):
+        out = out.join(_keys(rows, flag), "equip", "left")
     return out.select(
         "equip",
         "substation",
@@ -76,15 +80,12 @@ def asset_input_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def unregistered_assets(spark: SparkSession, source_dir: str) -> DataFrame:
     """Assets in the newest count, flag or rating snapshot but missing from the newest register."""
+    reg, counts, flags, ratings = _newest(spark, source_dir, tables.REGISTER, tables.CUSTOMER_COUNT, tables.LOAD_SERVING, tables.RATINGS)
     found = None
-    for name, flag in (
-        (tables.CUSTOMER_COUNT, "in_customer_count"),
-        (tables.LOAD_SERVING, "in_load_serving"),
-        (tables.RATINGS, "in_ratings"),
-    ):
-        keys = _newest(spark, source_dir, name).where(F.col("equip").isNotNull()).select("equip").withColumn("source", F.lit(flag))
+    for rows, flag in ((counts, "in_customer_count"), (flags, "in_load_serving"), (ratings, "in_ratings")):
+        keys = rows.where(F.col("equip").isNotNull()).select("equip").withColumn("source", F.lit(flag))
         found = keys if found is None else found.unionByName(keys)
-    register = _newest(spark, source_dir, tables.REGISTER).select("equip")
+    register = reg.select("equip")
     missing = found.join(register, "equip", "left_anti")
     return missing.groupBy("equip").agg(
         *[F.bool_or(F.col("source") == F.lit(f)).alias(f) for f in ("in_customer_count", "in_load_serving", "in_ratings")]
@@ -93,11 +94,12 @@ def unregistered_assets(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def key_text_mismatches(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw asset ids that miss the register only by letter case or surrounding spaces."""
-    register = _newest(spark, source_dir, tables.REGISTER).select(F.col("equip").alias("register_equip")).distinct()
+    reg, counts, flags = _newest(spark, source_dir, tables.REGISTER, tables.CUSTOMER_COUNT, tables.LOAD_SERVING)
+    register = reg.select(F.col("equip").alias("register_equip")).distinct()
     reg_norm = register.withColumn("norm", F.upper(trimmed("register_equip")))
     parts = []
-    for name in (tables.CUSTOMER_COUNT, tables.LOAD_SERVING):
-        ids = _newest(spark, source_dir, name).where(F.col("equip").isNotNull()).select("equip").distinct()
+    for name, rows in ((tables.CUSTOMER_COUNT, counts), (tables.LOAD_SERVING, flags)):
+        ids = rows.where(F.col("equip").isNotNull()).select("equip").distinct()
         unmatched = ids.join(register, ids["equip"] == register["register_equip"], "left_anti")
         matched = unmatched.withColumn("norm", F.upper(trimmed("equip"))).join(reg_norm, "norm", "inner")
         parts.append(matched.select(F.lit(name).alias("table_name"), "equip", "register_equip"))
@@ -106,10 +108,11 @@ def key_text_mismatches(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def serial_mismatch_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Assets whose serial in the newest flag export disagrees with the register."""
-    register = _newest(spark, source_dir, tables.REGISTER).where(F.col("serial_num").isNotNull()).select(
+    reg, ls = _newest(spark, source_dir, tables.REGISTER, tables.LOAD_SERVING)
+    register = reg.where(F.col("serial_num").isNotNull()).select(
         "equip", F.col("serial_num").alias("register_serial")
     ).distinct()
-    flags = _newest(spark, source_dir, tables.LOAD_SERVING).where(
+    flags = ls.where(
         F.col("equip").isNotNull() & F.col("serial_num").isNotNull()
     ).select("equip", F.col("serial_num").alias("load_serving_serial")).distinct()
     joined = register.join(flags, "equip", "inner")
@@ -124,13 +127,12 @@ def substation_label_conflicts(spark: SparkSession, source_dir: str) -> DataFram
     Labels are made distinct per asset and source first, so the combinations
     are bounded by the number of distinct labels, not rows.
     """
-    register = _newest(spark, source_dir, tables.REGISTER).select(
-        "equip", F.col("substation").alias("register_substation")
-    ).distinct()
-    counts = _newest(spark, source_dir, tables.CUSTOMER_COUNT).where(F.col("equip").isNotNull()).select(
+    reg, cc, ls = _newest(spark, source_dir, tables.REGISTER, tables.CUSTOMER_COUNT, tables.LOAD_SERVING)
+    register = reg.select("equip", F.col("substation").alias("register_substation")).distinct()
+    counts = cc.where(F.col("equip").isNotNull()).select(
         "equip", F.col("substation").alias("customer_substation")
     ).distinct()
-    flags = _newest(spark, source_dir, tables.LOAD_SERVING).where(F.col("equip").isNotNull()).select(
+    flags = ls.where(F.col("equip").isNotNull()).select(
         "equip", F.col("subst").alias("load_serving_substation")
     ).distinct()
     combos = register.join(counts, "equip", "left").join(flags, "equip", "left")
