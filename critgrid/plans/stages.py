@@ -8,11 +8,13 @@
 
 Stages never emit their own partition columns except where a later stage
 reads them: the caller adds the period of each stored layer. All joins are
-equi-joins on ``equip`` with Spark choosing the algorithm; a NULL ``equip``
-matches nothing and repeated keys multiply rows. Rows with a NULL key are
-removed from the non-preserved side before the join, so they cannot pile up
-in one shuffle partition; hot keys on the preserved side are split by
-adaptive execution's skew-join handling.
+left outer equi-joins on ``equip`` with Spark choosing the algorithm; a NULL
+``equip`` matches nothing and repeated keys multiply rows. They are built by
+:func:`critgrid.operators.joins.left_join` from an inner join, an anti join
+against distinct keys and a pass-through of NULL keys, so a hot key on
+either side is split across tasks by adaptive execution. That reads the
+joined-in side twice, so layers 3 and 4 use it when their inputs are stored
+tables and join directly when the inputs are computed in the same plan.
 """
 
 from __future__ import annotations
@@ -32,6 +34,7 @@ from critgrid.functions.scoring import (
     worst_of,
 )
 from critgrid.functions.values import read_decimal, read_whole
+from critgrid.operators.joins import left_join
 
 KEY = "equip"
 
@@ -107,7 +110,7 @@ def score_load_serving(dim_load_serving: DataFrame, register: DataFrame, run_dat
             "regulatory_compliance_score": first_match_tier(tier_flags("regulatory_compliance")),
         }
     )
-    joined = _register_keys(register).join(scored, KEY, "left")
+    joined = left_join(_register_keys(register), scored, KEY)
     return joined.select(
         KEY,
         *DIM_LOAD_SERVING_COLUMNS[1:],
@@ -125,7 +128,7 @@ def band_customer_count(dim_customer_count: DataFrame, register: DataFrame, run_
     banded = dim_customer_count.where(F.col(KEY).isNotNull()).withColumn(
         "customer_impact", impact_band("sum_of_customers")
     )
-    joined = _register_keys(register).join(banded, KEY, "left")
+    joined = left_join(_register_keys(register), banded, KEY)
     return joined.select(
         KEY,
         "substation",
@@ -138,18 +141,28 @@ def band_customer_count(dim_customer_count: DataFrame, register: DataFrame, run_
     )
 
 
+def _joiner(balanced: bool):
+    if balanced:
+        return left_join
+    return lambda left, right, key: left.join(right, key, "left")
+
+
 def quality_of_supply(
     ratings: DataFrame,
     customer_fact: DataFrame,
     load_serving_fact: DataFrame,
     run_date: dt.date,
+    balanced: bool = True,
 ) -> DataFrame:
     """Layer 3: worst of five scores per rated asset, with the periods that fed it.
 
     ``ratings`` are the ratings of one period and both facts the layer-2 rows
     of the run; all three carry ``file_year`` and ``file_month``. Rated but
-    unregistered assets keep NULL customer and tier scores.
+    unregistered assets keep NULL customer and tier scores. ``balanced`` joins
+    read each fact twice, which is cheap when the facts are stored tables;
+    pass ``False`` when they are computed in the same plan.
     """
+    join = _joiner(balanced)
     rated = ratings.select(
         KEY,
         "serial_num",
@@ -171,7 +184,7 @@ def quality_of_supply(
         F.col("file_year").alias("file_year_load_serving_regulatory"),
         F.col("file_month").alias("file_month_load_serving_regulatory"),
     )
-    joined = rated.join(customers, KEY, "left").join(tiers, KEY, "left")
+    joined = join(join(rated, customers, KEY), tiers, KEY)
     return joined.select(
         KEY,
         "serial_num",
@@ -198,7 +211,7 @@ def quality_of_supply(
 
 
 def criticality_score(
-    ratings: DataFrame, quality: DataFrame, run_date: dt.date, exact: bool = False
+    ratings: DataFrame, quality: DataFrame, run_date: dt.date, exact: bool = False, balanced: bool = True
 ) -> DataFrame:
     """Layer 4: rounded weighted criticality score per rated asset.
 
@@ -207,7 +220,8 @@ def criticality_score(
     0.25 safety, 0.15 environmental, 0.3 quality of supply and 0.3 financial
     in that order, missing terms counting 0 except financial, which voids the
     score; it is rounded half up to one decimal. ``exact=True`` adds in
-    decimals so that ties such as 2.35 round up.
+    decimals so that ties such as 2.35 round up. ``balanced`` is as for
+    :func:`quality_of_supply`.
     """
     rated = ratings.select(
         KEY,
@@ -221,7 +235,7 @@ def criticality_score(
         "quality_of_supply_score",
         F.col("execution_date").alias("execution_date_quality_of_supply"),
     )
-    joined = rated.join(scores, KEY, "left")
+    joined = _joiner(balanced)(rated, scores, KEY)
     raw_score = weighted_score(CRITICALITY_WEIGHTS, exact=exact)
     rounded = round_half_up(raw_score, 1)
     return joined.select(

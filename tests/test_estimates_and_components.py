@@ -124,3 +124,20 @@ def test_top_k_matches_full_ranking(spark):
         for i, r in enumerate(ranked, 1):
             want[(g, i)] = r[1]
     assert {(r.g, r.r): r.k for r in got.collect()} == want
+
+
+def test_balanced_left_join_equals_plain_left_join(spark):
+    from critgrid.operators.joins import left_join
+    from tests.compare import sorted_rows
+
+    left = spark.createDataFrame(
+        [("hot", 1), ("hot", 2), ("a", 3), ("lonely", 4), (None, 5), (None, 6)], "equip string, l int"
+    )
+    right = spark.createDataFrame(
+        [("hot", f"r{i}") for i in range(50)] + [("a", "x"), ("a", "x"), ("b", "y"), (None, "z")], "equip string, r string"
+    )
+    got = left_join(left, right, "equip")
+    want = left.join(right, "equip", "left")
+    assert got.columns == want.columns
+    assert sorted_rows(got.collect()) == sorted_rows(want.collect())
+    assert got.count() == 2 * 50 + 2 + 1 + 2
