@@ -107,7 +107,7 @@ def sample_assets_for_audit(
 
 
 # ---------------------------------------------------------------------------
-# Reference statement (DuckDB): exact shares at the same threshold.
+# The same result as a DuckDB statement: exact shares at the same threshold.
 
 APPROX_HEAVY_SUBSTATIONS_SQL = """
 SELECT substation, share_estimate FROM (

@@ -283,7 +283,7 @@ def stage_output_periods(spark: SparkSession, source_dir: str, stage_inputs=STAG
 
 
 # ---------------------------------------------------------------------------
-# Reference statements (DuckDB), run day = current_date.
+# The same results as DuckDB statements, run day = current_date.
 
 FRESH_FILES_CHECK_SQL = """
 SELECT folder, path, name, contains(name, strftime(current_date, '%Y-%m-%d')) AS fresh

@@ -249,7 +249,7 @@ def snapshot_gap_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference statements (DuckDB).
+# The same results as DuckDB statements.
 
 _WHOLE_COUNT = (
     "CASE WHEN regexp_matches(trim(sum_of_customers, chr(32) || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)), '^[+-]?[0-9]+(\\.0*)?$') "

@@ -36,7 +36,7 @@ def asset_identity_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference statement (DuckDB): transitive closure over ids sharing a serial.
+# The same result as a DuckDB statement: transitive closure over ids sharing a serial.
 
 ASSET_IDENTITY_CLUSTERS_SQL = """
 WITH RECURSIVE

@@ -113,7 +113,7 @@ def newest_file_per_source(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference statements (DuckDB), run day = current_date.
+# The same results as DuckDB statements, run day = current_date.
 
 LANDING_VOLUME_BY_SOURCE_DAY_SQL = """
 SELECT folder, CAST(modified_at AS DATE) AS file_day, count(*) AS files,

@@ -381,7 +381,7 @@ def correction_file_impact(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference statements (DuckDB).
+# The same results as DuckDB statements.
 
 
 def _whole(c: str, t: str = "BIGINT") -> str:

@@ -229,7 +229,7 @@ def merge_current_asset_state(spark: SparkSession, source_dir: str, warehouse: W
 
 
 # ---------------------------------------------------------------------------
-# Reference statements (DuckDB).
+# The same results as DuckDB statements.
 
 REGISTER_CHANGES_SQL = """
 WITH p AS (SELECT DISTINCT equip, file_year, file_month FROM dim_characteristics_l1),

@@ -141,7 +141,7 @@ def customers_at_risk_by_substation(
 
 
 # ---------------------------------------------------------------------------
-# Reference statements (DuckDB), run day = current_date.
+# The same results as DuckDB statements, run day = current_date.
 
 _SUBSTATIONS = """,
 subs AS (SELECT DISTINCT equip, substation FROM dim_characteristics_l1

@@ -198,7 +198,7 @@ def customer_count_as_of(
 
 
 # ---------------------------------------------------------------------------
-# Reference statements (DuckDB), run day = current_date.
+# The same results as DuckDB statements, run day = current_date.
 
 # Reading numbers from text: whole numbers and decimal numbers after trimming spaces.
 _WHOLE = "CASE WHEN regexp_matches(trim({c}, chr(32) || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)), '^[+-]?[0-9]+(\\.0*)?$') THEN TRY_CAST(regexp_extract(trim({c}, chr(32) || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)), '^([+-]?[0-9]+)', 1) AS {t}) END"

@@ -75,5 +75,5 @@ def stream_land_customer_count(
     return landed.select(*[f.name for f in CUSTOMER_COUNT_SCHEMA.fields])
 
 
-# Reference statement (DuckDB): the landed table holds every input row once.
+# The same result as a DuckDB statement: the landed table holds every input row once.
 STREAM_LAND_CUSTOMER_COUNT_SQL = "SELECT * FROM customer_count"

@@ -94,7 +94,7 @@ def stream_file_arrivals(
 
 
 # ---------------------------------------------------------------------------
-# Reference statements (DuckDB): the final totals equal batch totals over the whole table.
+# The same results as DuckDB statements: the final totals equal batch totals over the whole table.
 
 STREAM_CUSTOMER_TOTALS_SQL = """
 SELECT file_year, file_month, substation, count(*) AS row_count,

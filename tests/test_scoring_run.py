@@ -33,15 +33,15 @@ def inputs(spark):
 def test_rerun_and_restart_reproduce_the_layers(spark, inputs):
     once = Warehouse.fresh(spark, prefix="once")
     sr.run_stored(spark, inputs, once, RUN)
-    reference = _all_layers(spark, once)
+    expected = _all_layers(spark, once)
 
     sr.run_stored(spark, inputs, once, RUN)
-    assert _all_layers(spark, once) == reference
+    assert _all_layers(spark, once) == expected
 
     stopped = Warehouse.fresh(spark, prefix="stopped")
     sr.run_stored(spark, inputs, stopped, RUN, until=sr.FACT_LOAD_SERVING)
     sr.run_stored(spark, inputs, stopped, RUN)
-    assert _all_layers(spark, stopped) == reference
+    assert _all_layers(spark, stopped) == expected
 
 
 def test_other_run_days_are_kept(spark, inputs):
