@@ -1,4 +1,4 @@
-"""Every job with a reference statement returns the same rows as DuckDB does."""
+"""Every job with a DuckDB statement of its result returns the same rows as DuckDB does."""
 
 from __future__ import annotations
 
