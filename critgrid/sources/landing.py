@@ -104,16 +104,14 @@ def land_csv_files(
     full = StructType([*schema.fields, StructField("file_year", IntegerType()), StructField("file_month", IntegerType())])
     ensure_table(spark, table, full, PERIOD, location)
     cols = ", ".join(quote(c) for c in [*schema.names, *PERIOD])
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        spark.sql(
-            f"INSERT OVERWRITE TABLE {table} PARTITION ({', '.join(quote(p) for p in PERIOD)}) "
-            f"SELECT {cols} FROM {{frame}}",
-            frame=rows,
-        )
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    # Replace only the periods that receive rows. Set on the table, not the
+    # session, so concurrent writes in the same session keep their own mode.
+    spark.sql(f"ALTER TABLE {table} SET SERDEPROPERTIES ('partitionOverwriteMode' = 'dynamic')")
+    spark.sql(
+        f"INSERT OVERWRITE TABLE {table} PARTITION ({', '.join(quote(p) for p in PERIOD)}) "
+        f"SELECT {cols} FROM {{frame}}",
+        frame=rows,
+    )
     landed = {(r["file_year"], r["file_month"]) for r in (seen.get.get("periods") or [])}
     if (None, None) in landed:
         raise ValueError("some landed rows came from a file outside the given paths")
