@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from critgrid.operators.topk import top_k_per_group
 from critgrid.plans import scoring_run as sr
-from critgrid.plans.scores import SCORING_LAYERS_SQL
+from critgrid.plans.scores import SCORING_LAYERS_SQL, scoring_as_of_sql
 from critgrid.operators.snapshots import rows_of_period
 
 
@@ -69,6 +69,46 @@ def criticality_by_asset_class(
     )
 
 
+def substation_criticality_trend(spark: SparkSession, source_dir: str, threshold: float = 3.0) -> DataFrame:
+    """Per substation and ratings release: score rows, assets, mean score and high scores.
+
+    Each release is scored as a backfill on its own day, and each asset takes
+    its substation from the register snapshot that backfill used, so a
+    substation's risk can be followed over time. Releases are few, so each is
+    its own plan and the plans are unioned.
+    """
+    inputs = sr.RawInputs.read(spark, source_dir)
+    parts = []
+    for day in sr.ratings_days(inputs.ratings):
+        try:
+            snap = sr.choose_snapshots(inputs, day)
+        except LookupError:
+            continue
+        scores = sr.score_in_memory(inputs, day, as_of=day, snapshots=snap)[sr.FACT_CRITICALITY]
+        subs = rows_of_period(inputs.register, snap.register).select("equip", "substation").distinct()
+        score = F.col("criticality_score")
+        parts.append(
+            scores.join(subs, "equip", "left")
+            .groupBy("substation")
+            .agg(
+                F.count(F.lit(1)).alias("row_count"),
+                F.countDistinct("equip").alias("assets"),
+                F.count(score).alias("scored"),
+                F.avg(score).alias("avg_score"),
+                F.count_if(score >= F.lit(threshold)).alias("high"),
+            )
+            .select(F.lit(day).alias("as_of"), "substation", "row_count", "assets", "scored", "avg_score", "high")
+        )
+    if not parts:
+        return spark.createDataFrame(
+            [], "as_of date, substation string, row_count bigint, assets bigint, scored bigint, avg_score double, high bigint"
+        )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def _best_scores(layers: dict[str, DataFrame]) -> DataFrame:
     return (
         layers[sr.FACT_CRITICALITY]
@@ -188,3 +228,15 @@ SELECT c.asset_class, count(*) AS row_count, count(DISTINCT a.equip) AS assets,
        count(*) FILTER (WHERE a.criticality_score >= 3.0) AS high
 FROM score a LEFT JOIN classes c ON a.equip = c.equip GROUP BY c.asset_class
 """
+
+SUBSTATION_CRITICALITY_TREND_SQL = scoring_as_of_sql(
+    "SELECT DISTINCT execution_date AS d FROM fact_characteristics_l2 WHERE execution_date IS NOT NULL"
+) + """,
+subs AS (SELECT DISTINCT ok.d, r.equip, r.substation FROM ok
+         JOIN dim_characteristics_l1 r ON r.file_year * 100 + r.file_month = ok.rg)
+SELECT s.d AS as_of, b.substation, count(*) AS row_count, count(DISTINCT s.equip) AS assets,
+       count(s.criticality_score) AS scored, avg(s.criticality_score) AS avg_score,
+       count(*) FILTER (WHERE s.criticality_score >= 3.0) AS high
+FROM score s LEFT JOIN subs b ON b.d = s.d AND b.equip = s.equip
+GROUP BY s.d, b.substation
+"""
