@@ -75,6 +75,33 @@ def register_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     return added.unionByName(removed).select("file_year", "file_month", "equip", "change")
 
 
+def register_attribute_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per register snapshot and attribute: assets whose attribute differs from the previous snapshot.
+
+    Only assets present in both neighbouring snapshots count; NULL equals
+    NULL. A snapshot sharing no asset with the previous one has no rows. Rows are reduced to one per asset and period, then each snapshot is
+    joined to the previous one on (asset, position), which no key can skew.
+    """
+    reg = _register(spark, source_dir)
+    seq = _period_sequence(reg).select("file_year", "file_month", "idx")
+    rows = (
+        reg.select("equip", *ATTRIBUTES, "file_year", "file_month")
+        .dropDuplicates(["equip", "file_year", "file_month"])
+        .join(seq, ["file_year", "file_month"])
+    )
+    prev = rows.select("equip", (F.col("idx") + 1).alias("idx"), *[F.col(a).alias(f"prev_{a}") for a in ATTRIBUTES])
+    pairs = rows.join(prev, ["equip", "idx"], "inner")
+    changed = F.array(
+        *[F.struct(F.lit(a).alias("attribute"), (~F.col(a).eqNullSafe(F.col(f"prev_{a}"))).alias("changed")) for a in ATTRIBUTES]
+    )
+    cells = pairs.select("file_year", "file_month", F.explode(changed).alias("c"))
+    counts = cells.groupBy("file_year", "file_month", F.col("c.attribute").alias("attribute")).agg(
+        F.count_if("c.changed").alias("changed_assets"),
+        F.count(F.lit(1)).alias("compared_assets"),
+    )
+    return counts.select("file_year", "file_month", "attribute", "changed_assets", "compared_assets")
+
+
 def _first_day(year: Column, month: Column) -> Column:
     return F.make_date(year, month, F.lit(1))
 
@@ -278,3 +305,20 @@ SELECT equip, serial_num, substation, asset_class, in_service_date, file_year AS
        file_year * 100 + file_month = (SELECT p FROM newest) AS active
 FROM l WHERE rn = 1
 """
+
+REGISTER_ATTRIBUTE_CHANGES_SQL = """
+WITH s AS (SELECT file_year, file_month, row_number() OVER (ORDER BY file_year, file_month) AS idx
+           FROM (SELECT DISTINCT file_year, file_month FROM dim_characteristics_l1)),
+r AS (SELECT DISTINCT ON (equip, file_year, file_month) d.equip, d.serial_num, d.substation, d.asset_class,
+             d.in_service_date, s.file_year, s.file_month, s.idx
+      FROM dim_characteristics_l1 d JOIN s USING (file_year, file_month)),
+p AS (SELECT c.file_year, c.file_month,
+             c.serial_num IS DISTINCT FROM o.serial_num AS serial_num,
+             c.substation IS DISTINCT FROM o.substation AS substation,
+             c.asset_class IS DISTINCT FROM o.asset_class AS asset_class,
+             c.in_service_date IS DISTINCT FROM o.in_service_date AS in_service_date
+      FROM r c JOIN r o ON c.equip = o.equip AND c.idx = o.idx + 1)
+SELECT file_year, file_month, attribute, count(*) FILTER (WHERE changed) AS changed_assets, count(*) AS compared_assets
+FROM p UNPIVOT (changed FOR attribute IN (serial_num, substation, asset_class, in_service_date))
+GROUP BY ALL
+"""

@@ -72,6 +72,7 @@ CASES = [
     (register.register_changes, register.REGISTER_CHANGES_SQL),
     (register.asset_register_scd2, register.ASSET_REGISTER_SCD2_SQL),
     (register.merge_current_asset_state, register.MERGE_CURRENT_ASSET_STATE_SQL),
+    (register.register_attribute_changes, register.REGISTER_ATTRIBUTE_CHANGES_SQL),
     (stream_landing.stream_land_customer_count, stream_landing.STREAM_LAND_CUSTOMER_COUNT_SQL),
     (stream_totals.stream_customer_totals, stream_totals.STREAM_CUSTOMER_TOTALS_SQL),
     (stream_totals.stream_file_arrivals, stream_totals.STREAM_FILE_ARRIVALS_SQL),
