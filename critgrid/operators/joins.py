@@ -21,13 +21,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def left_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """``left`` LEFT OUTER JOIN ``right`` USING (``key``), balanced for hot keys on both sides."""
+def left_join(left: DataFrame, right: DataFrame, key: str, right_keys: DataFrame | None = None) -> DataFrame:
+    """``left`` LEFT OUTER JOIN ``right`` USING (``key``), balanced for hot keys on both sides.
+
+    ``right_keys``, when given, must hold exactly the non-NULL keys of
+    ``right`` (repeats allowed). It saves computing ``right`` a second time
+    when ``right`` is itself the result of joins and its keys are known to be
+    those of a plain table.
+    """
     right_cols = [c for c in right.columns if c != key]
     right_types = dict(right.dtypes)
     keyed = left.where(F.col(key).isNotNull())
     matched = keyed.join(right.where(F.col(key).isNotNull()), key, "inner")
-    keys = right.where(F.col(key).isNotNull()).select(key).distinct()
+    keys = (right if right_keys is None else right_keys).where(F.col(key).isNotNull()).select(key).distinct()
     unmatched = keyed.join(keys, key, "left_anti")
     nulls = left.where(F.col(key).isNull())
     empty_right = [F.lit(None).cast(right_types[c]).alias(c) for c in right_cols]

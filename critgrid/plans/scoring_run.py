@@ -169,10 +169,11 @@ def score_in_memory(
     fact_ls = _with_period(stages.score_load_serving(dim_ls, register, run_day), snap.load_serving_fact)
     fact_cc = _with_period(stages.band_customer_count(dim_cc, register, run_day), snap.customer_fact)
     ratings = rows_of_period(inputs.ratings, snap.ratings)
-    # Layers 2 and 3 are computed in this plan: join them directly rather than twice.
-    quality = stages.quality_of_supply(ratings, fact_cc, fact_ls, run_day, balanced=False)
+    # Layers 2 and 3 are computed in this plan; their keys are those of the
+    # register and of the rated rows, so the balanced joins take them from there.
+    quality = stages.quality_of_supply(ratings, fact_cc, fact_ls, run_day, fact_keys=register)
     ratings_day = inputs.ratings.where(F.col("execution_date") == F.lit(snap.ratings_day))
-    score = stages.criticality_score(ratings_day, quality, run_day, exact=exact, balanced=False)
+    score = stages.criticality_score(ratings_day, quality, run_day, exact=exact, quality_keys=ratings)
     return {
         DIM_CUSTOMER_COUNT: dim_cc,
         DIM_LOAD_SERVING: dim_ls,

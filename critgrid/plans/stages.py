@@ -12,9 +12,10 @@ left outer equi-joins on ``equip`` with Spark choosing the algorithm; a NULL
 ``equip`` matches nothing and repeated keys multiply rows. They are built by
 :func:`critgrid.operators.joins.left_join` from an inner join, an anti join
 against distinct keys and a pass-through of NULL keys, so a hot key on
-either side is split across tasks by adaptive execution. That reads the
-joined-in side twice, so layers 3 and 4 use it when their inputs are stored
-tables and join directly when the inputs are computed in the same plan.
+either side is split across tasks by adaptive execution. That needs the
+joined-in side's keys a second time: stored layers are simply read again,
+and layers computed in the same plan pass the plain table their keys come
+from, so no layer is computed twice.
 """
 
 from __future__ import annotations
@@ -153,6 +154,7 @@ def quality_of_supply(
     load_serving_fact: DataFrame,
     run_date: dt.date,
     balanced: bool = True,
+    fact_keys: DataFrame | None = None,
 ) -> DataFrame:
     """Layer 3: worst of five scores per rated asset, with the periods that fed it.
 
@@ -160,7 +162,13 @@ def quality_of_supply(
     of the run; all three carry ``file_year`` and ``file_month``. Rated but
     unregistered assets keep NULL customer and tier scores. ``balanced`` joins
     read each fact twice, which is cheap when the facts are stored tables;
-    pass ``False`` when they are computed in the same plan.
+    pass ``False`` to join directly.
+
+    ``fact_keys`` (the register rows both facts were aligned to) says that
+    both facts hold exactly those keys, each at least once. The facts are then
+    joined to each other first, with an inner join, and the ratings to that
+    product with a balanced join whose unmatched keys come from
+    ``fact_keys``: every frame is computed once and every join stays balanced.
     """
     join = _joiner(balanced)
     rated = ratings.select(
@@ -184,7 +192,11 @@ def quality_of_supply(
         F.col("file_year").alias("file_year_load_serving_regulatory"),
         F.col("file_month").alias("file_month_load_serving_regulatory"),
     )
-    joined = join(join(rated, customers, KEY), tiers, KEY)
+    if fact_keys is not None:
+        both = customers.join(tiers, KEY, "inner")
+        joined = left_join(rated, both, KEY, right_keys=fact_keys.select(KEY))
+    else:
+        joined = join(join(rated, customers, KEY), tiers, KEY)
     return joined.select(
         KEY,
         "serial_num",
@@ -211,7 +223,12 @@ def quality_of_supply(
 
 
 def criticality_score(
-    ratings: DataFrame, quality: DataFrame, run_date: dt.date, exact: bool = False, balanced: bool = True
+    ratings: DataFrame,
+    quality: DataFrame,
+    run_date: dt.date,
+    exact: bool = False,
+    balanced: bool = True,
+    quality_keys: DataFrame | None = None,
 ) -> DataFrame:
     """Layer 4: rounded weighted criticality score per rated asset.
 
@@ -221,7 +238,9 @@ def criticality_score(
     in that order, missing terms counting 0 except financial, which voids the
     score; it is rounded half up to one decimal. ``exact=True`` adds in
     decimals so that ties such as 2.35 round up. ``balanced`` is as for
-    :func:`quality_of_supply`.
+    :func:`quality_of_supply`; ``quality_keys`` (the rated rows the quality
+    layer was built from) replaces a second computation of ``quality`` when
+    it is computed in the same plan.
     """
     rated = ratings.select(
         KEY,
@@ -235,7 +254,10 @@ def criticality_score(
         "quality_of_supply_score",
         F.col("execution_date").alias("execution_date_quality_of_supply"),
     )
-    joined = _joiner(balanced)(rated, scores, KEY)
+    if quality_keys is not None:
+        joined = left_join(rated, scores, KEY, right_keys=quality_keys.select(KEY))
+    else:
+        joined = _joiner(balanced)(rated, scores, KEY)
     raw_score = weighted_score(CRITICALITY_WEIGHTS, exact=exact)
     rounded = round_half_up(raw_score, 1)
     return joined.select(
