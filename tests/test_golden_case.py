@@ -140,3 +140,21 @@ def test_repeated_and_null_keys_multiply_or_match_nothing(spark):
     fact = sr.score_in_memory(doubled, RUN)[sr.FACT_CUSTOMER_COUNT].collect()
     assert sum(1 for r in fact if r.equip == "A") == 2
     assert all(r.equip is not None for r in fact)
+
+
+def test_hot_key_multiplies_the_same_way_in_memory_and_stored(spark):
+    inputs = golden_inputs(spark)
+    hot = spark.createDataFrame(
+        [("SUB1", "B", "desc", "1", "1", str(i), 2023, 1, "x.csv", dt.datetime(2023, 2, 1)) for i in range(200)],
+        inputs.customer_count.schema,
+    )
+    skewed = sr.RawInputs(inputs.customer_count.unionByName(hot), inputs.load_serving, inputs.register, inputs.ratings)
+    memory = sr.score_in_memory(skewed, RUN)[sr.FACT_CRITICALITY]
+    wh = Warehouse.fresh(spark, prefix="hot")
+    written = sr.run_stored(spark, skewed, wh, RUN)
+    stored = sr.stored_layer(spark, wh, sr.FACT_CRITICALITY, written[sr.FACT_CRITICALITY]).select(memory.columns)
+    from tests.compare import sorted_rows
+
+    assert sorted_rows(memory.collect()) == sorted_rows(stored.collect())
+    assert memory.where("equip = 'B'").count() == 201
+    assert memory.count() == len(EXPECTED) + 200
