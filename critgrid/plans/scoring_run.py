@@ -244,12 +244,16 @@ def run_stored(
             cc = cc.where(F.col("execution_date") == F.lit(run_day))
             ls = ls.where(F.col("execution_date") == F.lit(run_day))
             ratings = rows_of_period(inputs.ratings, snap.ratings)
-            store(stage, stages.quality_of_supply(ratings, cc, ls, run_day).drop("execution_date"), {"execution_date": run_day})
+            # Both facts were written by this run from the same register rows.
+            quality = stages.quality_of_supply(ratings, cc, ls, run_day, fact_keys=register)
+            store(stage, quality.drop("execution_date"), {"execution_date": run_day})
         elif stage == FACT_CRITICALITY:
             day = newest_catalog_date(spark, warehouse.table(FACT_QUALITY_OF_SUPPLY), run_day)
             quality = read_partition(spark, warehouse.table(FACT_QUALITY_OF_SUPPLY), {"execution_date": day})
             ratings = inputs.ratings.where(F.col("execution_date") == F.lit(snap.ratings_day))
-            score = stages.criticality_score(ratings, quality, run_day).drop("execution_date")
+            # The quality layer was written by this run from these rated rows.
+            rated = rows_of_period(inputs.ratings, snap.ratings)
+            score = stages.criticality_score(ratings, quality, run_day, quality_keys=rated).drop("execution_date")
             store(stage, score, {"execution_date": run_day})
     return written
 
