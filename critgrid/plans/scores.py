@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from critgrid.operators.snapshots import Period, period_at_or_before, rows_of_period
 from critgrid.plans import scoring_run as sr
 from critgrid.sources import tables
-from critgrid.sources.storage import Warehouse
+from critgrid.sources.storage import Warehouse, list_partitions
 
 
 def dim_customer_count_l1(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -70,6 +70,34 @@ def criticality_scoring_run(
     return sr.run_and_read(spark, source_dir, sr.FACT_CRITICALITY, run_date, warehouse=warehouse)
 
 
+def scoring_run_audit(
+    spark: SparkSession, source_dir: str, run_date: dt.date | str | None = None, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Run the stored scoring run and report, per layer, the partition it wrote and its rows.
+
+    ``partitions`` is the number of partitions the layer's table lists after
+    the run, from catalog metadata, so a run that touched more than its own
+    partition shows up. Row counts read only the written partition.
+    """
+    wh = warehouse or Warehouse.fresh(spark)
+    written = sr.run_stored(spark, sr.RawInputs.read(spark, source_dir), wh, run_date)
+    parts = []
+    for stage in sr.STAGE_ORDER:
+        spec = written[stage]
+        listed = list_partitions(spark, wh.table(stage)).count()
+        text = "/".join(f"{k}={v.isoformat() if isinstance(v, dt.date) else v}" for k, v in spec.items())
+        rows = sr.stored_layer(spark, wh, stage, spec).agg(F.count(F.lit(1)).alias("rows"))
+        parts.append(
+            rows.select(
+                F.lit(stage).alias("layer"),
+                F.lit(text).alias("partition"),
+                "rows",
+                F.lit(listed).cast("bigint").alias("partitions"),
+            )
+        )
+    return reduce(DataFrame.unionByName, parts)
+
+
 def criticality_score_latest(
     spark: SparkSession, source_dir: str, run_date: dt.date | str | None = None
 ) -> DataFrame:
@@ -410,3 +438,21 @@ SELECT COALESCE(o.equip, n.equip) AS equip, o.s AS old_score, n.s AS new_score,
 FROM old o FULL JOIN new n ON o.equip = n.equip
 WHERE o.s IS DISTINCT FROM n.s
 """
+
+SCORING_RUN_AUDIT_SQL = SCORING_LAYERS_SQL + """,
+periods AS (
+  SELECT 'dim_customer_count_l1' AS layer, (SELECT p FROM cc_p) AS p, (SELECT count(*) FROM dim_cc) AS rows
+  UNION ALL SELECT 'dim_load_serving_regulatory_compliance_l1', (SELECT p FROM ls_p), (SELECT count(*) FROM dim_ls)
+  UNION ALL SELECT 'fact_load_serving_regulatory_compliance_l2', greatest((SELECT p FROM ls_p), (SELECT p FROM reg_p)),
+                   (SELECT count(*) FROM fact_ls)
+  UNION ALL SELECT 'fact_customer_count_l2', greatest((SELECT p FROM cc_p), (SELECT p FROM reg_p)),
+                   (SELECT count(*) FROM fact_cc)),
+days AS (
+  SELECT 'fact_quality_of_supply_l3' AS layer, (SELECT count(*) FROM quality) AS rows
+  UNION ALL SELECT 'fact_criticalityscore_l4', (SELECT count(*) FROM score))
+SELECT layer, 'file_year=' || CAST(p // 100 AS VARCHAR) || '/file_month=' || CAST(p % 100 AS VARCHAR) AS partition,
+       rows, CAST(1 AS BIGINT) AS partitions
+FROM periods
+UNION ALL
+SELECT layer, 'execution_date=' || strftime(current_date, '%Y-%m-%d'), rows, CAST(1 AS BIGINT) FROM days
+"""

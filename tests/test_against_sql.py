@@ -20,6 +20,7 @@ CASES = [
     (scores.quality_of_supply_l3, scores.QUALITY_OF_SUPPLY_L3_SQL),
     (scores.criticality_score_l4, scores.CRITICALITY_SCORE_SQL),
     (scores.criticality_scoring_run, scores.CRITICALITY_SCORE_SQL),
+    (scores.scoring_run_audit, scores.SCORING_RUN_AUDIT_SQL),
     (scores.criticality_score_latest, scores.CRITICALITY_SCORE_SQL),
     (scores.criticality_score_exact, scores.CRITICALITY_SCORE_EXACT_SQL),
     (scores.customer_count_as_of, scores.CUSTOMER_COUNT_AS_OF_SQL),
