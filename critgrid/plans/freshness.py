@@ -80,14 +80,25 @@ def file_manifest(spark: SparkSession, folders: list[str], recursive: bool = Fal
     )
 
 
-def fresh_files(listing: DataFrame, run_date: dt.date, folders: list[str] | None = None) -> DataFrame:
-    """One row per listed entry: is the run day, as ``yyyy-MM-dd``, in its name?"""
+def fresh_files(
+    listing: DataFrame, run_date: dt.date, folders: list[str] | None = None, below: str | None = None
+) -> DataFrame:
+    """One row per listed entry: is the run day, as ``yyyy-MM-dd``, in its name?
+
+    With ``below`` (the root of a recursive listing), the path under that
+    root is searched instead of the name, so dated sub-folders count too.
+    """
     rows = listing if folders is None else listing.where(F.col("folder").isin(list(folders)))
+    if below is None:
+        target = F.col("name")
+    else:
+        root = below.rstrip("/") + "/"
+        target = F.when(F.col("path").startswith(root), F.substring(F.col("path"), len(root) + 1, 1 << 30)).otherwise(F.col("path"))
     return rows.select(
         "folder",
         "path",
         "name",
-        F.col("name").contains(run_day_text(run_date)).alias("fresh"),
+        target.contains(run_day_text(run_date)).alias("fresh"),
     )
 
 
@@ -120,6 +131,26 @@ def table_lag(df: DataFrame, table_name: str, column: str, run_date: dt.date, ma
     )
 
 
+def fresh_catalog_tables(
+    spark: SparkSession,
+    database: str,
+    date_column: str,
+    table_names: list[str],
+    run_date: dt.date | str | None = None,
+    max_lag_days: int = 0,
+) -> DataFrame:
+    """Lag report for catalog tables of one database that share a date column."""
+    run_day = resolve_run_date(run_date)
+    parts = [
+        table_lag(spark.table(f"`{database}`.`{name}`"), name, date_column, run_day, max_lag_days)
+        for name in table_names
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def fresh_tables_check(
     spark: SparkSession,
     source_dir: str,

@@ -75,3 +75,31 @@ def test_newest_file_ties_go_to_smallest_path(spark):
     )
     got = [tuple(r) for r in newest_file_per_folder(listing).collect()]
     assert got == [("/l/a", "/l/a/b.csv", t, 20)]
+
+
+def test_dated_folders_count_below_the_root(spark, scratch_dir):
+    day_dir = os.path.join(scratch_dir, "2024-01-30")
+    os.makedirs(day_dir)
+    with open(os.path.join(day_dir, "export.csv"), "w") as fh:
+        fh.write("x\n")
+    listing = file_manifest(spark, [scratch_dir], recursive=True)
+    assert fresh_files(listing, dt.date(2024, 1, 30)).where("fresh").count() == 0
+    root = listing.first().path.split("/2024-01-30/")[0]
+    assert fresh_files(listing, dt.date(2024, 1, 30), below=root).where("fresh").count() == 1
+
+
+def test_catalog_tables_lag_and_backlog(spark):
+    from critgrid.plans.freshness import catalog_partition_listing, fresh_catalog_tables
+    from critgrid.sources.storage import Warehouse, overwrite_partition
+
+    wh = Warehouse.fresh(spark, prefix="fresh")
+    rows = spark.createDataFrame([(dt.date(2024, 1, 29),)], "execution_date_copy date")
+    for month in (1, 2, 3):
+        overwrite_partition(rows, wh.table("raw_t"), {"file_year": 2024, "file_month": month}, wh.path("raw_t"))
+    for month in (1, 2):
+        overwrite_partition(rows, wh.table("work_t"), {"file_year": 2024, "file_month": month}, wh.path("work_t"))
+    lag = fresh_catalog_tables(spark, wh.database, "execution_date_copy", ["raw_t", "work_t"], dt.date(2024, 1, 30), 1)
+    assert {(r.table_name, r.lag_days, r.fresh) for r in lag.collect()} == {("raw_t", 1, True), ("work_t", 1, True)}
+    listing = catalog_partition_listing(spark, [f"{wh.database}.raw_t", f"{wh.database}.work_t"])
+    got = partition_backlog(listing, [(f"{wh.database}.raw_t", f"{wh.database}.work_t")]).first()
+    assert (got.raw_partitions, got.refined_partitions, got.backlog) == (3, 2, True)
