@@ -78,10 +78,11 @@ def substation_criticality_trend(spark: SparkSession, source_dir: str, threshold
     its own plan and the plans are unioned.
     """
     inputs = sr.RawInputs.read(spark, source_dir)
+    calendar = sr.read_calendar(inputs)
     parts = []
-    for day in sr.ratings_days(inputs.ratings):
+    for day in calendar.ratings_days:
         try:
-            snap = sr.choose_snapshots(inputs, day)
+            snap = calendar.snapshots(day)
         except LookupError:
             continue
         scores = sr.score_in_memory(inputs, day, as_of=day, snapshots=snap)[sr.FACT_CRITICALITY]

@@ -155,15 +155,20 @@ HISTORY_SCHEMA = (
 def criticality_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Criticality scores as of every ratings release, one history per asset.
 
-    Ratings releases are few (one per ratings period), so each is a separate
-    backfill plan and the plans are unioned into one result.
+    Ratings releases are few (one per ratings period): their snapshots are
+    chosen from the inputs' calendar, each release is a backfill plan, and
+    the plans are unioned into one result.
     """
     inputs = sr.RawInputs.read(spark, source_dir)
+    calendar = sr.read_calendar(inputs)
     parts = []
-    for day in sr.ratings_days(inputs.ratings):
-        scores = scores_as_of(inputs, day)
-        if scores is not None:
-            parts.append(scores.select(F.lit(day).alias("as_of"), *scores.columns))
+    for day in calendar.ratings_days:
+        try:
+            snap = calendar.snapshots(day)
+        except LookupError:
+            continue
+        scores = sr.score_in_memory(inputs, day, as_of=day, snapshots=snap)[sr.FACT_CRITICALITY]
+        parts.append(scores.select(F.lit(day).alias("as_of"), *scores.columns))
     if not parts:
         return spark.createDataFrame([], HISTORY_SCHEMA)
     return reduce(DataFrame.unionByName, parts)
@@ -180,16 +185,18 @@ def score_drift_between_runs(
     Defaults compare the previous ratings release with the newest one.
     """
     inputs = sr.RawInputs.read(spark, source_dir)
-    new_day = sr.resolve_run_date(new_date) if new_date is not None else None
-    if new_day is None:
-        days = sr.ratings_days(inputs.ratings)
-        new_day = days[-1]
-    old_day = sr.resolve_run_date(old_date) if old_date is not None else sr.previous_ratings_day(
-        inputs.ratings.where(F.col("execution_date") <= F.lit(new_day))
-    )
+    calendar = sr.read_calendar(inputs)
+    if not calendar.ratings_days:
+        raise LookupError("fact_characteristics_l2 has no execution_date")
+    new_day = sr.resolve_run_date(new_date) if new_date is not None else calendar.ratings_days[-1]
+    if old_date is not None:
+        old_day = sr.resolve_run_date(old_date)
+    else:
+        earlier = [d for d in calendar.ratings_days if d < new_day]
+        old_day = earlier[-1] if earlier else new_day
 
     def best(day: dt.date, name: str) -> DataFrame:
-        scores = sr.score_in_memory(inputs, day, as_of=day)[sr.FACT_CRITICALITY]
+        scores = sr.score_in_memory(inputs, day, as_of=day, snapshots=calendar.snapshots(day))[sr.FACT_CRITICALITY]
         return scores.groupBy("equip").agg(F.max("criticality_score").alias(name))
 
     joined = best(old_day, "old_score").join(best(new_day, "new_score"), "equip", "full")

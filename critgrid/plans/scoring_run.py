@@ -143,6 +143,79 @@ def choose_snapshots(inputs: RawInputs, as_of: dt.date | None = None) -> Snapsho
     )
 
 
+@dataclass(frozen=True)
+class Calendar:
+    """Every stored period of the four inputs and every ratings day.
+
+    These are a few dozen values, not rows, so they are brought to the driver
+    once and every as-of day's snapshots are chosen from them without
+    another job.
+    """
+
+    periods: dict[str, tuple[Period, ...]]
+    ratings_days: tuple[dt.date, ...]
+
+    def snapshots(self, as_of: dt.date | None = None) -> Snapshots:
+        """The snapshots a run on ``as_of`` reads; ``LookupError`` if an input has none."""
+        bound = (as_of.year, as_of.month) if as_of else None
+        chosen = {}
+        for name, periods in self.periods.items():
+            fit = [p for p in periods if bound is None or p <= bound]
+            chosen[name] = max(fit) if fit else None
+        days = [d for d in self.ratings_days if as_of is None or d <= as_of]
+        missing = [name for name, p in chosen.items() if p is None]
+        if not days:
+            missing.append("fact_characteristics_l2.execution_date")
+        if missing:
+            when = f" on or before {as_of}" if as_of else ""
+            raise LookupError(f"no snapshot{when} in: {', '.join(missing)}")
+        return Snapshots(
+            customer_count=chosen["customer_count"],
+            load_serving=chosen["load_serving_regulatory_compliance"],
+            register=chosen["dim_characteristics_l1"],
+            ratings=chosen["fact_characteristics_l2"],
+            ratings_day=max(days),
+        )
+
+
+def read_calendar(inputs: RawInputs) -> Calendar:
+    """Distinct periods of each input and distinct ratings days, in one job."""
+    frames = {
+        "customer_count": inputs.customer_count,
+        "load_serving_regulatory_compliance": inputs.load_serving,
+        "dim_characteristics_l1": inputs.register,
+        "fact_characteristics_l2": inputs.ratings,
+    }
+    parts = [
+        df.select(F.lit(name).alias("t"), "file_year", "file_month", F.lit(None).cast("date").alias("d"))
+        for name, df in frames.items()
+    ]
+    parts.append(
+        inputs.ratings.select(
+            F.lit("ratings_day").alias("t"),
+            F.lit(None).cast("int").alias("file_year"),
+            F.lit(None).cast("int").alias("file_month"),
+            F.col("execution_date").alias("d"),
+        )
+    )
+    rows = parts[0]
+    for p in parts[1:]:
+        rows = rows.unionByName(p)
+    found = rows.distinct().collect()
+    periods = {
+        name: tuple(
+            sorted(
+                (r["file_year"], r["file_month"])
+                for r in found
+                if r["t"] == name and r["file_year"] is not None and r["file_month"] is not None
+            )
+        )
+        for name in frames
+    }
+    days = tuple(sorted(r["d"] for r in found if r["t"] == "ratings_day" and r["d"] is not None))
+    return Calendar(periods, days)
+
+
 def _with_period(df: DataFrame, period: Period) -> DataFrame:
     return df.withColumns({"file_year": F.lit(period[0]), "file_month": F.lit(period[1])})
 

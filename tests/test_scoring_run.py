@@ -132,3 +132,14 @@ def test_exact_scores_differ_only_on_ties(spark):
             assert exact[e] is None
         else:
             assert abs(exact[e] - double[e]) <= 0.1 + 1e-9
+
+
+def test_calendar_chooses_the_same_snapshots(spark, inputs):
+    calendar = sr.read_calendar(inputs)
+    for day in [*calendar.ratings_days, dt.date(2024, 2, 29), dt.date(2030, 1, 1), None]:
+        assert calendar.snapshots(day) == sr.choose_snapshots(inputs, day)
+    for early in (dt.date(2020, 1, 1), dt.date(2023, 6, 1)):
+        with pytest.raises(LookupError):
+            sr.choose_snapshots(inputs, early)
+        with pytest.raises(LookupError):
+            calendar.snapshots(early)
