@@ -84,9 +84,12 @@ class RawInputs:
     load_serving: DataFrame
     register: DataFrame
     ratings: DataFrame
+    # Inputs that are catalog tables partitioned by period: input name -> table.
+    catalog: tuple[tuple[str, str], ...] = ()
 
     @classmethod
     def read(cls, spark: SparkSession, source_dir: str) -> RawInputs:
+        """The inputs as Parquet tables ``<source_dir>/<name>.parquet``."""
         return cls(
             customer_count=tables.read_table(spark, source_dir, tables.CUSTOMER_COUNT),
             load_serving=tables.read_table(spark, source_dir, tables.LOAD_SERVING),
@@ -94,6 +97,29 @@ class RawInputs:
             ratings=tables.read_table(spark, source_dir, tables.RATINGS),
         )
 
+    @classmethod
+    def from_catalog(
+        cls, spark: SparkSession, customer_count: str, load_serving: str, register: str, ratings: str
+    ) -> RawInputs:
+        """The inputs as catalog tables (``database.table``) partitioned by ``file_year, file_month``.
+
+        Their newest periods then come from partition metadata, without
+        reading data.
+        """
+        names = {
+            tables.CUSTOMER_COUNT: customer_count,
+            tables.LOAD_SERVING: load_serving,
+            tables.REGISTER: register,
+            tables.RATINGS: ratings,
+        }
+        return cls(
+            customer_count=spark.table(customer_count),
+            load_serving=spark.table(load_serving),
+            register=spark.table(register),
+            ratings=spark.table(ratings),
+            catalog=tuple(names.items()),
+        )
+
 
 @dataclass(frozen=True)
 class Snapshots:
@@ -115,19 +141,29 @@ class Snapshots:
 
 
 def choose_snapshots(inputs: RawInputs, as_of: dt.date | None = None) -> Snapshots:
-    """Resolve every input's snapshot once; fail naming the input that has none."""
-    chosen = newest_periods(
-        {
-            "customer_count": inputs.customer_count,
-            "load_serving_regulatory_compliance": inputs.load_serving,
-            "dim_characteristics_l1": inputs.register,
-            "fact_characteristics_l2": inputs.ratings,
-        },
-        as_of,
-        day_column={"fact_characteristics_l2": "execution_date"},
-    )
-    found = {name: period for name, (period, _) in chosen.items()}
-    day = chosen["fact_characteristics_l2"][1]
+    """Resolve every input's snapshot once; fail naming the input that has none.
+
+    Catalog inputs take their newest period from partition metadata; the
+    others share one grouped max over their pruned period columns.
+    """
+    frames = {
+        "customer_count": inputs.customer_count,
+        "load_serving_regulatory_compliance": inputs.load_serving,
+        "dim_characteristics_l1": inputs.register,
+        "fact_characteristics_l2": inputs.ratings,
+    }
+    catalog = dict(inputs.catalog)
+    scanned = {name: df for name, df in frames.items() if name not in catalog}
+    day_from = "fact_characteristics_l2" if "fact_characteristics_l2" in scanned else "ratings_day"
+    scanned.setdefault(day_from, inputs.ratings)
+    chosen = newest_periods(scanned, as_of, day_column={day_from: "execution_date"})
+    found = {name: chosen[name][0] for name in frames if name not in catalog}
+    for name, table in catalog.items():
+        try:
+            found[name] = newest_catalog_period(inputs.register.sparkSession, table, as_of)
+        except LookupError:
+            found[name] = None
+    day = chosen[day_from][1]
     missing = [name for name, p in found.items() if p is None]
     if day is None:
         missing.append("fact_characteristics_l2.execution_date")

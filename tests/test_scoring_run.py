@@ -143,3 +143,33 @@ def test_calendar_chooses_the_same_snapshots(spark, inputs):
             sr.choose_snapshots(inputs, early)
         with pytest.raises(LookupError):
             calendar.snapshots(early)
+
+
+def test_catalog_inputs_use_partition_metadata_and_score_the_same(spark, inputs):
+    wh = Warehouse.fresh(spark, prefix="rawdb")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{wh.database}`")
+    names = {}
+    for name, df in (
+        ("customer_count", inputs.customer_count),
+        ("load_serving_regulatory_compliance", inputs.load_serving),
+        ("dim_characteristics_l1", inputs.register),
+        ("fact_characteristics_l2", inputs.ratings),
+    ):
+        df.write.partitionBy("file_year", "file_month").mode("overwrite").option("path", wh.path(name)).saveAsTable(
+            f"`{wh.database}`.`{name}`"
+        )
+        names[name] = f"`{wh.database}`.`{name}`"
+    catalog_inputs = sr.RawInputs.from_catalog(
+        spark,
+        customer_count=names["customer_count"],
+        load_serving=names["load_serving_regulatory_compliance"],
+        register=names["dim_characteristics_l1"],
+        ratings=names["fact_characteristics_l2"],
+    )
+    for day in (None, dt.date(2024, 6, 30)):
+        assert sr.choose_snapshots(catalog_inputs, day) == sr.choose_snapshots(inputs, day)
+    work = Warehouse.fresh(spark, prefix="workdb")
+    written = sr.run_stored(spark, catalog_inputs, work, RUN)
+    stored = sr.stored_layer(spark, work, sr.FACT_CRITICALITY, written[sr.FACT_CRITICALITY])
+    memory = sr.score_in_memory(inputs, RUN)[sr.FACT_CRITICALITY]
+    assert sorted_rows(stored.select(memory.columns).collect()) == sorted_rows(memory.collect())
