@@ -367,6 +367,36 @@ def run_stored(
     return written
 
 
+def run(
+    spark: SparkSession,
+    raw_database: str,
+    work_database: str,
+    work_location: str,
+    run_date: dt.date | str | None = None,
+    as_of: dt.date | None = None,
+) -> dict[str, dict]:
+    """The production scoring run over catalog tables.
+
+    Raw exports are read from ``raw_database`` (``customer_count``,
+    ``load_serving_regulatory_compliance``), the asset register and ratings
+    from ``work_database`` (``dim_characteristics_l1``,
+    ``fact_characteristics_l2``), all partitioned by period; the six layers
+    are stored in ``work_database`` under ``work_location``. Returns the
+    partition written for each layer.
+    """
+    def name(database: str, table: str) -> str:
+        return f"`{database}`.`{table}`"
+
+    inputs = RawInputs.from_catalog(
+        spark,
+        customer_count=name(raw_database, tables.CUSTOMER_COUNT),
+        load_serving=name(raw_database, tables.LOAD_SERVING),
+        register=name(work_database, tables.REGISTER),
+        ratings=name(work_database, tables.RATINGS),
+    )
+    return run_stored(spark, inputs, Warehouse(work_database, work_location), run_date, as_of)
+
+
 def _period_spec(period: Period) -> dict:
     return {"file_year": period[0], "file_month": period[1]}
 

@@ -145,6 +145,28 @@ def test_calendar_chooses_the_same_snapshots(spark, inputs):
             calendar.snapshots(early)
 
 
+def _catalog_copy(spark, inputs, wh):
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{wh.database}`")
+    for name, df in (
+        ("customer_count", inputs.customer_count),
+        ("load_serving_regulatory_compliance", inputs.load_serving),
+        ("dim_characteristics_l1", inputs.register),
+        ("fact_characteristics_l2", inputs.ratings),
+    ):
+        df.write.partitionBy("file_year", "file_month").mode("overwrite").option("path", wh.path(name)).saveAsTable(
+            f"`{wh.database}`.`{name}`"
+        )
+
+
+def test_production_run_over_one_database(spark, inputs):
+    wh = Warehouse.fresh(spark, prefix="prod")
+    _catalog_copy(spark, inputs, wh)
+    written = sr.run(spark, wh.database, wh.database, wh.location, RUN)
+    stored = sr.stored_layer(spark, wh, sr.FACT_CRITICALITY, written[sr.FACT_CRITICALITY])
+    memory = sr.score_in_memory(inputs, RUN)[sr.FACT_CRITICALITY]
+    assert sorted_rows(stored.select(memory.columns).collect()) == sorted_rows(memory.collect())
+
+
 def test_catalog_inputs_use_partition_metadata_and_score_the_same(spark, inputs):
     wh = Warehouse.fresh(spark, prefix="rawdb")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{wh.database}`")
