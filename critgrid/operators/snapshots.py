@@ -12,6 +12,7 @@ to the scan as partition filters or Parquet row-group filters.
 from __future__ import annotations
 
 import datetime as dt
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -181,6 +182,38 @@ def newest_of(periods: Iterable[Period | None]) -> Period | None:
     return max(known) if known else None
 
 
+def parse_spec_text(spec: str | None) -> tuple[int | None, int | None, dt.date | None]:
+    """:func:`parse_partition_spec` for one spec string on the driver.
+
+    Used for the handful of specs a catalog lists for one table, which come
+    back from ``SHOW PARTITIONS`` without running a Spark job.
+    """
+    if spec is None:
+        return None, None, None
+
+    def value(key: str) -> str:
+        m = re.search(_KEY_VALUE.format(key=key), spec)
+        return m.group(2) if m else ""
+
+    year_text, month_text, date_text = value("FILE_YEAR"), value("FILE_MONTH"), value("EXECUTION_DATE")
+    year = month = None
+    if re.fullmatch("[0-9]+", year_text) and re.fullmatch("[0-9]+", month_text):
+        y, m = int(year_text), int(month_text)
+        if y <= 2**31 - 1 and 1 <= m <= 12:
+            year, month = y, m
+    day = None
+    if re.fullmatch("[0-9]{4}-[0-9]{2}-[0-9]{2}", date_text):
+        try:
+            day = dt.date.fromisoformat(date_text)
+        except ValueError:
+            day = None
+    return year, month, day
+
+
+def _listed_specs(spark: SparkSession, table: str) -> list[tuple[int | None, int | None, dt.date | None]]:
+    return [parse_spec_text(r[0]) for r in list_partitions(spark, table).collect()]
+
+
 def catalog_partitions(spark: SparkSession, table: str) -> DataFrame:
     """Parsed partition list of a catalog table, from metadata only."""
     return parse_partitions(list_partitions(spark, table))
@@ -188,15 +221,17 @@ def catalog_partitions(spark: SparkSession, table: str) -> DataFrame:
 
 def newest_catalog_period(spark: SparkSession, table: str, as_of: dt.date | None = None) -> Period:
     """Newest period of a period-partitioned catalog table, from metadata."""
-    period = _max_period_row(catalog_partitions(spark, table), "file_year", "file_month", period_bound(as_of))
-    if period is None:
+    bound = period_bound(as_of)
+    periods = [(y, m) for y, m, _ in _listed_specs(spark, table) if y is not None]
+    fit = [p for p in periods if bound is None or p <= bound]
+    if not fit:
         raise LookupError(f"{table} has no snapshot period" + (f" on or before {as_of}" if as_of else ""))
-    return period
+    return max(fit)
 
 
 def newest_catalog_date(spark: SparkSession, table: str, as_of: dt.date | None = None) -> dt.date:
     """Newest run day of a date-partitioned catalog table, from metadata."""
-    day = newest_date(catalog_partitions(spark, table), "execution_date", as_of)
-    if day is None:
+    days = [d for _, _, d in _listed_specs(spark, table) if d is not None and (as_of is None or d <= as_of)]
+    if not days:
         raise LookupError(f"{table} has no execution_date partition" + (f" on or before {as_of}" if as_of else ""))
-    return day
+    return max(days)

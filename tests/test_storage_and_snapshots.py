@@ -171,3 +171,20 @@ def test_land_many_files_and_an_empty_one(spark, scratch_dir):
     counts = {(r.file_year, r.file_month): r["count"] for r in spark.table(table).groupBy("file_year", "file_month").count().collect()}
     assert counts == {(2024, 1): 1, (2024, 2): 2}
     assert newest_catalog_period(spark, table) == (2024, 3)
+
+
+def test_driver_side_spec_parsing_agrees_with_the_column_parser(spark):
+    from critgrid.operators.snapshots import parse_spec_text
+    from tests.conftest import data_dir
+
+    listing = spark.read.parquet(os.path.join(data_dir("odd"), "partition_listing.parquet")).select(
+        F.col("partition_spec").alias("partition")
+    )
+    extra = spark.createDataFrame(
+        [(s,) for s in ["FILE_YEAR=99999999999/FILE_MONTH=1", "file_month=7/file_year=2020", "EXECUTION_DATE=2024-13-01", "", "x=1"]],
+        "partition string",
+    )
+    specs = listing.unionByName(extra)
+    parsed = specs.select("partition", *[c.alias(n) for n, c in parse_partition_spec("partition").items()]).collect()
+    for r in parsed:
+        assert parse_spec_text(r.partition) == (r.file_year, r.file_month, r.execution_date), r.partition
