@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from critgrid.functions.values import read_whole
@@ -11,28 +13,31 @@ from critgrid.operators.components import min_label_components
 from critgrid.operators.topk import top_k_per_group
 from critgrid.plans import estimates
 from critgrid.sources import tables
+from tests.compare import sorted_rows
 from tests.conftest import data_dir
 
-SOURCE = data_dir("sf0.01")
+SOURCES = [data_dir(f) for f in ("sf0.01", "odd")]
 
 
-def test_distinct_estimates_within_error(spark):
-    raw = tables.read_table(spark, SOURCE, tables.CUSTOMER_COUNT)
+@pytest.mark.parametrize("source", SOURCES)
+def test_distinct_estimates_within_error(spark, source):
+    raw = tables.read_table(spark, source, tables.CUSTOMER_COUNT)
     exact = {r.substation: r.n for r in raw.groupBy("substation").agg(F.countDistinct("equip").alias("n")).collect()}
-    est = {r.substation: r.assets_estimate for r in estimates.approx_distinct_assets_per_substation(spark, SOURCE).collect()}
+    est = {r.substation: r.assets_estimate for r in estimates.approx_distinct_assets_per_substation(spark, source).collect()}
     assert est.keys() == exact.keys()
     for s, n in exact.items():
         assert abs(est[s] - n) <= (1 if n < 20 else 0.05 * n), (s, n, est[s])
 
 
-def test_quantiles_within_rank_error(spark):
-    raw = tables.read_table(spark, SOURCE, tables.CUSTOMER_COUNT)
+@pytest.mark.parametrize("source", SOURCES)
+def test_quantiles_within_rank_error(spark, source):
+    raw = tables.read_table(spark, source, tables.CUSTOMER_COUNT)
     newest = raw.agg(F.max(F.struct("file_year", "file_month")).alias("p")).first()["p"]
     rows = raw.where((F.col("file_year") == newest[0]) & (F.col("file_month") == newest[1]))
     values = {}
     for r in rows.select("substation", read_whole("sum_of_customers").alias("c")).where("c IS NOT NULL").collect():
         values.setdefault(r.substation, []).append(r.c)
-    got = {r.substation: r for r in estimates.approx_customer_quantiles(spark, SOURCE).collect()}
+    got = {r.substation: r for r in estimates.approx_customer_quantiles(spark, source).collect()}
     assert got.keys() == values.keys()
     for s, vals in values.items():
         vals.sort()
@@ -45,26 +50,28 @@ def test_quantiles_within_rank_error(spark):
             assert v in ok, (s, q, v)
 
 
-def test_heavy_substations_thresholds(spark):
-    raw = tables.read_table(spark, SOURCE, tables.CUSTOMER_COUNT)
+@pytest.mark.parametrize("source", SOURCES)
+def test_heavy_substations_thresholds(spark, source):
+    raw = tables.read_table(spark, source, tables.CUSTOMER_COUNT)
     total = raw.count()
     shares = {r.substation: r["count"] / total for r in raw.groupBy("substation").count().collect()}
-    got = {r.substation: r.share_estimate for r in estimates.approx_heavy_substations(spark, SOURCE).collect()}
+    got = {r.substation: r.share_estimate for r in estimates.approx_heavy_substations(spark, source).collect()}
     assert {s for s, v in shares.items() if v >= 0.05} <= got.keys()
     assert all(shares[s] >= 0.04 and abs(got[s] - shares[s]) <= 0.005 for s in got)
 
 
-def test_audit_sample_is_exact_per_substation_and_repeatable(spark):
-    reg = tables.read_table(spark, SOURCE, tables.REGISTER)
+@pytest.mark.parametrize("source", SOURCES)
+def test_audit_sample_is_exact_per_substation_and_repeatable(spark, source):
+    reg = tables.read_table(spark, source, tables.REGISTER)
     newest = reg.agg(F.max(F.struct("file_year", "file_month")).alias("p")).first()["p"]
     pop = reg.where((F.col("file_year") == newest[0]) & (F.col("file_month") == newest[1])).select("substation", "equip").distinct()
     sizes = {r.substation: r["count"] for r in pop.groupBy("substation").count().collect()}
     members = {(r.substation, r.equip) for r in pop.collect()}
-    first = estimates.sample_assets_for_audit(spark, SOURCE, fraction=0.05, seed=11).collect()
-    again = estimates.sample_assets_for_audit(spark, SOURCE, fraction=0.05, seed=11).collect()
-    other = estimates.sample_assets_for_audit(spark, SOURCE, fraction=0.05, seed=12).collect()
-    assert sorted(first) == sorted(again)
-    assert sorted(first) != sorted(other)
+    first = estimates.sample_assets_for_audit(spark, source, fraction=0.05, seed=11).collect()
+    again = estimates.sample_assets_for_audit(spark, source, fraction=0.05, seed=11).collect()
+    other = estimates.sample_assets_for_audit(spark, source, fraction=0.05, seed=12).collect()
+    assert sorted_rows(first) == sorted_rows(again)
+    assert sorted_rows(first) != sorted_rows(other)
     got = {}
     for r in first:
         assert (r.substation, r.equip) in members
