@@ -1,0 +1 @@
+"""Reading inputs, catalog tables with one-partition overwrites, and CSV landing."""

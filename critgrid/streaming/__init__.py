@@ -1,0 +1 @@
+"""Structured Streaming landing of arriving rows and running totals."""
