@@ -110,6 +110,34 @@ def substation_criticality_trend(spark: SparkSession, source_dir: str, threshold
     return out
 
 
+# The five scores of quality of supply, in the order the worst-of rule lists them.
+QUALITY_COMPONENTS = (
+    "customer_impact",
+    "load_serving_capability_score",
+    "system_restoration",
+    "regulatory_compliance_score",
+    "reputation",
+)
+
+
+def quality_of_supply_drivers(
+    spark: SparkSession, source_dir: str, run_date: dt.date | str | None = None
+) -> DataFrame:
+    """Which score set each rated asset's quality of supply on the run day.
+
+    ``driver`` is the first of the five scores, in the order the worst-of rule
+    lists them, that equals the quality-of-supply score; NULL when all five
+    are NULL. It tells maintenance planners why an asset ranks high.
+    """
+    layers, _ = _layers(spark, source_dir, run_date)
+    quality = layers[sr.FACT_QUALITY_OF_SUPPLY]
+    driver = None
+    for name in QUALITY_COMPONENTS:
+        cond = F.col(name) == F.col("quality_of_supply_score")
+        driver = F.when(cond, F.lit(name)) if driver is None else driver.when(cond, F.lit(name))
+    return quality.select("equip", "serial_num", "quality_of_supply_score", driver.alias("driver"))
+
+
 def _best_scores(layers: dict[str, DataFrame]) -> DataFrame:
     return (
         layers[sr.FACT_CRITICALITY]
@@ -241,3 +269,13 @@ SELECT s.d AS as_of, b.substation, count(*) AS row_count, count(DISTINCT s.equip
 FROM score s LEFT JOIN subs b ON b.d = s.d AND b.equip = s.equip
 GROUP BY s.d, b.substation
 """
+
+QUALITY_OF_SUPPLY_DRIVERS_SQL = SCORING_LAYERS_SQL + """
+SELECT equip, serial_num, quality_of_supply_score,
+       CASE WHEN customer_impact = quality_of_supply_score THEN 'customer_impact'
+            WHEN load_serving_capability_score = quality_of_supply_score THEN 'load_serving_capability_score'
+            WHEN system_restoration = quality_of_supply_score THEN 'system_restoration'
+            WHEN regulatory_compliance_score = quality_of_supply_score THEN 'regulatory_compliance_score'
+            WHEN reputation = quality_of_supply_score THEN 'reputation' END AS driver
+FROM quality
+"""

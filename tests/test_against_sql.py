@@ -70,6 +70,7 @@ CASES = [
     (reports.customers_at_risk_by_substation, reports.CUSTOMERS_AT_RISK_BY_SUBSTATION_SQL),
     (reports.criticality_by_asset_class, reports.CRITICALITY_BY_ASSET_CLASS_SQL),
     (reports.substation_criticality_trend, reports.SUBSTATION_CRITICALITY_TREND_SQL),
+    (reports.quality_of_supply_drivers, reports.QUALITY_OF_SUPPLY_DRIVERS_SQL),
     (register.register_changes, register.REGISTER_CHANGES_SQL),
     (register.asset_register_scd2, register.ASSET_REGISTER_SCD2_SQL),
     (register.merge_current_asset_state, register.MERGE_CURRENT_ASSET_STATE_SQL),
