@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from critgrid.operators.topk import top_k_per_group
 from critgrid.plans import scoring_run as sr
+from critgrid.sources import tables
 from critgrid.plans.scores import SCORING_LAYERS_SQL, scoring_as_of_sql
 from critgrid.operators.snapshots import rows_of_period
 
@@ -138,6 +139,51 @@ def quality_of_supply_drivers(
     return quality.select("equip", "serial_num", "quality_of_supply_score", driver.alias("driver"))
 
 
+def asset_risk_register(
+    spark: SparkSession, source_dir: str, run_date: dt.date | str | None = None
+) -> DataFrame:
+    """One row per asset of the newest register with its run-day risk picture.
+
+    Greatest criticality and quality-of-supply scores, customer-impact band
+    and tier scores among the asset's rows of the run day, and the first and
+    last customer-count periods it was counted in (all periods). Each input is
+    reduced to one row per asset by a partial aggregate before it is joined
+    to the register, so every join has unique keys on one side.
+    """
+    layers, substations = _layers(spark, source_dir, run_date)
+
+    def best(df: DataFrame, cols: list[str]) -> DataFrame:
+        return df.where(F.col("equip").isNotNull()).groupBy("equip").agg(*[F.max(c).alias(c) for c in cols])
+
+    counted = tables.read_table(spark, source_dir, tables.CUSTOMER_COUNT).where(F.col("equip").isNotNull())
+    period = F.struct(F.col("file_year").alias("y"), F.col("file_month").alias("m"))
+    seen = counted.groupBy("equip").agg(F.min(period).alias("first"), F.max(period).alias("last"))
+    out = (
+        substations.join(best(layers[sr.FACT_CRITICALITY], ["criticality_score"]), "equip", "left")
+        .join(best(layers[sr.FACT_QUALITY_OF_SUPPLY], ["quality_of_supply_score"]), "equip", "left")
+        .join(best(layers[sr.FACT_CUSTOMER_COUNT], ["customer_impact"]), "equip", "left")
+        .join(
+            best(layers[sr.FACT_LOAD_SERVING], ["load_serving_capability_score", "regulatory_compliance_score"]),
+            "equip",
+            "left",
+        )
+        .join(seen, "equip", "left")
+    )
+    return out.select(
+        "equip",
+        "substation",
+        "criticality_score",
+        "quality_of_supply_score",
+        "customer_impact",
+        "load_serving_capability_score",
+        "regulatory_compliance_score",
+        F.col("first.y").alias("first_year"),
+        F.col("first.m").alias("first_month"),
+        F.col("last.y").alias("last_year"),
+        F.col("last.m").alias("last_month"),
+    )
+
+
 def _best_scores(layers: dict[str, DataFrame]) -> DataFrame:
     return (
         layers[sr.FACT_CRITICALITY]
@@ -279,3 +325,21 @@ SELECT equip, serial_num, quality_of_supply_score,
             WHEN reputation = quality_of_supply_score THEN 'reputation' END AS driver
 FROM quality
 """
+
+ASSET_RISK_REGISTER_SQL = SCORING_LAYERS_SQL + """,
+subs AS (SELECT DISTINCT equip, substation FROM dim_characteristics_l1
+         WHERE file_year * 100 + file_month = (SELECT p FROM reg_p)),
+s4 AS (SELECT equip, max(criticality_score) AS criticality_score FROM score GROUP BY equip),
+s3 AS (SELECT equip, max(quality_of_supply_score) AS quality_of_supply_score FROM quality GROUP BY equip),
+s2c AS (SELECT equip, max(customer_impact) AS customer_impact FROM fact_cc GROUP BY equip),
+s2l AS (SELECT equip, max(load_serving_capability_score) AS load_serving_capability_score,
+               max(regulatory_compliance_score) AS regulatory_compliance_score FROM fact_ls GROUP BY equip),
+seen AS (SELECT equip, min(file_year * 100 + file_month) AS f, max(file_year * 100 + file_month) AS l
+         FROM customer_count WHERE equip IS NOT NULL GROUP BY equip)
+SELECT r.equip, r.substation, s4.criticality_score, s3.quality_of_supply_score, s2c.customer_impact,
+       s2l.load_serving_capability_score, s2l.regulatory_compliance_score,
+       CAST(seen.f // 100 AS INTEGER) AS first_year, CAST(seen.f % 100 AS INTEGER) AS first_month,
+       CAST(seen.l // 100 AS INTEGER) AS last_year, CAST(seen.l % 100 AS INTEGER) AS last_month
+FROM subs r LEFT JOIN s4 USING (equip) LEFT JOIN s3 USING (equip) LEFT JOIN s2c USING (equip)
+LEFT JOIN s2l USING (equip) LEFT JOIN seen USING (equip)
+"""

@@ -71,6 +71,7 @@ CASES = [
     (reports.criticality_by_asset_class, reports.CRITICALITY_BY_ASSET_CLASS_SQL),
     (reports.substation_criticality_trend, reports.SUBSTATION_CRITICALITY_TREND_SQL),
     (reports.quality_of_supply_drivers, reports.QUALITY_OF_SUPPLY_DRIVERS_SQL),
+    (reports.asset_risk_register, reports.ASSET_RISK_REGISTER_SQL),
     (register.register_changes, register.REGISTER_CHANGES_SQL),
     (register.asset_register_scd2, register.ASSET_REGISTER_SCD2_SQL),
     (register.merge_current_asset_state, register.MERGE_CURRENT_ASSET_STATE_SQL),
