@@ -213,6 +213,80 @@ def score_drift_between_runs(
     )
 
 
+def score_change_reasons(
+    spark: SparkSession,
+    source_dir: str,
+    old_date: dt.date | str | None = None,
+    new_date: dt.date | str | None = None,
+) -> DataFrame:
+    """For assets whose score changed between two run days, which inputs changed.
+
+    Each side is the backfill on its day, reduced to one row per asset (the
+    greatest of each value, as the drift report does). ``reasons`` lists, in
+    this order, ``ratings`` (safety, environmental or financial),
+    ``quality_of_supply``, ``customer_impact``, ``load_serving``,
+    ``regulatory_compliance`` and ``registration`` when that value differs
+    between the sides, a missing side counting as NULL. Defaults compare the
+    previous ratings release with the newest.
+    """
+    inputs = sr.RawInputs.read(spark, source_dir)
+    calendar = sr.read_calendar(inputs)
+    if not calendar.ratings_days:
+        raise LookupError("fact_characteristics_l2 has no execution_date")
+    new_day = sr.resolve_run_date(new_date) if new_date is not None else calendar.ratings_days[-1]
+    if old_date is not None:
+        old_day = sr.resolve_run_date(old_date)
+    else:
+        earlier = [d for d in calendar.ratings_days if d < new_day]
+        old_day = earlier[-1] if earlier else new_day
+
+    values = ["score", "safety", "environmental", "financial", "quality", "impact", "load", "regulatory", "registered"]
+
+    def side(day: dt.date, tag: str) -> DataFrame:
+        snap = calendar.snapshots(day)
+        layers = sr.score_in_memory(inputs, day, as_of=day, snapshots=snap)
+        scored = layers[sr.FACT_CRITICALITY].where(F.col("equip").isNotNull()).groupBy("equip").agg(
+            F.max("criticality_score").alias("score"),
+            F.max("safety").alias("safety"),
+            F.max("environmental").alias("environmental"),
+            F.max("financial").alias("financial"),
+            F.max("quality_of_supply_score").alias("quality"),
+        )
+        impact = layers[sr.FACT_CUSTOMER_COUNT].groupBy("equip").agg(F.max("customer_impact").alias("impact"))
+        tiers = layers[sr.FACT_LOAD_SERVING].groupBy("equip").agg(
+            F.max("load_serving_capability_score").alias("load"),
+            F.max("regulatory_compliance_score").alias("regulatory"),
+        )
+        registered = rows_of_period(inputs.register, snap.register).select("equip").distinct().withColumn("registered", F.lit(True))
+        one = scored.join(impact, "equip", "left").join(tiers, "equip", "left").join(registered, "equip", "left")
+        one = one.withColumn("registered", F.coalesce("registered", F.lit(False)))
+        return one.select("equip", *[F.col(v).alias(f"{tag}_{v}") for v in values])
+
+    joined = side(old_day, "old").join(side(new_day, "new"), "equip", "full")
+
+    def differs(*names: str):
+        cond = F.lit(False)
+        for n in names:
+            cond = cond | ~F.col(f"old_{n}").eqNullSafe(F.col(f"new_{n}"))
+        return cond
+
+    old_s, new_s = F.col("old_score"), F.col("new_score")
+    changed = (old_s.isNotNull() | new_s.isNotNull()) & ~old_s.eqNullSafe(new_s)
+    reasons = F.array_compact(
+        F.array(
+            F.when(differs("safety", "environmental", "financial"), F.lit("ratings")),
+            F.when(differs("quality"), F.lit("quality_of_supply")),
+            F.when(differs("impact"), F.lit("customer_impact")),
+            F.when(differs("load"), F.lit("load_serving")),
+            F.when(differs("regulatory"), F.lit("regulatory_compliance")),
+            F.when(differs("registered"), F.lit("registration")),
+        )
+    )
+    return joined.where(changed).select(
+        "equip", F.col("old_score").alias("old_score"), F.col("new_score").alias("new_score"), reasons.alias("reasons")
+    )
+
+
 def customer_count_as_of(
     spark: SparkSession, source_dir: str, year: int | None = None, month: int | None = None
 ) -> DataFrame:
@@ -463,3 +537,31 @@ FROM periods
 UNION ALL
 SELECT layer, 'execution_date=' || strftime(current_date, '%Y-%m-%d'), rows, CAST(1 AS BIGINT) FROM days
 """
+
+SCORE_CHANGE_REASONS_SQL = scoring_as_of_sql(
+    f"SELECT d FROM ({_PREVIOUS_RATINGS_DAY}) UNION SELECT max(execution_date) FROM fact_characteristics_l2"
+) + f""",
+per AS (
+  SELECT s.d, s.equip, max(s.criticality_score) AS score, max(s.safety) AS safety, max(s.environmental) AS environmental,
+         max(s.financial) AS financial, max(s.quality_of_supply_score) AS quality
+  FROM score s WHERE s.equip IS NOT NULL GROUP BY s.d, s.equip),
+cc AS (SELECT d, equip, max(customer_impact) AS impact FROM fact_cc GROUP BY d, equip),
+ls AS (SELECT d, equip, max(ls_score) AS load, max(rc_score) AS regulatory FROM fact_ls GROUP BY d, equip),
+rg AS (SELECT DISTINCT d, equip FROM reg),
+side AS (
+  SELECT p.*, cc.impact, ls.load, ls.regulatory, rg.equip IS NOT NULL AS registered
+  FROM per p LEFT JOIN cc USING (d, equip) LEFT JOIN ls USING (d, equip) LEFT JOIN rg USING (d, equip)),
+o AS (SELECT * FROM side WHERE d = ({_PREVIOUS_RATINGS_DAY})),
+n AS (SELECT * FROM side WHERE d = (SELECT max(execution_date) FROM fact_characteristics_l2))
+SELECT COALESCE(o.equip, n.equip) AS equip, o.score AS old_score, n.score AS new_score,
+  list_filter([
+    CASE WHEN o.safety IS DISTINCT FROM n.safety OR o.environmental IS DISTINCT FROM n.environmental
+              OR o.financial IS DISTINCT FROM n.financial THEN 'ratings' END,
+    CASE WHEN o.quality IS DISTINCT FROM n.quality THEN 'quality_of_supply' END,
+    CASE WHEN o.impact IS DISTINCT FROM n.impact THEN 'customer_impact' END,
+    CASE WHEN o.load IS DISTINCT FROM n.load THEN 'load_serving' END,
+    CASE WHEN o.regulatory IS DISTINCT FROM n.regulatory THEN 'regulatory_compliance' END,
+    CASE WHEN o.registered IS DISTINCT FROM n.registered THEN 'registration' END], lambda x: x IS NOT NULL) AS reasons
+FROM o FULL JOIN n ON o.equip = n.equip
+WHERE (o.score IS NOT NULL OR n.score IS NOT NULL) AND o.score IS DISTINCT FROM n.score
+"""

@@ -27,6 +27,7 @@ CASES = [
     (scores.criticality_scoring_backfill, scores.CRITICALITY_SCORING_BACKFILL_SQL),
     (scores.criticality_history, scores.CRITICALITY_HISTORY_SQL),
     (scores.score_drift_between_runs, scores.SCORE_DRIFT_BETWEEN_RUNS_SQL),
+    (scores.score_change_reasons, scores.SCORE_CHANGE_REASONS_SQL),
     (freshness.fresh_files_check, freshness.FRESH_FILES_CHECK_SQL),
     (freshness.fresh_tables_check, freshness.FRESH_TABLES_CHECK_SQL),
     (freshness.partition_backlog_check, freshness.PARTITION_BACKLOG_CHECK_SQL),
