@@ -153,12 +153,14 @@ def link_similar(docs: DataFrame, percent: int = 90, size: int = 3) -> DataFrame
     sketches = stored(_sketched(docs, size, percent), "shingle-sketches")
     identity = ["n_shingles", "sum", "xor"]
     linkable = sketches.where("n_shingles > 0 and doc_id is not null")
-    nodes = linkable.groupBy(*identity).agg(F.min("doc_id").alias("node"), F.first("keys").alias("keys"), F.first("parity").alias("parity"))
+    nodes = linkable.groupBy(*identity).agg(F.min("doc_id").alias("node"), F.first("parity").alias("parity"))
     nodes = stored(nodes, "shingle-sets")
 
-    keyed = nodes.select("node", F.explode("keys").alias("key"))
-    shared = keyed.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
-    groups = stored(keyed.join(shared, "key"), "shared-blocks")
+    # Copies of a set fall together before the shuffle; a key that only they have leads nowhere.
+    keyed = linkable.select("sum", F.explode("keys").alias("key"))
+    shared = keyed.groupBy("key").agg(F.min("sum").alias("low"), F.max("sum").alias("high")).where("low < high").select("key")
+    met = keyed.join(shared, "key").distinct().join(nodes.select("sum", "node"), "sum").select("key", "node")
+    groups = stored(met, "shared-blocks")
     members = groups.select("node").distinct()
     wanted = docs.select("doc_id", "text").join(members.withColumnRenamed("node", "doc_id"), "doc_id", "left_semi")
     sets = stored(_sets(wanted, size).dropDuplicates(["node"]), "shingle-hashes")
@@ -169,7 +171,8 @@ def link_similar(docs: DataFrame, percent: int = 90, size: int = 3) -> DataFrame
         joined = pairs.distinct().join(sketch.withColumnRenamed("node", "a").alias("a"), "a").join(sketch.withColumnRenamed("node", "b").alias("b"), "b")
         return joined.where(_may_link(percent)).select("a", "b")
 
-    hubs = groups.select(F.col("low").alias("a"), F.col("node").alias("b")).unionByName(groups.select(F.col("node").alias("a"), F.col("high").alias("b")))
+    ends = groups.join(groups.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")), "key")
+    hubs = ends.select(F.col("low").alias("a"), F.col("node").alias("b")).unionByName(ends.select(F.col("node").alias("a"), F.col("high").alias("b")))
     links = stored(_verified(candidates(hubs.where("a < b")), sets, percent), "similar-pairs")
     labels = stored(components(links), "similar-components")
 
