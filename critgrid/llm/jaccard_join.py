@@ -4,7 +4,7 @@ A text is the set of its word shingles. The set's hashes are dealt into a
 fixed number of blocks and XORed together in each. One shingle that only one of
 two sets has changes one block, so the number of blocks in which two sketches
 differ is at most their symmetric difference. Two sets that are similar enough
-differ in at most ``d`` shingles for their size, so with ``d + 1`` blocks at least one
+differ in at most ``d`` shingles for their size, so with more than ``d`` blocks at least one
 block is equal (pigeonhole). An equi-join on (size band, block, value) therefore
 finds every similar pair; a second, bitwise parity sketch discards most others,
 and the sets themselves decide.
@@ -18,6 +18,8 @@ only pairs that still lie in different components are compared.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
+from math import exp
 
 import numpy as np
 import pyarrow as pa
@@ -62,28 +64,37 @@ def shingles(text: str | None, size: int) -> np.ndarray:
     return np.unique(mix(rolled))
 
 
-def bands(percent: int, sizes: int) -> Iterator[tuple[int, int]]:
-    """(greatest size, greatest symmetric difference) of every size band up to a set of ``sizes`` shingles."""
-    top = (100 + percent) // (2 * (100 - percent)) if percent < 100 else sizes
+@lru_cache
+def bands(percent: int, sizes: int) -> list[tuple[int, int, int]]:
+    """(greatest size, greatest symmetric difference, blocks) of every size band that sets of up to ``sizes`` shingles meet in.
+
+    There are more blocks than the difference needs: enough that, even in the
+    smallest sets, blocks without a shingle don't use up the ones that must be equal.
+    """
+    top, found = (100 + percent) // (2 * (100 - percent)) if percent < 100 else sizes, []
+    below = 0
     while True:
-        yield top, 2 * top * (100 - percent) // (100 + percent)
+        differing = 2 * top * (100 - percent) // (100 + percent)
+        blocks, smallest = differing + 1, max(1, below * percent // 100)
+        while blocks < differing + 2 + 1.5 * blocks * exp(-smallest / blocks) and blocks < 2 * differing + 2:
+            blocks += 1
+        found.append((top, differing, blocks))
         if top > sizes * 100 // percent:
-            return
-        top = max(top + 1, int(top * BAND_GROWTH))
+            return found
+        below, top = top, max(top + 1, int(top * BAND_GROWTH))
 
 
 def block_keys(hashes: np.ndarray, percent: int) -> np.ndarray:
     """The values by which a set meets every other set that is similar by ``percent``, equal ones aside."""
     size, below, keys = len(hashes), 0, []
-    for band, (top, differing) in enumerate(bands(percent, size)):
+    for band, (top, differing, count) in enumerate(bands(percent, 1 << size.bit_length())):
         if differing and size <= top and size * 100 // percent > below:
-            count = differing + 1
             blocks = ((hashes >> np.uint64(32)) * np.uint64(count)) >> np.uint64(32)
             starts = np.flatnonzero(np.concatenate(([True], blocks[1:] != blocks[:-1])))
             values = np.zeros(count, np.uint64)
             values[blocks[starts]] = np.bitwise_xor.reduceat(mix(hashes, 1), starts)
             found = mix(values ^ mix(np.arange(count, dtype=np.uint64) + np.uint64(band << 40), 2))
-            # Empty blocks are equal in most sets; they are needed only where all others may differ.
+            # Empty blocks are equal in many sets. They are needed only where all others may differ.
             keys.append(found if len(starts) <= differing else found[blocks[starts]])
         below = top
     return np.concatenate(keys) if keys else np.empty(0, np.uint64)
@@ -101,19 +112,46 @@ def _lists(arrays: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values.view(np.int64)))
 
 
-def _sketched(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """doc_id, n_shingles, a 128-bit identity of the set, its block keys and its parity sketch."""
+def _identity(hashes: np.ndarray) -> tuple[int, int]:
+    """128 bits that tell one set from another."""
+    return int(mix(hashes, 4).sum()), int(np.bitwise_xor.reduce(mix(hashes, 5)))
+
+
+def _sketched(docs: DataFrame, size: int) -> DataFrame:
+    """doc_id, n_shingles, the identity of the set (sum, xor) and its parity sketch."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [shingles(text.as_py(), size) for text in batch["text"]]
-            total = np.array([[mix(s, 4).sum(), np.bitwise_xor.reduce(mix(s, 5))] for s in sets], np.uint64).reshape(-1, 2).view(np.int64)
-            columns = [batch["doc_id"], pa.array([len(s) for s in sets], pa.int64()), pa.array(total[:, 0]), pa.array(total[:, 1])]
-            columns += [_lists([block_keys(s, percent) for s in sets]), _lists([parity(s) for s in sets])]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "sum", "xor", "keys", "parity"])
+            identity = np.array([_identity(s) for s in sets], np.uint64).reshape(-1, 2).view(np.int64)
+            columns = [batch["doc_id"], pa.array([len(s) for s in sets], pa.int64()), pa.array(identity[:, 0]), pa.array(identity[:, 1]), _lists([parity(s) for s in sets])]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "sum", "xor", "parity"])
 
-    schema = "doc_id long, n_shingles long, sum long, xor long, keys array<long>, parity array<long>"
-    return docs.select("doc_id", "text").mapInArrow(sketch, schema)
+    return docs.select("doc_id", "text").mapInArrow(sketch, "doc_id long, n_shingles long, sum long, xor long, parity array<long>")
+
+
+def _keyed(docs: DataFrame, size: int, percent: int, remembered: int = 1_000_000) -> DataFrame:
+    """(doc_id, key) for the block keys of each set.
+
+    A task passes over sets that it has just seen, so a large group of copies
+    gives one row for each task and key, not for each copy.
+    """
+
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[tuple[int, int]] = set()
+        for batch in batches:
+            ids, found = [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
+            for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
+                hashes = shingles(text.as_py(), size)
+                identity = _identity(hashes)
+                if identity not in seen:
+                    seen = seen if len(seen) < remembered else set()
+                    seen.add(identity)
+                    found.append(block_keys(hashes, percent))
+                    ids.append(np.full(len(found[-1]), doc))
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(ids)), pa.array(np.concatenate(found).view(np.int64))], ["doc_id", "key"])
+
+    return docs.where("doc_id is not null").select("doc_id", "text").mapInArrow(keys, "doc_id long, key long")
 
 
 def _sets(docs: DataFrame, size: int) -> DataFrame:
@@ -150,22 +188,23 @@ def link_similar(docs: DataFrame, percent: int = 90, size: int = 3) -> DataFrame
     nothing. A repeated doc_id is one node. Rows with a NULL doc_id keep a
     NULL component_id.
     """
-    sketches = stored(_sketched(docs, size, percent), "shingle-sketches")
+    sketches = stored(_sketched(docs, size), "shingle-sketches")
     identity = ["n_shingles", "sum", "xor"]
     linkable = sketches.where("n_shingles > 0 and doc_id is not null")
     nodes = linkable.groupBy(*identity).agg(F.min("doc_id").alias("node"), F.first("parity").alias("parity"))
     nodes = stored(nodes, "shingle-sets")
-
-    # Copies of a set fall together before the shuffle; a key that only they have leads nowhere.
-    keyed = linkable.select("sum", F.explode("keys").alias("key"))
-    shared = keyed.groupBy("key").agg(F.min("sum").alias("low"), F.max("sum").alias("high")).where("low < high").select("key")
-    met = keyed.join(shared, "key").distinct().join(nodes.select("sum", "node"), "sum").select("key", "node")
-    groups = stored(met, "shared-blocks")
-    members = groups.select("node").distinct()
-    wanted = docs.select("doc_id", "text").join(members.withColumnRenamed("node", "doc_id"), "doc_id", "left_semi")
-    sets = stored(_sets(wanted, size).dropDuplicates(["node"]), "shingle-hashes")
     sketch = nodes.select("node", "n_shingles", "parity")
 
+    keyed = _keyed(docs, size, percent)
+    shared = keyed.groupBy("key").count().where("count > 1").select("key")
+    named = linkable.select("doc_id", *identity).join(nodes.select("node", *identity), identity).select("doc_id", "node")
+    met = stored(keyed.join(shared, "key").join(named, "doc_id").select("key", "node").distinct().join(sketch, "node"), "shared-blocks")
+    apart = (F.col("a.key") == F.col("b.key")) & (F.col("a.node") != F.col("b.node"))
+    groups = stored(met.alias("a").join(met.alias("b"), apart & _may_link(percent), "left_semi").select("key", "node"), "possible-partners")
+    members = groups.select(F.col("node").alias("doc_id")).distinct()
+    wanted = docs.select("doc_id", "text").join(members, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    sets = stored(_sets(wanted, size), "shingle-hashes")
+
     def candidates(pairs: DataFrame) -> DataFrame:
         """Distinct pairs (a, b) that pass the parity sketch."""
         joined = pairs.distinct().join(sketch.withColumnRenamed("node", "a").alias("a"), "a").join(sketch.withColumnRenamed("node", "b").alias("b"), "b")
