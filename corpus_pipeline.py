@@ -49,10 +49,10 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """doc_id, packed token ids, their number, and whether they decode to the text again."""
-    ranks = bpe.read_ranks()
-    encoded = docs.select("doc_id", "text", bpe.encode(F.col("text"), ranks).alias("token_ids"))
-    same = bpe.decode(F.col("token_ids"), ranks) == F.coalesce("text", F.lit("")).cast("binary")
-    return encoded.select("doc_id", "token_ids", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"), same.alias("round_trip"))
+    encoded = docs.select("doc_id", "text", bpe.encode(F.col("text"), bpe.read_ranks()).alias("tokens"))
+    same = F.col("tokens.decoded") == F.coalesce("text", F.lit("")).cast("binary")
+    length = (F.octet_length("tokens.token_ids") / 4).cast("long")
+    return encoded.select("doc_id", "tokens.token_ids", length.alias("n_tokens"), same.alias("round_trip"))
 
 
 STAGES = [

@@ -23,6 +23,7 @@ from __future__ import annotations
 import base64
 import os
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -120,19 +121,26 @@ def read_ranks(folder: str | None = None, name: str = RANK_FILE) -> bytes:
 
 
 def encode(text: Column, ranks: bytes) -> Column:
-    """Token ids of each text as packed little-endian unsigned 32-bit integers; a NULL text has none."""
+    """Struct of ``token_ids`` and the bytes ``decoded`` from them for each text.
 
-    @F.arrow_udf("binary")
-    def token_ids(texts: pa.Array) -> pa.Array:
+    Ids are packed as little-endian unsigned 32-bit integers. A NULL text has none.
+    Both come from one Python worker, which halves the memory of a task.
+    """
+
+    @F.arrow_udf("token_ids binary, decoded binary")
+    def tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tree = _tree(ranks)
-        return pa.array((np.array(tree.encode(t.as_py() or ""), "<u4").tobytes() for t in texts), pa.binary())
+        for texts in batches:
+            ids = [np.array(tree.encode(t.as_py() or ""), "<u4") for t in texts]
+            columns = [pa.array((i.tobytes() for i in ids), pa.binary()), pa.array((tree.decode(i.tolist()) for i in ids), pa.binary())]
+            yield pa.StructArray.from_arrays(columns, ["token_ids", "decoded"])
 
     # Declared nondeterministic so that Spark evaluates it once however many columns use it.
-    return token_ids.asNondeterministic()(text)
+    return tokens.asNondeterministic()(text)
 
 
 def decode(packed: Column, ranks: bytes) -> Column:
-    """The bytes that packed token ids stand for."""
+    """The bytes that packed token ids, for example of a stored table, stand for."""
 
     @F.arrow_udf("binary")
     def decoded(ids: pa.Array) -> pa.Array:
@@ -148,8 +156,7 @@ def tokenize(docs: DataFrame, ranks: bytes) -> DataFrame:
     Rows are independent: repeated rows and NULL ids stay as they are, a NULL
     or empty text has no tokens, and other columns are not read.
     """
-    encoded = docs.select("doc_id", encode(F.col("text"), ranks).alias("token_ids"))
-    return encoded.select("doc_id", "token_ids", decode(F.col("token_ids"), ranks).alias("decoded"))
+    return docs.select("doc_id", encode(F.col("text"), ranks).alias("tokens")).select("doc_id", "tokens.*")
 
 
 def token_digests(docs: DataFrame, ranks: bytes) -> DataFrame:

@@ -172,8 +172,11 @@ def leaks(text: Column, index: BenchmarkIndex) -> Column:
     def found(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         kind = pa.list_(pa.struct([("item_id", pa.int64()), ("first_word", pa.int64()), ("similarity", pa.float64())]))
         for texts in batches:
-            results = index.search([word_hashes(t.as_py()) for t in texts])
-            yield pa.array(([{"item_id": index.ids[n], "first_word": p, "similarity": s} for n, (p, s) in r.items()] for r in results), kind)
+            rows = []
+            for start in range(0, len(texts), 256):
+                for leaked in index.search([word_hashes(t.as_py()) for t in texts[start : start + 256]]):
+                    rows.append([{"item_id": index.ids[n], "first_word": p, "similarity": s} for n, (p, s) in leaked.items()])
+            yield pa.array(rows, kind)
 
     return found.asNondeterministic()(text)
 
@@ -189,6 +192,7 @@ def benchmark_blocks(benchmark: DataFrame, threshold: float, block_items: int =
 def find_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8) -> DataFrame:
     """doc_id, item_id, first_word and similarity of every benchmark item found in ``docs`` (doc_id, text).
 
+    ``first_word`` is the item's place in the text, give or take two words.
     The benchmark (item_id, text) is searched block by block over all
     documents. NULL and empty texts contain nothing. Repeated rows each give
     their own result.

@@ -49,15 +49,26 @@ def _windows(data: np.ndarray, weights: Weights) -> np.ndarray:
     return np.lib.stride_tricks.sliding_window_view(vectors, WIDTH * DEPTH)[:: STEP * DEPTH]
 
 
-def _half_maxima(data: np.ndarray, weights: Weights) -> np.ndarray:
+def _responses(data: np.ndarray, ends: np.ndarray, weights: Weights) -> np.ndarray:
+    """Each filter's response at every place of every half chunk.
+
+    ``ends`` are the half chunks after which a text ends. The last places
+    there would see the next text and don't count; they hold no byte of their own.
+    """
+    found = (np.ascontiguousarray(_windows(data, weights)) @ weights["filters"]).reshape(-1, HALF // STEP, FILTERS)
+    found[ends - 1, -(WIDTH // STEP - 1) :] = -np.inf
+    return found
+
+
+def _half_maxima(data: np.ndarray, weights: Weights, ends: np.ndarray | None = None) -> np.ndarray:
     """Each filter's greatest response in every half chunk."""
-    found = np.ascontiguousarray(_windows(data, weights)) @ weights["filters"]
-    return found.reshape(-1, HALF // STEP, FILTERS).max(axis=1)
+    return _responses(data, np.array([len(data) // HALF]) if ends is None else ends, weights).max(axis=1)
 
 
 def _padded(data: bytes) -> np.ndarray:
-    """The bytes, filled up with zeros to whole half chunks (one at least)."""
-    return np.frombuffer(data + bytes(-len(data) % HALF if data else HALF), np.uint8)
+    """The bytes, filled up to whole half chunks with at least as many zeros as a filter reaches ahead."""
+    ahead = WIDTH - STEP
+    return np.frombuffer(data + bytes(ahead + -(len(data) + ahead) % HALF), np.uint8)
 
 
 def _sigmoid(x: np.ndarray | float) -> np.ndarray | float:
@@ -80,8 +91,8 @@ def score_texts(texts: list[str | None], weights: Weights) -> list[float]:
     scores, waiting, held = [], [], 0
 
     def flush() -> None:
-        maxima = _half_maxima(np.concatenate(waiting), weights)
         ends = np.cumsum([len(data) // HALF for data in waiting])
+        maxima = _half_maxima(np.concatenate(waiting), weights, ends)
         scores.extend(_combine(part, weights) for part in np.split(maxima, ends[:-1]))
         waiting.clear()
 
@@ -104,7 +115,7 @@ def score_texts(texts: list[str | None], weights: Weights) -> list[float]:
 def _gradients(data: np.ndarray, label: int, weights: Weights) -> Weights:
     """Gradients of one text's log loss, by the chain rule through the maxima."""
     windows = _windows(data, weights)
-    found = (np.ascontiguousarray(windows) @ weights["filters"]).reshape(-1, HALF // STEP, FILTERS)
+    found = _responses(data, np.array([len(data) // HALF]), weights)
     where = found.argmax(axis=1) + np.arange(len(found))[:, None] * (HALF // STEP)
     halves = found.max(axis=1)
     if len(halves) > 1:

@@ -90,7 +90,8 @@ def _limits(sketches: DataFrame, reach: float, *keys: str) -> DataFrame:
     merged = sketches.groupBy(*keys).agg(*(F.kll_merge_agg_double(m).alias(m) for m in MEASURES))
     columns: list[Column] = [F.kll_sketch_get_n_double(next(iter(MEASURES))).alias("documents")]
     for name, (_, least) in MEASURES.items():
-        low, high = (F.kll_sketch_get_quantile_double(F.col(name), F.lit(q)) for q in (0.25, 0.75))
+        filled = F.kll_sketch_get_n_double(name) > 0
+        low, high = (F.when(filled, F.kll_sketch_get_quantile_double(F.col(name), F.lit(q))) for q in (0.25, 0.75))
         spread = F.greatest(high - low, F.lit(least)) * reach
         columns.append(F.struct((low - spread).alias("low"), (high + spread).alias("high")).alias(name))
     return merged.select(*keys, F.struct(*columns).alias("limits"))

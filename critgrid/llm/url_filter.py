@@ -91,12 +91,13 @@ def _tokens(host: Column, path: Column, frequencies: dict[str, float]) -> Column
 
 
 def word_frequencies(urls: DataFrame, most_words: int = 50_000) -> dict[str, float]:
-    """Log frequencies of the ``most_words`` commonest words between delimiters in all hosts and paths.
+    """Log frequencies of the ``most_words`` commonest words that stand alone: in paths, or beside a hyphen in hosts.
 
+    Other host names may be several words in one and don't count.
     The size of the vocabulary is a parameter of the model and bounds what
     travels to the tasks; counts are over all URLs. Blocked words are always part of it.
     """
-    runs = F.regexp_extract_all(F.lower(F.concat_ws("/", "host", "path")), F.lit("[a-z]+"), F.lit(0))
+    runs = F.concat(F.regexp_extract_all("host", F.lit("(?<=-)[a-z]+|[a-z]+(?=-)"), F.lit(0)), F.regexp_extract_all(F.lower("path"), F.lit("[a-z]+"), F.lit(0)))
     counts = urls.select(F.explode(runs).alias("word")).groupBy("word").count()
     common = {r["word"]: r["count"] for r in counts.orderBy(F.desc("count"), "word").limit(most_words).collect()}
     common = {word: common.get(word, 1) for word in [*common, *BLOCKED_WORDS]}
