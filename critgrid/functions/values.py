@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 # Text forms accepted as a decimal number and as a whole number, after trimming.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-WHOLE_PATTERN = r"^[+-]?[0-9]+(\.0*)?$"
+WHOLE_PATTERN = r"^[+-]?([0-9]+(\.0*)?|\.0+)$"
 _INTEGER_PART = r"^([+-]?[0-9]+)"
 
 
@@ -56,7 +56,8 @@ def read_decimal(c: Column | str) -> Column:
 def read_whole(c: Column | str, dtype: str = "bigint") -> Column:
     """The whole number in the text as ``dtype``, else NULL (also on overflow)."""
     t = trimmed(c)
-    return F.when(t.rlike(WHOLE_PATTERN), F.regexp_extract(t, _INTEGER_PART, 1).try_cast(dtype))
+    digits = F.regexp_extract(t, _INTEGER_PART, 1)
+    return F.when(t.rlike(WHOLE_PATTERN), F.when(digits == "", F.lit("0")).otherwise(digits).try_cast(dtype))
 
 
 def is_unreadable(c: Column | str, whole: bool) -> Column:

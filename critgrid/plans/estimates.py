@@ -13,6 +13,8 @@ substation holding a large share of rows never lands whole in one task.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -54,9 +56,8 @@ def approx_customer_quantiles(
 def heavy_groups(df: DataFrame, column: str, min_share: float) -> DataFrame:
     """Values of ``column`` holding at least ``min_share`` of the rows, with their share."""
     counts = df.groupBy(column).agg(F.count(F.lit(1)).alias("rows"))
-    total = F.sum("rows").over(Window.partitionBy())
     return (
-        counts.withColumn("share_estimate", F.col("rows") / total)
+        counts.withColumn("share_estimate", F.col("rows") / F.lit(df.count()))
         .where(F.col("share_estimate") >= F.lit(min_share))
         .select(column, "share_estimate")
     )
@@ -84,7 +85,7 @@ def stratified_sample(
     skey = F.concat(F.when(F.col(stratum).isNull(), F.lit("0")).otherwise(F.lit("1")), F.coalesce(F.col(stratum), F.lit("")))
     keyed = population.select(F.col(stratum).alias("_stratum"), F.col(key).alias("_key"), u.alias("_u"), skey.alias("_s"))
     sizes = keyed.groupBy("_s").agg(F.count(F.lit(1)).alias("_k")).withColumn(
-        "_m", F.ceil(F.lit(fraction) * F.col("_k")).cast("long")
+        "_m", F.ceil(F.lit(Decimal(str(fraction))) * F.col("_k")).cast("long")
     )
     slack = F.col("_m") + F.lit(4.0) * F.sqrt(F.col("_m")) + F.lit(16.0)
     sizes = sizes.withColumn("_bound", F.least(F.lit(1.0), slack / F.col("_k")))

@@ -153,13 +153,13 @@ def customer_count_reasons(raw: DataFrame) -> Column:
     """Failed checks of one raw customer-count row, in order, each once."""
     count = F.col("sum_of_customers")
     missing = count.isNull() | (trimmed(count) == F.lit(""))
-    value = read_whole(count, "bigint")
+    negative = is_whole_text(count) & trimmed(count).rlike("^-0*[1-9]")
     bad_volt = is_unreadable("primary_voltage", whole=False) | is_unreadable("secondary_voltage", whole=False)
     return codes(
         (F.col("equip").isNull(), "null_equip"),
         (missing, "missing_count"),
         (~missing & ~F.coalesce(is_whole_text(count), F.lit(False)), "bad_count"),
-        (~missing & (value < 0), "negative_count"),
+        (~missing & negative, "negative_count"),
         (bad_volt, "bad_voltage"),
     )
 
@@ -185,7 +185,7 @@ def validate_customer_count(
     quarantine = checked.where(F.size("reasons") > 0)
     clean.write.mode("overwrite").partitionBy(*PERIOD).parquet(wh.path("customer_count_clean"))
     quarantine.write.mode("overwrite").partitionBy(*PERIOD).parquet(wh.path("customer_count_quarantine"))
-    stored = spark.read.parquet(wh.path("customer_count_quarantine"))
+    stored = spark.read.schema(checked.schema).parquet(wh.path("customer_count_quarantine"))
     return stored.select(*[c for c in checked.columns])
 
 
@@ -197,7 +197,8 @@ def flag_group_issues(group: str) -> Column:
     for c, tier in flags:
         value = read_whole(c, "int")
         unreadable = unreadable | F.coalesce(is_unreadable(c, whole=True), F.lit(False))
-        wrong = wrong | F.coalesce(value.isNotNull() & (value != F.lit(tier)), F.lit(False))
+        # A whole number too large to read is no tier's marker either.
+        wrong = wrong | F.coalesce(is_whole_text(c) & ~value.eqNullSafe(F.lit(tier)), F.lit(False))
     valid = valid_flag_count([(read_whole(c, "int"), t) for c, t in flags])
     return codes(
         (unreadable, "unreadable"),

@@ -26,6 +26,9 @@ from critgrid.sources.storage import Warehouse, add_version_partition, list_part
 ATTRIBUTES = ["serial_num", "substation", "asset_class", "in_service_date"]
 VERSION = "applied_through"
 
+#: Table property that lists every merged period.
+APPLIED = "applied_periods"
+
 SCD2_SCHEMA = (
     "equip string, serial_num string, substation string, asset_class string, in_service_date date, "
     "valid_from date, valid_to date, is_current boolean"
@@ -209,6 +212,12 @@ def _latest_version(spark: SparkSession, table: str) -> int | None:
     return None if top is None else top["v"]
 
 
+def _applied_periods(spark: SparkSession, table: str) -> set[int]:
+    """The periods merged into the table so far, as ``yyyymm``, from its properties."""
+    properties = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {table}").collect()}
+    return {int(period) for period in properties.get(APPLIED, "").split(",") if period}
+
+
 def merge_periods(
     spark: SparkSession,
     register: DataFrame,
@@ -218,14 +227,20 @@ def merge_periods(
     merge,
     one_at_a_time: bool = False,
 ) -> DataFrame:
-    """Merge every register period newer than the stored version and return the newest version.
+    """Merge every register period that the stored table lacks and return the newest version.
 
     Pending periods are merged in one step, or one after another with
-    ``one_at_a_time=True``; both give the same table. Applied periods are skipped.
+    ``one_at_a_time=True``; both give the same table. Applied periods are
+    skipped. A period that arrives after a newer one was merged changes what
+    came after it, so the table is then merged again from all periods.
     """
     table = warehouse.table(name)
     version = _latest_version(spark, table)
-    pending = [p for p in register_periods(register) if version is None or p[0] * 100 + p[1] > version]
+    periods = register_periods(register)
+    applied = _applied_periods(spark, table) if version is not None else set()
+    pending = [p for p in periods if p[0] * 100 + p[1] not in applied]
+    if version is not None and any(p[0] * 100 + p[1] < version for p in pending):
+        version, pending, applied = None, periods, set()
     batches = [[p] for p in pending] if one_at_a_time else ([pending] if pending else [])
     for periods in batches:
         if version is None:
@@ -236,6 +251,8 @@ def merge_periods(
         stamp = periods[-1][0] * 100 + periods[-1][1]
         add_version_partition(merged, table, {VERSION: stamp}, warehouse.path(name))
         version = stamp
+        applied |= {year * 100 + month for year, month in periods}
+        spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{APPLIED}' = '{','.join(map(str, sorted(applied)))}')")
     if version is None:
         return spark.createDataFrame([], empty_schema)
     return read_partition(spark, table, {VERSION: version}).drop(VERSION)

@@ -78,24 +78,21 @@ def resolve_run_date(run_date: dt.date | str | None) -> dt.date:
 
 @dataclass(frozen=True)
 class RawInputs:
-    """The four inputs of the scoring run, each holding all of its periods."""
+    """The four inputs of the scoring run, each holding all of its periods; None where the stages to run read none."""
 
-    customer_count: DataFrame
-    load_serving: DataFrame
-    register: DataFrame
-    ratings: DataFrame
+    customer_count: DataFrame | None
+    load_serving: DataFrame | None
+    register: DataFrame | None
+    ratings: DataFrame | None
     # Inputs that are catalog tables partitioned by period: input name -> table.
     catalog: tuple[tuple[str, str], ...] = ()
 
     @classmethod
-    def read(cls, spark: SparkSession, source_dir: str) -> RawInputs:
-        """The inputs as Parquet tables ``<source_dir>/<name>.parquet``."""
-        return cls(
-            customer_count=tables.read_table(spark, source_dir, tables.CUSTOMER_COUNT),
-            load_serving=tables.read_table(spark, source_dir, tables.LOAD_SERVING),
-            register=tables.read_table(spark, source_dir, tables.REGISTER),
-            ratings=tables.read_table(spark, source_dir, tables.RATINGS),
-        )
+    def read(cls, spark: SparkSession, source_dir: str, until: str | None = None) -> RawInputs:
+        """The inputs as Parquet tables ``<source_dir>/<name>.parquet``: all, or those that the stages up to ``until`` read."""
+        names = (tables.CUSTOMER_COUNT, tables.LOAD_SERVING, tables.REGISTER, tables.RATINGS)
+        wanted = names if until is None else raw_inputs_of(until)
+        return cls(*(tables.read_table(spark, source_dir, name) if name in wanted else None for name in names))
 
     @classmethod
     def from_catalog(
@@ -125,11 +122,11 @@ class RawInputs:
 class Snapshots:
     """The snapshot chosen for each input of one run."""
 
-    customer_count: Period
-    load_serving: Period
-    register: Period
-    ratings: Period
-    ratings_day: dt.date
+    customer_count: Period | None
+    load_serving: Period | None
+    register: Period | None
+    ratings: Period | None
+    ratings_day: dt.date | None
 
     @property
     def customer_fact(self) -> Period:
@@ -152,29 +149,32 @@ def choose_snapshots(inputs: RawInputs, as_of: dt.date | None = None) -> Snapsho
         "dim_characteristics_l1": inputs.register,
         "fact_characteristics_l2": inputs.ratings,
     }
-    catalog = dict(inputs.catalog)
+    frames = {name: df for name, df in frames.items() if df is not None}
+    catalog = {name: table for name, table in inputs.catalog if name in frames}
     scanned = {name: df for name, df in frames.items() if name not in catalog}
     day_from = "fact_characteristics_l2" if "fact_characteristics_l2" in scanned else "ratings_day"
-    scanned.setdefault(day_from, inputs.ratings)
-    chosen = newest_periods(scanned, as_of, day_column={day_from: "execution_date"})
+    if inputs.ratings is not None:
+        scanned.setdefault(day_from, inputs.ratings)
+    days = {day_from: "execution_date"} if inputs.ratings is not None else {}
+    chosen = newest_periods(scanned, as_of, day_column=days) if scanned else {}
     found = {name: chosen[name][0] for name in frames if name not in catalog}
     for name, table in catalog.items():
         try:
-            found[name] = newest_catalog_period(inputs.register.sparkSession, table, as_of)
+            found[name] = newest_catalog_period(frames[name].sparkSession, table, as_of)
         except LookupError:
             found[name] = None
-    day = chosen[day_from][1]
+    day = chosen[day_from][1] if days else None
     missing = [name for name, p in found.items() if p is None]
-    if day is None:
+    if days and day is None:
         missing.append("fact_characteristics_l2.execution_date")
     if missing:
         bound = f" on or before {as_of}" if as_of else ""
         raise LookupError(f"no snapshot{bound} in: {', '.join(missing)}")
     return Snapshots(
-        customer_count=found["customer_count"],
-        load_serving=found["load_serving_regulatory_compliance"],
-        register=found["dim_characteristics_l1"],
-        ratings=found["fact_characteristics_l2"],
+        customer_count=found.get("customer_count"),
+        load_serving=found.get("load_serving_regulatory_compliance"),
+        register=found.get("dim_characteristics_l1"),
+        ratings=found.get("fact_characteristics_l2"),
         ratings_day=day,
     )
 
@@ -304,6 +304,22 @@ def _needed(targets: tuple[str, ...]) -> list[str]:
     return [s for s in STAGE_ORDER if s in want]
 
 
+#: The raw inputs that each stage reads itself.
+STAGE_READS = {
+    DIM_CUSTOMER_COUNT: (tables.CUSTOMER_COUNT,),
+    DIM_LOAD_SERVING: (tables.LOAD_SERVING,),
+    FACT_LOAD_SERVING: (tables.REGISTER,),
+    FACT_CUSTOMER_COUNT: (tables.REGISTER,),
+    FACT_QUALITY_OF_SUPPLY: (tables.REGISTER, tables.RATINGS),
+    FACT_CRITICALITY: (tables.RATINGS,),
+}
+
+
+def raw_inputs_of(until: str) -> set[str]:
+    """Names of the raw inputs that the stages needed for ``until`` read."""
+    return {name for stage in _needed((until,)) for name in STAGE_READS[stage]}
+
+
 def run_stored(
     spark: SparkSession,
     inputs: RawInputs,
@@ -331,7 +347,7 @@ def run_stored(
         spec = {"file_year": period[0], "file_month": period[1]}
         return read_partition(spark, warehouse.table(stage), spec), period
 
-    register = rows_of_period(inputs.register, snap.register)
+    register = rows_of_period(inputs.register, snap.register) if inputs.register is not None else None
     for stage in _needed((until,)):
         if stage == DIM_CUSTOMER_COUNT:
             rows = rows_of_period(inputs.customer_count, snap.customer_count)
@@ -416,7 +432,7 @@ def run_and_read(
 ) -> DataFrame:
     """Store the layers up to ``until`` and return that layer's written partition."""
     wh = warehouse or Warehouse.fresh(spark)
-    written = run_stored(spark, RawInputs.read(spark, source_dir), wh, run_date, as_of, until)
+    written = run_stored(spark, RawInputs.read(spark, source_dir, until), wh, run_date, as_of, until)
     return stored_layer(spark, wh, until, written[until])
 
 

@@ -35,6 +35,7 @@ def _reader(spark: SparkSession, multiline: bool):
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("multiLine", multiline)
+        .option("escape", '"')
     )
 
 
@@ -42,12 +43,13 @@ def _empty_as_null(df: DataFrame) -> DataFrame:
     return df.select(*[F.nullif(F.col(c), F.lit("")).alias(c) for c in df.columns])
 
 
-def read_csv_text(spark: SparkSession, path: str, multiline: bool = False, schema: StructType | None = None) -> DataFrame:
+def read_csv_text(spark: SparkSession, path: str, multiline: bool = True, schema: StructType | None = None) -> DataFrame:
     """Read a CSV export with a header; every column is text, an empty field is NULL.
 
     With ``schema`` (all strings), the file's header is checked against it
-    instead of being read by a separate job. ``multiline=True`` allows quoted
-    values spanning lines, at the cost of reading each file in one task.
+    instead of being read by a separate job. Quotes are doubled inside quoted
+    values, which may span lines. ``multiline=False`` lets several tasks read one
+    file, for exports known to have no such value.
     """
     reader = _reader(spark, multiline)
     if schema is not None:
@@ -67,7 +69,7 @@ def land_csv_files(
     files: Sequence[tuple[str, tuple[int, int]]],
     table: str,
     location: str,
-    multiline: bool = False,
+    multiline: bool = True,
 ) -> None:
     """Land several exports, each ``(path, (year, month))``, replacing exactly their periods.
 
@@ -93,9 +95,12 @@ def land_csv_files(
     lookup = F.create_map(
         *[x for key, (y, m) in keys.items() for x in (F.lit(key), F.struct(F.lit(y).alias("y"), F.lit(m).alias("m")))]
     )
-    file_path = _plain_path(F.col("_metadata.file_path"))
+    # Listed paths are URL-encoded, but for the plus sign.
+    file_path = _plain_path(F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))))
     folder = F.regexp_replace(file_path, "/[^/]*$", "")
-    period = F.coalesce(F.try_element_at(lookup, file_path), F.try_element_at(lookup, folder))
+    # A row of any other file stops the insert before anything is replaced.
+    unknown = F.raise_error(F.concat(F.lit("a landed row came from a file outside the given paths: "), file_path))
+    period = F.coalesce(F.try_element_at(lookup, file_path), F.try_element_at(lookup, folder), unknown)
     rows = scan.select(
         *[F.nullif(F.col(c), F.lit("")).alias(c) for c in schema.names], period.alias("_p")
     ).select(*schema.names, F.col("_p.y").alias("file_year"), F.col("_p.m").alias("file_month"))
@@ -113,8 +118,6 @@ def land_csv_files(
         frame=rows,
     )
     landed = {(r["file_year"], r["file_month"]) for r in (seen.get.get("periods") or [])}
-    if (None, None) in landed:
-        raise ValueError("some landed rows came from a file outside the given paths")
     empty = spark.createDataFrame([], schema)
     for y, m in sorted(set(keys.values()) - landed):
         overwrite_partition(empty, table, {"file_year": y, "file_month": m}, location)
@@ -126,7 +129,7 @@ def land_csv(
     table: str,
     period: tuple[int, int],
     location: str,
-    multiline: bool = False,
+    multiline: bool = True,
 ) -> DataFrame:
     """Replace period ``period`` of the raw ``table`` with the rows of the CSV at ``path``.
 

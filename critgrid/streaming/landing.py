@@ -41,10 +41,12 @@ def arriving_rows(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """A stream of the rows of Parquet files arriving in ``folder``."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
+    # A stream's path must be a folder unless it is a pattern; a pattern matches a table stored as one file or as a folder of part files.
+    pattern = file_glob if set(file_glob) & set("*?[{") else f"{file_glob[:-1]}[{file_glob[-1]}]"
+    reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{pattern}")
 
 
 def land_stream(rows: DataFrame, output: str, checkpoint: str, partition_by=("file_year", "file_month")) -> None:
