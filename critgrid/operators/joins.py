@@ -11,6 +11,10 @@ left outer join from parts that can each be split:
   which partial aggregation reduces to one row per key before any shuffle;
 - rows with a NULL key, which match nothing: passed through without a shuffle.
 
+Spark splits a hot key only where that needs no further shuffle on the same
+key. Joins that feed another join on it stay whole unless
+``spark.sql.adaptive.forceOptimizeSkewedJoin`` is on.
+
 The result equals ``left.join(right, key, "left")``: each left row appears
 once per matching right row, or once with NULL right columns.
 """

@@ -18,9 +18,9 @@ def python_whole(text):
     if text is None:
         return None
     s = text.strip(WHITESPACE)
-    if not re.fullmatch(r"[+-]?[0-9]+(\.0*)?", s):
+    if not re.fullmatch(r"[+-]?([0-9]+(\.0*)?|\.0+)", s):
         return None
-    value = int(re.match(r"[+-]?[0-9]+", s).group())
+    value = int(s.split(".")[0].strip("+-") or 0) * (-1 if s.startswith("-") else 1)
     return value if -(2**63) <= value < 2**63 else None
 
 
