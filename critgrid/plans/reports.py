@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from critgrid.operators.copies import COPIES
 from critgrid.operators.topk import top_k_per_group
 from critgrid.plans import scoring_run as sr
 from critgrid.sources import tables
@@ -75,40 +76,30 @@ def substation_criticality_trend(spark: SparkSession, source_dir: str, threshold
 
     Each release is scored as a backfill on its own day, and each asset takes
     its substation from the register snapshot that backfill used, so a
-    substation's risk can be followed over time. Releases are few, so each is
-    its own plan and the plans are unioned.
+    substation's risk can be followed over time. One plan scores all releases.
     """
     inputs = sr.RawInputs.read(spark, source_dir)
-    calendar = sr.read_calendar(inputs)
-    parts = []
-    for day in calendar.ratings_days:
-        try:
-            snap = calendar.snapshots(day)
-        except LookupError:
-            continue
-        scores = sr.score_in_memory(inputs, day, as_of=day, snapshots=snap)[sr.FACT_CRITICALITY]
-        subs = rows_of_period(inputs.register, snap.register).select("equip", "substation").distinct()
-        score = F.col("criticality_score")
-        parts.append(
-            scores.join(subs, "equip", "left")
-            .groupBy("substation")
-            .agg(
-                F.count(F.lit(1)).alias("row_count"),
-                F.countDistinct("equip").alias("assets"),
-                F.count(score).alias("scored"),
-                F.avg(score).alias("avg_score"),
-                F.count_if(score >= F.lit(threshold)).alias("high"),
-            )
-            .select(F.lit(day).alias("as_of"), "substation", "row_count", "assets", "scored", "avg_score", "high")
-        )
-    if not parts:
+    days = sr.read_calendar(inputs).snapshots_of_ratings_days()
+    if not days:
         return spark.createDataFrame(
             [], "as_of date, substation string, row_count bigint, assets bigint, scored bigint, avg_score double, high bigint"
         )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    register = sr.rows_on_days(inputs.register, {day: snap.register for day, snap in days.items()})
+    substations = register.select("as_of", "equip", "substation").distinct()
+    score, copies = F.col("criticality_score"), F.col(COPIES)
+    scored = F.sum(F.when(score.isNotNull(), copies).otherwise(0))
+    return (
+        sr.score_days(inputs, days)
+        .join(substations, ["as_of", "equip"], "left")
+        .groupBy("as_of", "substation")
+        .agg(
+            F.sum(copies).alias("row_count"),
+            F.countDistinct("equip").alias("assets"),
+            scored.alias("scored"),
+            (F.sum(score * copies) / F.nullif(scored, F.lit(0))).alias("avg_score"),
+            F.sum(F.when(score >= F.lit(threshold), copies).otherwise(0)).alias("high"),
+        )
+    )
 
 
 # The five scores of quality of supply, in the order the worst-of rule lists them.

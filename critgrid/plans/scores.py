@@ -16,9 +16,10 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from critgrid.operators.copies import repeat_copies
 from critgrid.operators.snapshots import Period, period_at_or_before, rows_of_period
 from critgrid.plans import scoring_run as sr
 from critgrid.sources import tables
@@ -156,22 +157,11 @@ def criticality_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Criticality scores as of every ratings release, one history per asset.
 
     Ratings releases are few (one per ratings period): their snapshots are
-    chosen from the inputs' calendar, each release is a backfill plan, and
-    the plans are unioned into one result.
+    chosen from the inputs' calendar, and one plan scores all of them.
     """
     inputs = sr.RawInputs.read(spark, source_dir)
-    calendar = sr.read_calendar(inputs)
-    parts = []
-    for day in calendar.ratings_days:
-        try:
-            snap = calendar.snapshots(day)
-        except LookupError:
-            continue
-        scores = sr.score_in_memory(inputs, day, as_of=day, snapshots=snap)[sr.FACT_CRITICALITY]
-        parts.append(scores.select(F.lit(day).alias("as_of"), *scores.columns))
-    if not parts:
-        return spark.createDataFrame([], HISTORY_SCHEMA)
-    return reduce(DataFrame.unionByName, parts)
+    days = sr.read_calendar(inputs).snapshots_of_ratings_days()
+    return repeat_copies(sr.score_days(inputs, days)) if days else spark.createDataFrame([], HISTORY_SCHEMA)
 
 
 def score_drift_between_runs(
@@ -195,11 +185,14 @@ def score_drift_between_runs(
         earlier = [d for d in calendar.ratings_days if d < new_day]
         old_day = earlier[-1] if earlier else new_day
 
-    def best(day: dt.date, name: str) -> DataFrame:
-        scores = sr.score_in_memory(inputs, day, as_of=day, snapshots=calendar.snapshots(day))[sr.FACT_CRITICALITY]
-        return scores.groupBy("equip").agg(F.max("criticality_score").alias(name))
+    scored = sr.score_days(inputs, {day: calendar.snapshots(day) for day in (old_day, new_day)})
+
+    def best(day: dt.date, name: str) -> Column:
+        return F.max(F.when(F.col("as_of") == F.lit(day), F.col("criticality_score"))).alias(name)
 
-    joined = best(old_day, "old_score").join(best(new_day, "new_score"), "equip", "full")
+    # A NULL asset on one day is not the NULL asset of the other.
+    unknown = F.when(F.col("equip").isNull(), F.col("as_of")).alias("unknown_on")
+    joined = scored.groupBy("equip", unknown).agg(best(old_day, "old_score"), best(new_day, "new_score"))
     differs = (
         (F.col("old_score") != F.col("new_score"))
         | (F.col("old_score").isNull() & F.col("new_score").isNotNull())

@@ -21,10 +21,12 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from critgrid.operators.copies import repeat_copies
 from critgrid.operators.snapshots import (
     Period,
     newest_catalog_date,
@@ -32,11 +34,12 @@ from critgrid.operators.snapshots import (
     newest_date,
     newest_of,
     newest_periods,
+    period_filter,
     rows_of_period,
 )
 from critgrid.plans import stages
 from critgrid.sources import tables
-from critgrid.sources.storage import Warehouse, overwrite_partition, read_partition
+from critgrid.sources.storage import PERIOD_COLUMNS, Warehouse, overwrite_partition, read_partition
 
 DIM_CUSTOMER_COUNT = "dim_customer_count_l1"
 DIM_LOAD_SERVING = "dim_load_serving_regulatory_compliance_l1"
@@ -214,6 +217,17 @@ class Calendar:
         )
 
 
+    def snapshots_of_ratings_days(self) -> dict[dt.date, Snapshots]:
+        """The snapshots of a run on each ratings day; days on which an input had none are left out."""
+        found = {}
+        for day in self.ratings_days:
+            try:
+                found[day] = self.snapshots(day)
+            except LookupError:
+                continue
+        return found
+
+
 def read_calendar(inputs: RawInputs) -> Calendar:
     """Distinct periods of each input and distinct ratings days, in one job."""
     frames = {
@@ -277,22 +291,60 @@ def score_in_memory(
     )
     fact_ls = _with_period(stages.score_load_serving(dim_ls, register, run_day), snap.load_serving_fact)
     fact_cc = _with_period(stages.band_customer_count(dim_cc, register, run_day), snap.customer_fact)
-    ratings = rows_of_period(inputs.ratings, snap.ratings)
-    # Layers 2 and 3 are computed in this plan; their keys are those of the
-    # register and of the rated rows, so the balanced joins take them from there.
-    quality = stages.quality_of_supply(ratings, fact_cc, fact_ls, run_day, fact_keys=register)
+    # Layers 3 and 4 join the facts' scores only, not the facts with all their columns.
+    impacts = _with_period(stages.customer_impacts(dim_cc, register), snap.customer_fact)
+    tiers = _with_period(stages.tier_scores(dim_ls, register), snap.load_serving_fact)
+    quality = stages.quality_of_supply(rows_of_period(inputs.ratings, snap.ratings), impacts, tiers, run_day)
     ratings_day = inputs.ratings.where(F.col("execution_date") == F.lit(snap.ratings_day))
-    score = stages.criticality_score(ratings_day, quality, run_day, exact=exact, quality_keys=ratings)
+    score = stages.criticality_score(ratings_day, quality, run_day, exact=exact)
     return {
         DIM_CUSTOMER_COUNT: dim_cc,
         DIM_LOAD_SERVING: dim_ls,
         FACT_LOAD_SERVING: fact_ls,
         FACT_CUSTOMER_COUNT: fact_cc,
-        FACT_QUALITY_OF_SUPPLY: quality,
-        FACT_CRITICALITY: score,
+        FACT_QUALITY_OF_SUPPLY: repeat_copies(quality),
+        FACT_CRITICALITY: repeat_copies(score),
     }
 
 
+def rows_on_days(df: DataFrame, chosen: dict[dt.date, Period | dt.date]) -> DataFrame:
+    """Rows of the period (or ratings day) chosen for each day, with that day as ``as_of``.
+
+    A snapshot that serves several days gives rows to each of them.
+    """
+    if isinstance(next(iter(chosen.values())), dt.date):
+        columns, table = ["execution_date"], [(day, value) for day, value in chosen.items()]
+        kinds, fits = "execution_date date", F.col("execution_date").isin(list(chosen.values()))
+    else:
+        columns, table = list(PERIOD_COLUMNS), [(day, *value) for day, value in chosen.items()]
+        kinds = "file_year int, file_month int"
+        fits = reduce(Column.__or__, (period_filter(period) for period in sorted(set(chosen.values()))))
+    # One row for each day asked for, so it is always small.
+    days = df.sparkSession.createDataFrame(table, f"as_of date, {kinds}")
+    return df.where(fits).join(F.broadcast(days), columns)
+
+
+def score_days(inputs: RawInputs, days: dict[dt.date, Snapshots]) -> DataFrame:
+    """The criticality scores of a backfill on each of ``days`` (at least one), with its day as ``as_of``.
+
+    All days are scored by one plan keyed by (day, asset), whose size does not
+    depend on their number. The result is distinct rows with ``copies``.
+    """
+    by = ["as_of"]
+    register = rows_on_days(inputs.register, {day: snap.register for day, snap in days.items()})
+    customers = rows_on_days(inputs.customer_count, {day: snap.customer_count for day, snap in days.items()})
+    flags = rows_on_days(inputs.load_serving, {day: snap.load_serving for day, snap in days.items()})
+    rated = rows_on_days(inputs.ratings, {day: snap.ratings for day, snap in days.items()})
+    quality = stages.worst_scores(
+        rated.select("as_of", "equip", "system_restoration", "reputation"),
+        stages.customer_impacts(stages.conform_customer_count(customers, *by), register, by),
+        stages.tier_scores(stages.conform_load_serving(flags, *by), register, by),
+        by,
+    )
+    ratings = rows_on_days(inputs.ratings, {day: snap.ratings_day for day, snap in days.items()})
+    return stages.criticality_score(ratings, quality.withColumn("execution_date", F.col("as_of")), F.col("as_of"), by=by)
+
+
 def _needed(targets: tuple[str, ...]) -> list[str]:
     want: set[str] = set()
     todo = list(targets)
@@ -310,7 +362,7 @@ STAGE_READS = {
     DIM_LOAD_SERVING: (tables.LOAD_SERVING,),
     FACT_LOAD_SERVING: (tables.REGISTER,),
     FACT_CUSTOMER_COUNT: (tables.REGISTER,),
-    FACT_QUALITY_OF_SUPPLY: (tables.REGISTER, tables.RATINGS),
+    FACT_QUALITY_OF_SUPPLY: (tables.RATINGS,),
     FACT_CRITICALITY: (tables.RATINGS,),
 }
 
@@ -369,16 +421,13 @@ def run_stored(
             cc = cc.where(F.col("execution_date") == F.lit(run_day))
             ls = ls.where(F.col("execution_date") == F.lit(run_day))
             ratings = rows_of_period(inputs.ratings, snap.ratings)
-            # Both facts were written by this run from the same register rows.
-            quality = stages.quality_of_supply(ratings, cc, ls, run_day, fact_keys=register)
+            quality = repeat_copies(stages.quality_of_supply(ratings, cc, ls, run_day))
             store(stage, quality.drop("execution_date"), {"execution_date": run_day})
         elif stage == FACT_CRITICALITY:
             day = newest_catalog_date(spark, warehouse.table(FACT_QUALITY_OF_SUPPLY), run_day)
             quality = read_partition(spark, warehouse.table(FACT_QUALITY_OF_SUPPLY), {"execution_date": day})
             ratings = inputs.ratings.where(F.col("execution_date") == F.lit(snap.ratings_day))
-            # The quality layer was written by this run from these rated rows.
-            rated = rows_of_period(inputs.ratings, snap.ratings)
-            score = stages.criticality_score(ratings, quality, run_day, quality_keys=rated).drop("execution_date")
+            score = repeat_copies(stages.criticality_score(ratings, quality, run_day)).drop("execution_date")
             store(stage, score, {"execution_date": run_day})
     return written
 

@@ -9,20 +9,21 @@
 Stages never emit their own partition columns except where a later stage
 reads them: the caller adds the period of each stored layer. All joins are
 left outer equi-joins on ``equip`` with Spark choosing the algorithm; a NULL
-``equip`` matches nothing and repeated keys multiply rows. They are built by
-:func:`critgrid.operators.joins.left_join` from an inner join, an anti join
-against distinct keys and a pass-through of NULL keys, so a hot key on
-either side is split across tasks by adaptive execution. That needs the
-joined-in side's keys a second time: stored layers are simply read again,
-and layers computed in the same plan pass the plain table their keys come
-from, so no layer is computed twice.
+``equip`` matches nothing and repeated keys multiply rows.
+
+An asset may hold very many rows. The layer-2 facts keep every column, so they
+are joined by :func:`critgrid.operators.joins.left_join`, whose parts adaptive
+execution can split. Layers 3 and 4 need a few small scores of each fact: they
+join distinct rows with their number of copies
+(:mod:`critgrid.operators.copies`), and the caller repeats the rows at the end.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from critgrid.functions.scoring import (
@@ -35,6 +36,7 @@ from critgrid.functions.scoring import (
     worst_of,
 )
 from critgrid.functions.values import read_decimal, read_whole
+from critgrid.operators.copies import COPIES, count_copies, join_copies
 from critgrid.operators.joins import left_join
 
 KEY = "equip"
@@ -64,13 +66,14 @@ DIM_LOAD_SERVING_COLUMNS = [
 ]
 
 
-def conform_customer_count(raw: DataFrame) -> DataFrame:
-    """Layer 1: six typed columns from raw customer-count text.
+def conform_customer_count(raw: DataFrame, *keep: str) -> DataFrame:
+    """Layer 1: six typed columns from raw customer-count text, after those to ``keep`` as they are.
 
     Labels stay as stored; voltages are read as decimal numbers and the
     customer count as a whole number, anything else becoming NULL.
     """
     return raw.select(
+        *keep,
         "substation",
         "equip",
         "asset_dx",
@@ -80,9 +83,10 @@ def conform_customer_count(raw: DataFrame) -> DataFrame:
     )
 
 
-def conform_load_serving(raw: DataFrame) -> DataFrame:
-    """Layer 1: fifteen typed columns from raw load-serving and regulatory text."""
+def conform_load_serving(raw: DataFrame, *keep: str) -> DataFrame:
+    """Layer 1: fifteen typed columns from raw load-serving and regulatory text, after those to ``keep`` as they are."""
     return raw.select(
+        *keep,
         "equip",
         "serial_num",
         "subst",
@@ -142,35 +146,56 @@ def band_customer_count(dim_customer_count: DataFrame, register: DataFrame, run_
     )
 
 
-def _joiner(balanced: bool):
-    if balanced:
-        return left_join
-    return lambda left, right, key: left.join(right, key, "left")
+def customer_impacts(dim_customer_count: DataFrame, register: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The keys and bands of :func:`band_customer_count`, as distinct rows with their number of copies."""
+    keys = [*by, KEY]
+    banded = dim_customer_count.where(F.col(KEY).isNotNull()).select(*keys, impact_band("sum_of_customers").alias("customer_impact"))
+    return join_copies(count_copies(register.select(keys)), count_copies(banded), keys)
+
+
+def tier_scores(dim_load_serving: DataFrame, register: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The keys and scores of :func:`score_load_serving`, as distinct rows with their number of copies."""
+    keys = [*by, KEY]
+    scored = dim_load_serving.where(F.col(KEY).isNotNull()).select(
+        *keys,
+        first_match_tier(tier_flags("load_serving")).alias("load_serving_capability_score"),
+        first_match_tier(tier_flags("regulatory_compliance")).alias("regulatory_compliance_score"),
+    )
+    joined = join_copies(count_copies(register.select(keys)), count_copies(scored), keys)
+    return joined.fillna(1, ["load_serving_capability_score", "regulatory_compliance_score"])
+
+
+def _copies_of(df: DataFrame) -> list[str]:
+    return [COPIES] if COPIES in df.columns else []
+
+
+def worst_scores(ratings: DataFrame, customers: DataFrame, tiers: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Ratings with their customer and tier scores and the worst of the five, as distinct rows with their number of copies."""
+    keys = [*by, KEY]
+    facts = [count_copies(fact.where(F.col(KEY).isNotNull())) for fact in (customers, tiers)]
+    joined = join_copies(join_copies(count_copies(ratings), facts[0], keys), facts[1], keys)
+    return joined.withColumn(
+        "quality_of_supply_score",
+        worst_of(
+            "customer_impact",
+            "load_serving_capability_score",
+            "system_restoration",
+            "regulatory_compliance_score",
+            "reputation",
+        ),
+    )
 
 
 def quality_of_supply(
-    ratings: DataFrame,
-    customer_fact: DataFrame,
-    load_serving_fact: DataFrame,
-    run_date: dt.date,
-    balanced: bool = True,
-    fact_keys: DataFrame | None = None,
+    ratings: DataFrame, customer_fact: DataFrame, load_serving_fact: DataFrame, run_date: dt.date
 ) -> DataFrame:
     """Layer 3: worst of five scores per rated asset, with the periods that fed it.
 
     ``ratings`` are the ratings of one period and both facts the layer-2 rows
-    of the run; all three carry ``file_year`` and ``file_month``. Rated but
-    unregistered assets keep NULL customer and tier scores. ``balanced`` joins
-    read each fact twice, which is cheap when the facts are stored tables;
-    pass ``False`` to join directly.
-
-    ``fact_keys`` (the register rows both facts were aligned to) says that
-    both facts hold exactly those keys, each at least once. The facts are then
-    joined to each other first, with an inner join, and the ratings to that
-    product with a balanced join whose unmatched keys come from
-    ``fact_keys``: every frame is computed once and every join stays balanced.
+    of the run, stored or as distinct rows with ``copies``; all three carry
+    ``file_year`` and ``file_month``. Rated but unregistered assets keep NULL
+    customer and tier scores. The result is distinct rows with ``copies``.
     """
-    join = _joiner(balanced)
     rated = ratings.select(
         KEY,
         "serial_num",
@@ -179,25 +204,22 @@ def quality_of_supply(
         F.col("file_year").alias("file_year_characteristics"),
         F.col("file_month").alias("file_month_characteristics"),
     )
-    customers = customer_fact.where(F.col(KEY).isNotNull()).select(
+    customers = customer_fact.select(
         KEY,
         "customer_impact",
         F.col("file_year").alias("file_year_customer"),
         F.col("file_month").alias("file_month_customer"),
+        *_copies_of(customer_fact),
     )
-    tiers = load_serving_fact.where(F.col(KEY).isNotNull()).select(
+    tiers = load_serving_fact.select(
         KEY,
         "load_serving_capability_score",
         "regulatory_compliance_score",
         F.col("file_year").alias("file_year_load_serving_regulatory"),
         F.col("file_month").alias("file_month_load_serving_regulatory"),
+        *_copies_of(load_serving_fact),
     )
-    if fact_keys is not None:
-        both = customers.join(tiers, KEY, "inner")
-        joined = left_join(rated, both, KEY, right_keys=fact_keys.select(KEY))
-    else:
-        joined = join(join(rated, customers, KEY), tiers, KEY)
-    return joined.select(
+    return worst_scores(rated, customers, tiers).select(
         KEY,
         "serial_num",
         "system_restoration",
@@ -205,13 +227,7 @@ def quality_of_supply(
         "customer_impact",
         "load_serving_capability_score",
         "regulatory_compliance_score",
-        worst_of(
-            "customer_impact",
-            "load_serving_capability_score",
-            "system_restoration",
-            "regulatory_compliance_score",
-            "reputation",
-        ).alias("quality_of_supply_score"),
+        "quality_of_supply_score",
         "file_year_characteristics",
         "file_month_characteristics",
         "file_year_customer",
@@ -219,49 +235,46 @@ def quality_of_supply(
         "file_year_load_serving_regulatory",
         "file_month_load_serving_regulatory",
         F.lit(run_date).alias("execution_date"),
+        COPIES,
     )
 
 
 def criticality_score(
     ratings: DataFrame,
     quality: DataFrame,
-    run_date: dt.date,
+    run_date: dt.date | Column,
     exact: bool = False,
-    balanced: bool = True,
-    quality_keys: DataFrame | None = None,
+    by: Sequence[str] = (),
 ) -> DataFrame:
-    """Layer 4: rounded weighted criticality score per rated asset.
+    """Layer 4: rounded weighted criticality score per rated asset, as distinct rows with ``copies``.
 
     ``ratings`` are the rows of the newest ratings day and ``quality`` the
-    layer-3 rows of the run (with their ``execution_date``). The score adds
-    0.25 safety, 0.15 environmental, 0.3 quality of supply and 0.3 financial
-    in that order, missing terms counting 0 except financial, which voids the
-    score; it is rounded half up to one decimal. ``exact=True`` adds in
-    decimals so that ties such as 2.35 round up. ``balanced`` is as for
-    :func:`quality_of_supply`; ``quality_keys`` (the rated rows the quality
-    layer was built from) replaces a second computation of ``quality`` when
-    it is computed in the same plan.
+    layer-3 rows of the run (with their ``execution_date``), stored or with
+    ``copies``. The score adds 0.25 safety, 0.15 environmental, 0.3 quality of
+    supply and 0.3 financial in that order, missing terms counting 0 except
+    financial, which voids the score; it is rounded half up to one decimal.
+    ``exact=True`` adds in decimals so that ties such as 2.35 round up.
+    ``by`` names further key columns of both inputs, such as the day of each
+    of several backfills.
     """
+    keys = [*by, KEY]
     rated = ratings.select(
-        KEY,
+        *keys,
         "safety",
         "environmental",
         "financial",
         F.col("execution_date").alias("execution_date_sap_characteristics"),
     )
     scores = quality.where(F.col(KEY).isNotNull()).select(
-        KEY,
+        *keys,
         "quality_of_supply_score",
         F.col("execution_date").alias("execution_date_quality_of_supply"),
+        *_copies_of(quality),
     )
-    if quality_keys is not None:
-        joined = left_join(rated, scores, KEY, right_keys=quality_keys.select(KEY))
-    else:
-        joined = _joiner(balanced)(rated, scores, KEY)
-    raw_score = weighted_score(CRITICALITY_WEIGHTS, exact=exact)
-    rounded = round_half_up(raw_score, 1)
+    joined = join_copies(count_copies(rated), count_copies(scores), keys)
+    rounded = round_half_up(weighted_score(CRITICALITY_WEIGHTS, exact=exact), 1)
     return joined.select(
-        KEY,
+        *keys,
         "safety",
         "environmental",
         "quality_of_supply_score",
@@ -270,4 +283,5 @@ def criticality_score(
         "execution_date_quality_of_supply",
         "execution_date_sap_characteristics",
         F.lit(run_date).alias("execution_date"),
+        COPIES,
     )
