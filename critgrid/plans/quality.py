@@ -363,9 +363,12 @@ def correction_file_impact(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customer counts of correction files against the original export of the same period."""
     raw = _read(spark, source_dir, tables.CUSTOMER_COUNT)
     files = raw.groupBy(*PERIOD, "source_file").agg(F.min("landed_at").alias("landed_at"))
+    # Most periods have one file and drop out here, before their rows are shuffled.
     original = files.groupBy(*PERIOD).agg(
-        F.min(F.struct("landed_at", "source_file")).getField("source_file").alias("original_file")
+        F.min(F.struct("landed_at", "source_file")).getField("source_file").alias("original_file"),
+        F.count("source_file").alias("files"),
     )
+    original = original.where("files > 1").drop("files")
     rows = raw.where(F.col("equip").isNotNull()).join(original, PERIOD, "inner").select(
         *PERIOD,
         "equip",

@@ -20,10 +20,10 @@ from critgrid.plans.scores import SCORING_LAYERS_SQL, scoring_as_of_sql
 from critgrid.operators.snapshots import rows_of_period
 
 
-def _layers(spark: SparkSession, source_dir: str, run_date) -> tuple[dict[str, DataFrame], DataFrame]:
+def _layers(spark: SparkSession, source_dir: str, run_date, distinct: bool = False) -> tuple[dict[str, DataFrame], DataFrame]:
     inputs = sr.RawInputs.read(spark, source_dir)
     snap = sr.choose_snapshots(inputs)
-    layers = sr.score_in_memory(inputs, run_date, snapshots=snap)
+    layers = sr.score_in_memory(inputs, run_date, snapshots=snap, distinct=distinct)
     substations = rows_of_period(inputs.register, snap.register).select("equip", "substation").distinct()
     return layers, substations
 
@@ -141,7 +141,7 @@ def asset_risk_register(
     reduced to one row per asset by a partial aggregate before it is joined
     to the register, so every join has unique keys on one side.
     """
-    layers, substations = _layers(spark, source_dir, run_date)
+    layers, substations = _layers(spark, source_dir, run_date, distinct=True)
 
     def best(df: DataFrame, cols: list[str]) -> DataFrame:
         return df.where(F.col("equip").isNotNull()).groupBy("equip").agg(*[F.max(c).alias(c) for c in cols])

@@ -237,7 +237,7 @@ def score_change_reasons(
 
     def side(day: dt.date, tag: str) -> DataFrame:
         snap = calendar.snapshots(day)
-        layers = sr.score_in_memory(inputs, day, as_of=day, snapshots=snap)
+        layers = sr.score_in_memory(inputs, day, as_of=day, snapshots=snap, distinct=True)
         scored = layers[sr.FACT_CRITICALITY].where(F.col("equip").isNotNull()).groupBy("equip").agg(
             F.max("criticality_score").alias("score"),
             F.max("safety").alias("safety"),

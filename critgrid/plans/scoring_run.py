@@ -20,6 +20,7 @@ periods.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -48,24 +49,83 @@ FACT_CUSTOMER_COUNT = "fact_customer_count_l2"
 FACT_QUALITY_OF_SUPPLY = "fact_quality_of_supply_l3"
 FACT_CRITICALITY = "fact_criticalityscore_l4"
 
-STAGE_ORDER = (
-    DIM_CUSTOMER_COUNT,
-    DIM_LOAD_SERVING,
-    FACT_LOAD_SERVING,
-    FACT_CUSTOMER_COUNT,
-    FACT_QUALITY_OF_SUPPLY,
-    FACT_CRITICALITY,
+
+
+@dataclass(frozen=True)
+class Snapshot:
+    """The part of one table that a stage reads: its rows, and its period if it is stored by period."""
+
+    rows: DataFrame
+    period: Period | None = None
+
+
+@dataclass(frozen=True)
+class Stage:
+    """One stored layer.
+
+    ``reads`` names the tables it reads: raw inputs or other stages' outputs.
+    ``build`` gets the run day and their snapshots in that order, and returns
+    the layer's rows and the partition they replace.
+    """
+
+    output: str
+    reads: tuple[str, ...]
+    build: Callable[..., tuple[DataFrame, dict]]
+
+
+def _period_spec(*periods: Period | None) -> dict:
+    """The partition of the latest of ``periods``."""
+    year, month = newest_of(list(periods))
+    return {"file_year": year, "file_month": month}
+
+
+def _dim_customer_count(run_day: dt.date, counts: Snapshot) -> tuple[DataFrame, dict]:
+    return stages.conform_customer_count(counts.rows), _period_spec(counts.period)
+
+
+def _dim_load_serving(run_day: dt.date, flags: Snapshot) -> tuple[DataFrame, dict]:
+    return stages.conform_load_serving(flags.rows), _period_spec(flags.period)
+
+
+def _fact_load_serving(run_day: dt.date, dim: Snapshot, register: Snapshot) -> tuple[DataFrame, dict]:
+    return stages.score_load_serving(dim.rows, register.rows, run_day), _period_spec(dim.period, register.period)
+
+
+def _fact_customer_count(run_day: dt.date, dim: Snapshot, register: Snapshot) -> tuple[DataFrame, dict]:
+    return stages.band_customer_count(dim.rows, register.rows, run_day), _period_spec(dim.period, register.period)
+
+
+def _quality_of_supply(run_day: dt.date, ratings: Snapshot, customers: Snapshot, tiers: Snapshot) -> tuple[DataFrame, dict]:
+    facts = [fact.rows.where(F.col("execution_date") == F.lit(run_day)) for fact in (customers, tiers)]
+    return repeat_copies(stages.quality_of_supply(ratings.rows, *facts, run_day)), {"execution_date": run_day}
+
+
+def _criticality(run_day: dt.date, ratings: Snapshot, quality: Snapshot) -> tuple[DataFrame, dict]:
+    return repeat_copies(stages.criticality_score(ratings.rows, quality.rows, run_day)), {"execution_date": run_day}
+
+
+#: The ratings of their newest day, which the final score reads; layer 3 reads those of the newest period.
+RATINGS_DAY = "ratings_day"
+
+SCORING_STAGES = (
+    Stage(DIM_CUSTOMER_COUNT, (tables.CUSTOMER_COUNT,), _dim_customer_count),
+    Stage(DIM_LOAD_SERVING, (tables.LOAD_SERVING,), _dim_load_serving),
+    Stage(FACT_LOAD_SERVING, (DIM_LOAD_SERVING, tables.REGISTER), _fact_load_serving),
+    Stage(FACT_CUSTOMER_COUNT, (DIM_CUSTOMER_COUNT, tables.REGISTER), _fact_customer_count),
+    Stage(FACT_QUALITY_OF_SUPPLY, (tables.RATINGS, FACT_CUSTOMER_COUNT, FACT_LOAD_SERVING), _quality_of_supply),
+    Stage(FACT_CRITICALITY, (RATINGS_DAY, FACT_QUALITY_OF_SUPPLY), _criticality),
 )
 
-# Which stored layers each stage reads, so a partial run stores what it needs.
-STAGE_INPUTS = {
-    DIM_CUSTOMER_COUNT: (),
-    DIM_LOAD_SERVING: (),
-    FACT_LOAD_SERVING: (DIM_LOAD_SERVING,),
-    FACT_CUSTOMER_COUNT: (DIM_CUSTOMER_COUNT,),
-    FACT_QUALITY_OF_SUPPLY: (FACT_CUSTOMER_COUNT, FACT_LOAD_SERVING),
-    FACT_CRITICALITY: (FACT_QUALITY_OF_SUPPLY,),
-}
+STAGE_ORDER = tuple(stage.output for stage in SCORING_STAGES)
+
+
+def needed_stages(until: str) -> list[Stage]:
+    """The scoring stages that the layer ``until`` depends on, itself included, in order."""
+    wanted = {until}
+    for stage in reversed(SCORING_STAGES):
+        if stage.output in wanted:
+            wanted.update(stage.reads)
+    return [stage for stage in SCORING_STAGES if stage.output in wanted]
 
 
 def resolve_run_date(run_date: dt.date | str | None) -> dt.date:
@@ -276,8 +336,14 @@ def score_in_memory(
     as_of: dt.date | None = None,
     exact: bool = False,
     snapshots: Snapshots | None = None,
+    distinct: bool = False,
 ) -> dict[str, DataFrame]:
-    """All six layers as lazy frames, keyed by their table names; nothing is stored."""
+    """All six layers as lazy frames, keyed by their table names; nothing is stored.
+
+    With ``distinct``, layers 2 to 4 are distinct rows with their number of
+    ``copies``, and layer 2 has only keys, scores and periods: enough for
+    reports that don't list repeated rows.
+    """
     run_day = resolve_run_date(run_date)
     snap = snapshots or choose_snapshots(inputs, as_of)
     register = rows_of_period(inputs.register, snap.register)
@@ -297,6 +363,9 @@ def score_in_memory(
     quality = stages.quality_of_supply(rows_of_period(inputs.ratings, snap.ratings), impacts, tiers, run_day)
     ratings_day = inputs.ratings.where(F.col("execution_date") == F.lit(snap.ratings_day))
     score = stages.criticality_score(ratings_day, quality, run_day, exact=exact)
+    if distinct:
+        facts = {FACT_LOAD_SERVING: tiers, FACT_CUSTOMER_COUNT: impacts, FACT_QUALITY_OF_SUPPLY: quality, FACT_CRITICALITY: score}
+        return {DIM_CUSTOMER_COUNT: dim_cc, DIM_LOAD_SERVING: dim_ls} | facts
     return {
         DIM_CUSTOMER_COUNT: dim_cc,
         DIM_LOAD_SERVING: dim_ls,
@@ -345,31 +414,55 @@ def score_days(inputs: RawInputs, days: dict[dt.date, Snapshots]) -> DataFrame:
     return stages.criticality_score(ratings, quality.withColumn("execution_date", F.col("as_of")), F.col("as_of"), by=by)
 
 
-def _needed(targets: tuple[str, ...]) -> list[str]:
-    want: set[str] = set()
-    todo = list(targets)
-    while todo:
-        stage = todo.pop()
-        if stage not in want:
-            want.add(stage)
-            todo.extend(STAGE_INPUTS[stage])
-    return [s for s in STAGE_ORDER if s in want]
+def raw_inputs_of(until: str) -> set[str]:
+    """Names of the raw inputs that the stages needed for ``until`` read."""
+    reads = {name for stage in needed_stages(until) for name in stage.reads}
+    return {tables.RATINGS if name == RATINGS_DAY else name for name in reads} - set(STAGE_ORDER)
 
 
-#: The raw inputs that each stage reads itself.
-STAGE_READS = {
-    DIM_CUSTOMER_COUNT: (tables.CUSTOMER_COUNT,),
-    DIM_LOAD_SERVING: (tables.LOAD_SERVING,),
-    FACT_LOAD_SERVING: (tables.REGISTER,),
-    FACT_CUSTOMER_COUNT: (tables.REGISTER,),
-    FACT_QUALITY_OF_SUPPLY: (tables.RATINGS,),
-    FACT_CRITICALITY: (tables.RATINGS,),
-}
+def newest_stored(spark: SparkSession, table: str, as_of: dt.date | None = None) -> Snapshot:
+    """The newest partition (on or before ``as_of``) of a catalog table stored by period or by run day, found by its metadata."""
+    if "file_year" in spark.table(table).columns and "execution_date" not in _partition_columns(spark, table):
+        period = newest_catalog_period(spark, table, as_of)
+        return Snapshot(read_partition(spark, table, _period_spec(period)), period)
+    return Snapshot(read_partition(spark, table, {"execution_date": newest_catalog_date(spark, table, as_of)}))
 
 
-def raw_inputs_of(until: str) -> set[str]:
-    """Names of the raw inputs that the stages needed for ``until`` read."""
-    return {name for stage in _needed((until,)) for name in STAGE_READS[stage]}
+def _partition_columns(spark: SparkSession, table: str) -> set[str]:
+    return {column.name for column in spark.catalog.listColumns(table.replace("`", "")) if column.isPartition}
+
+
+def run_stages(
+    spark: SparkSession,
+    todo: Sequence[Stage],
+    sources: Mapping[str, Snapshot],
+    warehouse: Warehouse,
+    run_date: dt.date | str | None = None,
+    as_of: dt.date | None = None,
+) -> dict[str, dict]:
+    """Build and store the layers of ``todo`` in order; return the partition written for each.
+
+    A stage reads a name from ``sources`` if it is there, else what an earlier
+    stage of this run wrote under that name, else the newest partition of the
+    warehouse's table. Each layer replaces only its own partition.
+    """
+    run_day = resolve_run_date(run_date)
+    written: dict[str, dict] = {}
+
+    def snapshot(name: str) -> Snapshot:
+        if name in sources:
+            return sources[name]
+        if name not in written:
+            return newest_stored(spark, warehouse.table(name), as_of)
+        spec = written[name]
+        period = (spec["file_year"], spec["file_month"]) if "file_year" in spec else None
+        return Snapshot(read_partition(spark, warehouse.table(name), spec), period)
+
+    for stage in todo:
+        rows, spec = stage.build(run_day, *map(snapshot, stage.reads))
+        overwrite_partition(rows, warehouse.table(stage.output), spec, warehouse.path(stage.output))
+        written[stage.output] = spec
+    return written
 
 
 def run_stored(
@@ -380,56 +473,23 @@ def run_stored(
     as_of: dt.date | None = None,
     until: str = FACT_CRITICALITY,
 ) -> dict[str, dict]:
-    """Run the stages needed for ``until`` in order, storing each layer.
+    """Run the scoring stages needed for ``until`` in order, storing each layer.
 
     Returns the partition spec written for each stage. Every input snapshot is
     resolved before anything is written, so a run with a missing input stores
     nothing.
     """
-    run_day = resolve_run_date(run_date)
     snap = choose_snapshots(inputs, as_of)
-    written: dict[str, dict] = {}
-
-    def store(stage: str, df: DataFrame, spec: dict) -> None:
-        overwrite_partition(df, warehouse.table(stage), spec, warehouse.path(stage))
-        written[stage] = spec
-
-    def stored_period_rows(stage: str) -> tuple[DataFrame, Period]:
-        period = newest_catalog_period(spark, warehouse.table(stage), as_of)
-        spec = {"file_year": period[0], "file_month": period[1]}
-        return read_partition(spark, warehouse.table(stage), spec), period
-
-    register = rows_of_period(inputs.register, snap.register) if inputs.register is not None else None
-    for stage in _needed((until,)):
-        if stage == DIM_CUSTOMER_COUNT:
-            rows = rows_of_period(inputs.customer_count, snap.customer_count)
-            store(stage, stages.conform_customer_count(rows), _period_spec(snap.customer_count))
-        elif stage == DIM_LOAD_SERVING:
-            rows = rows_of_period(inputs.load_serving, snap.load_serving)
-            store(stage, stages.conform_load_serving(rows), _period_spec(snap.load_serving))
-        elif stage == FACT_LOAD_SERVING:
-            dim, period = stored_period_rows(DIM_LOAD_SERVING)
-            out = newest_of([period, snap.register])
-            store(stage, stages.score_load_serving(dim, register, run_day), _period_spec(out))
-        elif stage == FACT_CUSTOMER_COUNT:
-            dim, period = stored_period_rows(DIM_CUSTOMER_COUNT)
-            out = newest_of([period, snap.register])
-            store(stage, stages.band_customer_count(dim, register, run_day), _period_spec(out))
-        elif stage == FACT_QUALITY_OF_SUPPLY:
-            cc, _ = stored_period_rows(FACT_CUSTOMER_COUNT)
-            ls, _ = stored_period_rows(FACT_LOAD_SERVING)
-            cc = cc.where(F.col("execution_date") == F.lit(run_day))
-            ls = ls.where(F.col("execution_date") == F.lit(run_day))
-            ratings = rows_of_period(inputs.ratings, snap.ratings)
-            quality = repeat_copies(stages.quality_of_supply(ratings, cc, ls, run_day))
-            store(stage, quality.drop("execution_date"), {"execution_date": run_day})
-        elif stage == FACT_CRITICALITY:
-            day = newest_catalog_date(spark, warehouse.table(FACT_QUALITY_OF_SUPPLY), run_day)
-            quality = read_partition(spark, warehouse.table(FACT_QUALITY_OF_SUPPLY), {"execution_date": day})
-            ratings = inputs.ratings.where(F.col("execution_date") == F.lit(snap.ratings_day))
-            score = repeat_copies(stages.criticality_score(ratings, quality, run_day)).drop("execution_date")
-            store(stage, score, {"execution_date": run_day})
-    return written
+    given = {
+        tables.CUSTOMER_COUNT: (inputs.customer_count, snap.customer_count),
+        tables.LOAD_SERVING: (inputs.load_serving, snap.load_serving),
+        tables.REGISTER: (inputs.register, snap.register),
+        tables.RATINGS: (inputs.ratings, snap.ratings),
+    }
+    sources = {name: Snapshot(rows_of_period(df, period), period) for name, (df, period) in given.items() if df is not None}
+    if inputs.ratings is not None:
+        sources[RATINGS_DAY] = Snapshot(inputs.ratings.where(F.col("execution_date") == F.lit(snap.ratings_day)))
+    return run_stages(spark, needed_stages(until), sources, warehouse, run_date, as_of)
 
 
 def run(
@@ -462,10 +522,6 @@ def run(
     return run_stored(spark, inputs, Warehouse(work_database, work_location), run_date, as_of)
 
 
-def _period_spec(period: Period) -> dict:
-    return {"file_year": period[0], "file_month": period[1]}
-
-
 def stored_layer(spark: SparkSession, warehouse: Warehouse, stage: str, spec: dict) -> DataFrame:
     """Read back one stored partition of a layer."""
     return read_partition(spark, warehouse.table(stage), spec)
