@@ -68,34 +68,33 @@ def approx_heavy_substations(spark: SparkSession, source_dir: str, min_share: fl
     return heavy_groups(tables.read_table(spark, source_dir, tables.CUSTOMER_COUNT), "substation", min_share)
 
 
+#: Equal ranges that the random numbers of a sample fall into.
+SAMPLE_RANGES = 1 << 14
+
+
 def stratified_sample(
     population: DataFrame, stratum: str, key: str, fraction: float, seed: int
 ) -> DataFrame:
     """Exactly ``ceil(fraction * k)`` distinct keys from each stratum of ``k`` keys.
 
     Each key gets a seeded pseudo-random number from a hash; a stratum keeps
-    its smallest numbers, which is a uniform sample without replacement. Only
-    keys under a per-stratum bound take part in the final ranking: the bound
-    sits a few standard deviations above the expected cut, and strata where it
-    catches too few keys fall back to all of their keys, so the result is
-    exact while a large stratum is never ranked in full.
+    its smallest numbers, which is a uniform sample without replacement. The
+    numbers fall into equal ranges, and counts per range tell how many keys each
+    range gives, so only keys of one range are ever ranked together, however
+    large the stratum is.
     """
     u = F.pmod(F.xxhash64(F.lit(seed), F.col(key)), F.lit(1 << 53)) / F.lit(float(1 << 53))
     # A NULL stratum is a stratum of its own: join on a key that is never NULL.
     skey = F.concat(F.when(F.col(stratum).isNull(), F.lit("0")).otherwise(F.lit("1")), F.coalesce(F.col(stratum), F.lit("")))
     keyed = population.select(F.col(stratum).alias("_stratum"), F.col(key).alias("_key"), u.alias("_u"), skey.alias("_s"))
-    sizes = keyed.groupBy("_s").agg(F.count(F.lit(1)).alias("_k")).withColumn(
-        "_m", F.ceil(F.lit(Decimal(str(fraction))) * F.col("_k")).cast("long")
-    )
-    slack = F.col("_m") + F.lit(4.0) * F.sqrt(F.col("_m")) + F.lit(16.0)
-    sizes = sizes.withColumn("_bound", F.least(F.lit(1.0), slack / F.col("_k")))
-    with_sizes = keyed.join(sizes, "_s")
-    first = with_sizes.where(F.col("_u") <= F.col("_bound"))
-    caught = first.groupBy("_s").agg(F.count(F.lit(1)).alias("_caught"))
-    short = sizes.join(caught, "_s", "left").where(F.coalesce("_caught", F.lit(0)) < F.col("_m")).select("_s")
-    candidates = first.join(short, "_s", "left_anti").unionByName(with_sizes.join(short, "_s", "left_semi"))
-    ranked = candidates.withColumn("_r", F.row_number().over(Window.partitionBy("_s").orderBy("_u", "_key")))
-    return ranked.where(F.col("_r") <= F.col("_m")).select(F.col("_stratum").alias(stratum), F.col("_key").alias(key))
+    keyed = keyed.withColumn("_range", F.floor(F.col("_u") * SAMPLE_RANGES).cast("int"))
+    counts = keyed.groupBy("_s", "_range").agg(F.count(F.lit(1)).alias("_count"))
+    whole = Window.partitionBy("_s")
+    before = F.sum("_count").over(whole.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1))
+    wanted = F.ceil(F.lit(Decimal(str(fraction))) * F.sum("_count").over(whole)).cast("long")
+    quotas = counts.select("_s", "_range", (wanted - F.coalesce(before, F.lit(0))).alias("_quota")).where("_quota > 0")
+    ranked = keyed.join(quotas, ["_s", "_range"]).withColumn("_r", F.row_number().over(Window.partitionBy("_s", "_range").orderBy("_u", "_key")))
+    return ranked.where(F.col("_r") <= F.col("_quota")).select(F.col("_stratum").alias(stratum), F.col("_key").alias(key))
 
 
 def sample_assets_for_audit(

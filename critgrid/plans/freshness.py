@@ -15,6 +15,7 @@ from the data. :func:`file_manifest` lists real folders for the file check.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -234,28 +235,45 @@ def run_gate(
 ) -> DataFrame:
     """One row deciding whether the scoring run should start on the run day."""
     run_day = resolve_run_date(run_date)
-    files = fresh_files_check(spark, source_dir, run_day).select(F.lit("file").alias("check"), F.col("fresh").alias("flag"))
-    tabs = fresh_tables_check(spark, source_dir, run_day, max_lag_days).select(
-        F.lit("table").alias("check"), F.col("fresh").alias("flag")
+    return decide_run(
+        fresh_files_check(spark, source_dir, run_day),
+        fresh_tables_check(spark, source_dir, run_day, max_lag_days),
+        partition_backlog_check(spark, source_dir),
+        run_day,
     )
-    backlog = partition_backlog_check(spark, source_dir).select(F.lit("backlog").alias("check"), F.col("backlog").alias("flag"))
-    flags = files.unionByName(tabs).unionByName(backlog)
 
-    def any_of(kind: str) -> Column:
-        return F.coalesce(F.bool_or(F.when(F.col("check") == kind, F.col("flag"))), F.lit(False))
 
-    one = flags.agg(
-        any_of("file").alias("any_fresh_file"),
-        any_of("table").alias("any_fresh_table"),
-        any_of("backlog").alias("any_backlog"),
-    )
-    return one.select(
-        F.lit(run_day).alias("run_date"),
-        "any_fresh_file",
-        "any_fresh_table",
-        "any_backlog",
-        (F.col("any_fresh_file") | F.col("any_fresh_table") | F.col("any_backlog")).alias("should_run"),
-    )
+def decide_run(files: DataFrame, monitored: DataFrame, backlog: DataFrame, run_day: dt.date) -> DataFrame:
+    """One row from the reports on files, tables and partitions: any sign of new data starts the run."""
+    reports = {"any_fresh_file": (files, "fresh"), "any_fresh_table": (monitored, "fresh"), "any_backlog": (backlog, "backlog")}
+    flags = None
+    for name, (report, flag) in reports.items():
+        part = report.select(F.lit(name).alias("check"), F.col(flag).alias("flag"))
+        flags = part if flags is None else flags.unionByName(part)
+    found = {name: F.coalesce(F.bool_or(F.when(F.col("check") == name, F.col("flag"))), F.lit(False)).alias(name) for name in reports}
+    should_run = F.col("any_fresh_file") | F.col("any_fresh_table") | F.col("any_backlog")
+    return flags.agg(*found.values()).select(F.lit(run_day).alias("run_date"), *found, should_run.alias("should_run"))
+
+
+def live_run_gate(
+    spark: SparkSession,
+    folders: list[str],
+    monitored: list[tuple[str, str]],
+    pairs: list[tuple[str, str]],
+    run_date: dt.date | str | None = None,
+    max_lag_days: int = 0,
+) -> DataFrame:
+    """:func:`run_gate` over landing folders and catalog tables as they are now.
+
+    ``folders`` are listed with their sub-folders. ``monitored`` names tables
+    (``database.table``) with the column that tells their age, ``pairs`` raw
+    tables with the refined tables built from them.
+    """
+    run_day = resolve_run_date(run_date)
+    lags = [table_lag(spark.table(name), name, column, run_day, max_lag_days) for name, column in monitored]
+    listing = catalog_partition_listing(spark, sorted({name for pair in pairs for name in pair}))
+    files = fresh_files(file_manifest(spark, folders, recursive=True), run_day)
+    return decide_run(files, reduce(DataFrame.unionByName, lags), partition_backlog(listing, pairs), run_day)
 
 
 # --- partition metadata -------------------------------------------------------

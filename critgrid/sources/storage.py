@@ -15,11 +15,11 @@ runs keep their tables.
 from __future__ import annotations
 
 import datetime as dt
-import os
 import tempfile
 import uuid
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DateType, IntegerType, StructType
 
@@ -77,6 +77,17 @@ class Warehouse:
         return cls(database=f"{prefix}_{tag}", location=f"{root}/{prefix}-{tag}")
 
 
+def folder_exists(spark: SparkSession, location: str) -> bool:
+    """Whether the folder exists on the file system that Spark finds it by, which need not be this machine's."""
+    try:
+        spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(location)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return False
+    return True
+
+
 def _ddl_type(dtype) -> str:
     return dtype.simpleString()
 
@@ -109,8 +120,7 @@ def ensure_table(
         f"PARTITIONED BY ({', '.join(quote(p) for p in partition_columns)}) "
         f"LOCATION '{location_literal}'"
     )
-    local = location[len("file:") :] if location.startswith("file:") else location
-    if "://" in location or os.path.isdir(local):
+    if folder_exists(spark, location):
         spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
 
 

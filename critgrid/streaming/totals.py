@@ -3,22 +3,27 @@
 Totals are grouped aggregates whose state lives in the query's checkpoint.
 There is no watermark: groups are few (a period and a substation, or a
 folder and a day), and late rows must still update their group. Each batch
-writes the complete totals over the previous ones, so a batch replayed after
-a failure writes the same result again, and a restart continues from the
-checkpointed state without counting any row twice.
+writes the complete totals as a new version, a partition of the totals table
+that is listed only once it is complete, so readers always find whole totals.
+A batch replayed after a failure writes its version again, and a restart
+continues from the checkpointed state without counting any row twice.
+Earlier versions stay; drop their partitions when nobody reads them.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 from critgrid.functions.values import read_whole, utc_date
 from critgrid.sources import tables
-from critgrid.sources.storage import Warehouse
+from critgrid.sources.storage import Warehouse, add_version_partition, ensure_table, list_partitions, read_partition
 from critgrid.streaming.landing import CUSTOMER_COUNT_SCHEMA, arriving_rows
 
+#: Partition column of the totals tables: the batch that wrote them.
+VERSION = "version"
+
 LANDING_FILES_SCHEMA = StructType(
     [
         StructField("path", StringType()),
@@ -31,20 +36,29 @@ LANDING_FILES_SCHEMA = StructType(
 )
 
 
-def keep_totals(totals: DataFrame, output: str, checkpoint: str) -> None:
-    """Run a streaming aggregate until the available input is processed, storing the totals."""
+def keep_totals(totals: DataFrame, warehouse: Warehouse, name: str) -> DataFrame:
+    """Run a streaming aggregate until the available input is processed; return the newest stored totals.
+
+    They are kept in the warehouse's table ``name``. Without any input so far
+    the table is empty.
+    """
+    spark, table, location = totals.sparkSession, warehouse.table(name), warehouse.path(name)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(output)
+        add_version_partition(batch, table, {VERSION: batch_id}, location)
 
     query = (
         totals.writeStream.outputMode("complete")
         .foreachBatch(store)
-        .option("checkpointLocation", checkpoint)
+        .option("checkpointLocation", warehouse.path(f"checkpoints/{name}"))
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
+    ensure_table(spark, table, StructType([*totals.schema.fields, StructField(VERSION, IntegerType())]), (VERSION,), location)
+    spark.catalog.refreshTable(table.replace("`", ""))
+    versions = [int(row[0].partition("=")[2]) for row in list_partitions(spark, table).collect()]
+    return read_partition(spark, table, {VERSION: max(versions, default=-1)}).drop(VERSION)
 
 
 def customer_totals_stream(rows: DataFrame) -> DataFrame:
@@ -74,9 +88,7 @@ def stream_customer_totals(
     """Per-month, per-substation customer totals kept up to date as rows stream in."""
     wh = warehouse or Warehouse.fresh(spark, prefix="stream")
     rows = arriving_rows(spark, source_dir, CUSTOMER_COUNT_SCHEMA, f"{tables.CUSTOMER_COUNT}.parquet", files_per_batch)
-    output = wh.path("customer_totals")
-    keep_totals(customer_totals_stream(rows), output, wh.path("checkpoints/customer_totals"))
-    return spark.read.parquet(output).select("file_year", "file_month", "substation", "row_count", "customers")
+    return keep_totals(customer_totals_stream(rows), wh, "customer_totals").select("file_year", "file_month", "substation", "row_count", "customers")
 
 
 def stream_file_arrivals(
@@ -88,9 +100,7 @@ def stream_file_arrivals(
     """Files and bytes per landing folder and day, kept up to date as listing entries stream in."""
     wh = warehouse or Warehouse.fresh(spark, prefix="stream")
     entries = arriving_rows(spark, source_dir, LANDING_FILES_SCHEMA, f"{tables.LANDING_FILES}.parquet", files_per_batch)
-    output = wh.path("file_arrivals")
-    keep_totals(file_arrivals_stream(entries), output, wh.path("checkpoints/file_arrivals"))
-    return spark.read.parquet(output).select("folder", "file_day", "files", "empty_files", "bytes")
+    return keep_totals(file_arrivals_stream(entries), wh, "file_arrivals").select("folder", "file_day", "files", "empty_files", "bytes")
 
 
 # ---------------------------------------------------------------------------

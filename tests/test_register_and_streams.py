@@ -84,12 +84,10 @@ def test_stream_totals_survive_a_restart(spark, scratch_dir):
     raw = tables.read_table(spark, SOURCE, tables.CUSTOMER_COUNT)
     arrivals = os.path.join(scratch_dir, "arrivals")
     wh = Warehouse.fresh(spark, prefix="totals")
-    out, ckpt = wh.path("totals"), wh.path("ckpt")
     for i, part in enumerate(raw.randomSplit([0.6, 0.4], seed=3)):
         part.coalesce(1).write.mode("overwrite").parquet(os.path.join(arrivals, f"batch{i}"))
         rows = stream_landing.arriving_rows(spark, os.path.join(arrivals, "*"), stream_landing.CUSTOMER_COUNT_SCHEMA)
-        stream_totals.keep_totals(stream_totals.customer_totals_stream(rows), out, ckpt)
-    got = spark.read.parquet(out)
+        got = stream_totals.keep_totals(stream_totals.customer_totals_stream(rows), wh, "totals")
     from critgrid.plans.history import customer_totals
 
     want = customer_totals(raw).drop("assets")
