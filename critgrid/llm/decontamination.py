@@ -1,19 +1,18 @@
-"""Find benchmark passages in documents by SimHash windows.
-
-Each benchmark item gives two fingerprints, one for each half, so that an edit
-in one half leaves the other's fingerprint as it was. Over every document slide windows of
-the same lengths, one word at a time. A fingerprint has 64 bits, each the
-majority vote of the window's word pairs. Fingerprints are indexed by four blocks of
-16 bits: two that differ in at most three bits agree in a whole block, so the
-index finds every fingerprint within that radius. Each hit is then decided on
-the words themselves: the weighted share of the item's shingles that the
-document has in that place.
+"""Find benchmark passages in documents by the word sequences they share.
+
+A benchmark item is known by its shingles, runs of five words, each weighted
+less when several items share it. A document contains the item where a stretch of the
+item's length has at least the accepted share of that weight.
+
+Such a stretch can lack only a small share of the item's shingles. So each item is indexed
+by just enough of them to weigh more than that share, the rarest first: wherever the edits
+are, at least one indexed shingle is left. Each hit is then decided on all shingles
+around it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -24,16 +23,14 @@ from pyspark.sql import functions as F
 from critgrid.llm.common import BENCHMARK, DOCUMENTS, read_columns
 from critgrid.llm.jaccard_join import mix
 
-BLOCKS, BLOCK_BITS, RADIUS = 4, 16, 3
-
-#: Word pairs in a window. An item's half uses the longest that fits.
-WINDOWS = (3, 4, 6, 8, 12, 16, 24, 32, 48, 64, 96, 128, 192)
-
 #: Words hashed together as one shingle of the final comparison.
 SHINGLE = 5
 
-#: Words handled at a time.
-_STRETCH = 1 << 13
+#: Words by which a stretch may be longer than the item.
+SLACK = 4
+
+#: Leading bits of a hash by which most words of a text are ruled out at once.
+_FILTER_BITS = 20
 
 _PUNCTUATION = bytes(i for i in range(33, 127) if not chr(i).isalnum())
 
@@ -44,35 +41,6 @@ def word_hashes(text: str | None) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
 
 
-def _votes(words: np.ndarray) -> np.ndarray:
-    """The 64 bits of each word pair."""
-    pairs = mix(mix(words[:-1]) + words[1:])
-    return np.unpackbits(pairs.view(np.uint8)).reshape(-1, 64)
-
-
-class _Sums:
-    """Bit counts of all windows over some votes; windows of a power of two are kept and reused."""
-
-    def __init__(self, votes: np.ndarray):
-        self._doubled = [votes]
-
-    def fingerprints(self, width: int) -> np.ndarray:
-        total, covered = None, 0
-        rows = len(self._doubled[0]) - width + 1
-        if rows <= 0:
-            return np.empty(0, np.uint64)
-        for power in range(width.bit_length()):
-            if power == len(self._doubled):
-                half = self._doubled[-1]
-                step = 1 << (power - 1)
-                self._doubled.append(half[:-step] + half[step:])
-            if width >> power & 1:
-                part = self._doubled[power][covered : covered + rows]
-                total = part if total is None else total + part
-                covered += 1 << power
-        return np.packbits(total > width // 2, axis=1).view(np.uint64).ravel()
-
-
 def _shingle_hashes(words: np.ndarray) -> np.ndarray:
     size = min(SHINGLE, len(words))
     rolled = np.zeros(max(0, len(words) - size + 1), np.uint64)
@@ -81,41 +49,8 @@ def _shingle_hashes(words: np.ndarray) -> np.ndarray:
     return rolled
 
 
-@dataclass
-class _Window:
-    """The index of all fingerprints of one width: their items, their places in the item, and the sorted blocks."""
-
-    prints: list[int] = field(default_factory=list)
-    items: list[int] = field(default_factory=list)
-    offsets: list[int] = field(default_factory=list)
-
-    def index(self) -> None:
-        self.known = np.array(self.prints, np.uint64)
-        self.blocks = []
-        for block in range(BLOCKS):
-            values = (self.known >> np.uint64(block * BLOCK_BITS)) & np.uint64((1 << BLOCK_BITS) - 1)
-            order = np.argsort(values, kind="stable")
-            starts = np.searchsorted(values[order], np.arange((1 << BLOCK_BITS) + 1))
-            self.blocks.append((order, starts, starts[1:] > starts[:-1]))
-
-    def hits(self, found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """All (place in ``found``, entry) within the radius."""
-        places, entries = [], []
-        for block, (order, starts, used) in enumerate(self.blocks):
-            values = (found >> np.uint64(block * BLOCK_BITS)).astype(np.uint16)
-            place = np.flatnonzero(used[values])
-            first, last = starts[values[place]], starts[values[place].astype(np.int64) + 1]
-            counts = last - first
-            within = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-            places.append(np.repeat(place, counts))
-            entries.append(order[np.repeat(first, counts) + within])
-        place, entry = np.concatenate(places), np.concatenate(entries)
-        close = np.bitwise_count(found[place] ^ self.known[entry]) <= RADIUS
-        return place[close], entry[close]
-
-
 class BenchmarkIndex:
-    """Fingerprints and shingles of a block of benchmark items, small enough to travel with each task.
+    """Shingles of a block of benchmark items, small enough to travel with each task.
 
     Items of fewer than ``least_words`` words are left out: so short a text can't
     be told from ordinary prose.
@@ -126,42 +61,77 @@ class BenchmarkIndex:
         hashed = [(item, words) for item, words in ((i, word_hashes(t)) for i, t in items) if len(words) >= least_words]
         self.ids = [item for item, _ in hashed]
         self.lengths = [len(words) for _, words in hashed]
-        shingles = [np.unique(_shingle_hashes(words)) for _, words in hashed]
-        every, counts = np.unique(np.concatenate(shingles), return_counts=True) if shingles else (np.empty(0), np.empty(0))
-        #: Each item's shingles, and their weights: less for a shingle that several items share.
-        self.shingles = [(s, 1 / counts[np.searchsorted(every, s)]) for s in shingles]
-        self.windows: dict[int, _Window] = {}
-        for number, (_, words) in enumerate(hashed):
-            width = max(w for w in WINDOWS if w < len(words) // 2 or w == WINDOWS[0])
-            window = self.windows.setdefault(width, _Window())
-            prints = _Sums(_votes(words)).fingerprints(width)
-            for offset in (0, len(prints) - 1):
-                window.prints.append(int(prints[offset]))
-                window.items.append(number)
-                window.offsets.append(offset)
-        for window in self.windows.values():
-            window.index()
-
-    def search(self, texts: list[np.ndarray]) -> list[dict[int, tuple[int, float]]]:
-        """For each text's word hashes: the first best place and similarity of every item it contains, by the item's number."""
-        ends = np.cumsum([len(words) for words in texts])
-        words = np.concatenate(texts) if texts else np.empty(0, np.uint64)
-        candidates: set[tuple[int, int, int]] = set()
-        for start in range(0, max(1, len(words) - 1), _STRETCH):
-            sums = _Sums(_votes(words[start : start + _STRETCH + WINDOWS[-1]]))
-            for width, window in self.windows.items():
-                places, entries = window.hits(sums.fingerprints(width)[:_STRETCH])
-                owners = np.searchsorted(ends, places + start, "right")
-                numbers, firsts = np.array(window.items)[entries], places + start - np.array(window.offsets)[entries]
-                candidates.update(zip(owners.tolist(), numbers.tolist(), firsts.tolist()))
+        shingles = [np.unique(_shingle_hashes(words), return_index=True) for _, words in hashed]
+        every, counts = np.unique(np.concatenate([s for s, _ in shingles]), return_counts=True) if shingles else (np.empty(0), np.empty(0))
+        #: Each item's shingles, their first places in the item, and their weights: less for a shingle that several items share.
+        self.shingles = [(s, places, 1 / counts[np.searchsorted(every, s)]) for s, places in shingles]
+        indexed = [known[self._telling(weights)] for known, _, weights in self.shingles]
+        keys = np.concatenate([*indexed, np.empty(0, np.uint64)])
+        owners = np.repeat(np.arange(len(indexed)), np.array([len(part) for part in indexed], int))
+        order = np.argsort(keys, kind="stable")
+        self.items = owners[order]
+        self.keys, self.starts = np.unique(keys[order], return_index=True)
+        self.starts = np.append(self.starts, len(keys))
+        self.used = np.zeros(1 << _FILTER_BITS, bool)
+        self.used[self.keys >> np.uint64(64 - _FILTER_BITS)] = True
+
+    def _telling(self, weights: np.ndarray) -> np.ndarray:
+        """The fewest shingles of which an accepted stretch has at least one."""
+        order = np.argsort(-weights, kind="stable")
+        spare = (1 - self.threshold + 1e-6) * weights.sum()
+        return order[: np.searchsorted(np.cumsum(weights[order]), spare, "right") + 1]
+
+    def _hits(self, shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All (place, item's number) where an indexed shingle stands."""
+        places = np.flatnonzero(self.used[shingles >> np.uint64(64 - _FILTER_BITS)])
+        if not len(places):
+            return places, places
+        entries = np.minimum(np.searchsorted(self.keys, shingles[places]), len(self.keys) - 1)
+        same = self.keys[entries] == shingles[places]
+        places, entries = places[same], entries[same]
+        counts = self.starts[entries + 1] - self.starts[entries]
+        within = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+        return np.repeat(places, counts), self.items[np.repeat(self.starts[entries], counts) + within]
+
+    def _best(self, shingles: np.ndarray, number: int) -> tuple[int, float]:
+        """The item's place in these shingles of a text, and its similarity, in the first best stretch."""
+        known, offsets, weights = self.shingles[number]
+        entries = np.minimum(np.searchsorted(known, shingles), len(known) - 1)
+        places = np.flatnonzero(known[entries] == shingles)
+        entries = entries[places]
+        # A shingle counts once in a stretch: for the starts after its previous place.
+        order = np.argsort(entries, kind="stable")
+        before = np.full(len(places), -1)
+        repeated = np.flatnonzero(entries[order][1:] == entries[order][:-1])
+        before[order[repeated + 1]] = places[order[repeated]]
+        length = self.lengths[number] + SLACK - SHINGLE + 1
+        change = np.zeros(len(shingles) + 1)
+        np.add.at(change, np.maximum(before, places - length) + 1, weights[entries])
+        np.add.at(change, places + 1, -weights[entries])
+        start = int(np.argmax(np.round(np.cumsum(change), 9)))
+        inside = (places >= start) & (places < start + length)
+        first = np.flatnonzero(inside)[0]
+        similarity = float(weights[np.unique(entries[inside])].sum() / weights.sum())
+        return int(places[first] - offsets[entries[first]]), similarity
+
+    def search(self, texts: list[str | None]) -> list[dict[int, tuple[int, float]]]:
+        """For each text: the first best place and similarity of every item it contains, by the item's number."""
         best: list[dict[int, tuple[int, float]]] = [{} for _ in texts]
-        for owner, number, place in sorted(candidates):
-            place -= int(ends[owner]) - len(texts[owner])
-            here = _shingle_hashes(texts[owner][max(0, place - 2) : max(0, place + self.lengths[number] + 2)])
-            known, weights = self.shingles[number]
-            similarity = float(weights[np.isin(known, here)].sum() / weights.sum())
-            if similarity >= self.threshold and similarity > best[owner].get(number, (0, 0.0))[1]:
-                best[owner][number] = (max(0, place), similarity)
+        shingles = [_shingle_hashes(word_hashes(text)) for text in texts]
+        ends = np.cumsum([len(part) for part in shingles])
+        places, numbers = self._hits(np.concatenate([*shingles, np.empty(0, np.uint64)]))
+        owners = np.searchsorted(ends, places, "right")
+        order = np.lexsort((places, numbers, owners))
+        places, numbers, owners = places[order], numbers[order], owners[order]
+        # Hits of an item that can lie in one stretch are decided together.
+        apart = (np.diff(owners) != 0) | (np.diff(numbers) != 0) | (np.diff(places) > np.array(self.lengths, int)[numbers[1:]])
+        starts, stops = np.append(True, apart)[: len(places)], np.append(apart, True)[: len(places)]
+        for owner, number, first, last in zip(*(part.tolist() for part in (owners[starts], numbers[starts], places[starts], places[stops]))):
+            begin, length = int(ends[owner]) - len(shingles[owner]), self.lengths[number]
+            low = max(0, first - begin - length)
+            place, similarity = self._best(shingles[owner][low : last - begin + length + 1], number)
+            if similarity >= self.threshold - 1e-9 and similarity > best[owner].get(number, (0, 0.0))[1]:
+                best[owner][number] = (max(0, low + place), similarity)
         return best
 
 
@@ -174,7 +144,7 @@ def leaks(text: Column, index: BenchmarkIndex) -> Column:
         for texts in batches:
             rows = []
             for start in range(0, len(texts), 256):
-                for leaked in index.search([word_hashes(t.as_py()) for t in texts[start : start + 256]]):
+                for leaked in index.search(texts[start : start + 256].to_pylist()):
                     rows.append([{"item_id": index.ids[n], "first_word": p, "similarity": s} for n, (p, s) in leaked.items()])
             yield pa.array(rows, kind)
 

@@ -85,3 +85,28 @@ def test_leaks_with_an_edit_and_no_others(spark):
     assert {(r.doc_id, r.item_id) for r in found} == want
     assert all(abs(r.first_word - 50) <= 2 for r in found)
     assert sorted(r.doc_id for r in decontamination.without_leaks(docs, benchmark).collect()) == [97, 98, 99]
+
+
+def leaks_directly(text: list[str], item: list[str]) -> bool:
+    """Whether some stretch of the text, four words longer than the item, has 80 % of its five-word shingles."""
+    shingles = lambda words: {tuple(words[i : i + 5]) for i in range(len(words) - 4)}
+    known = shingles(item)
+    return any(len(known & shingles(text[i : i + len(item) + 4])) >= 0.8 * len(known) for i in range(len(text)))
+
+
+def test_leaks_with_edits_in_both_halves_equal_direct_comparison():
+    rng = random.Random(6)
+    words = lambda k: rng.choices([f"v{i}" for i in range(3000)], k=k)
+    items = [words(rng.choice([24, 40, 55, 100])) for _ in range(150)]
+    texts = []
+    for number, item in enumerate(items):
+        edited, half = list(item), len(item) // 2
+        # Made-up edits: the first and last word, or some words in each half.
+        for place in (0, -1) if number % 3 == 0 else [rng.randrange(half) + side for side in (0, half) for _ in range(number % 3)]:
+            edited[place] = "changed"
+        texts.append(words(rng.randrange(40)) + edited + words(20))
+    index = decontamination.BenchmarkIndex([(i, " ".join(item)) for i, item in enumerate(items)])
+    found = index.search([" ".join(text) for text in texts])
+    want = [{number} if leaks_directly(text, items[number]) else set() for number, text in enumerate(texts)]
+    assert [set(leaked) for leaked in found] == want
+    assert 50 < sum(map(len, want)) < 150
