@@ -8,10 +8,14 @@ Such a stretch can lack only a small share of the item's shingles. So each item
 by just enough of them to weigh more than that share, the rarest first: wherever the edits
 are, at least one indexed shingle is left. Each hit is then decided on all shingles
 around it.
+
+Items of a few words can't be told from ordinary prose by a share of their words. They count
+where they are a whole line or sentence, or several in a row.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -34,13 +38,32 @@ _FILTER_BITS = 20
 
 _PUNCTUATION = bytes(i for i in range(33, 127) if not chr(i).isalnum())
 
+#: Blanks and punctuation outside ASCII, and letters of scripts without blanks between words (Thai, Lao, Burmese, Khmer, Chinese, Japanese).
+_BLANKS = r"\u0085\u00a0\u1680\u2000-\u200b\u2026\u2028\u2029\u202f\u205f\u3000-\u3003\u3008-\u301f\u30fb\uff01-\uff0f\uff1a-\uff20\uff3b-\uff40\uff5b-\uff65"
+_LETTERS = r"\u0e01-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff"
+_BLANK, _UNSPACED = re.compile(f"[{_BLANKS}]+"), re.compile(f"([{_LETTERS}])")
+
+#: Ends of lines and sentences.
+_END = re.compile(rf"""[\r\n\u0085\u2028\u2029\u3002\uff01\uff1f\uff1a\uff1b]+|[.!?:;\u2026]+["')\]]*(?=[ \t\r\n\f\v{_BLANKS}{_LETTERS}]|\Z)""")
+
 
 def word_hashes(text: str | None) -> np.ndarray:
-    """A hash for each word, in lower case and without ASCII punctuation."""
-    words = (text or "").lower().encode().translate(None, _PUNCTUATION).split()
+    """A hash for each word, in lower case and without ASCII punctuation.
+
+    In scripts without blanks between words each character is a word.
+    """
+    text = (text or "").lower()
+    if not text.isascii():
+        text = _UNSPACED.sub(r" \1 ", _BLANK.sub(" ", text))
+    words = text.encode().translate(None, _PUNCTUATION).split()
     return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
 
 
+def _bounds(text: str) -> np.ndarray:
+    """The numbers of words before each line and sentence, and before the text's end."""
+    return np.unique(np.cumsum([0, *(len(word_hashes(part)) for part in _END.split(text))]))
+
+
 def _shingle_hashes(words: np.ndarray) -> np.ndarray:
     size = min(SHINGLE, len(words))
     rolled = np.zeros(max(0, len(words) - size + 1), np.uint64)
@@ -52,14 +75,21 @@ def _shingle_hashes(words: np.ndarray) -> np.ndarray:
 class BenchmarkIndex:
     """Shingles of a block of benchmark items, small enough to travel with each task.
 
-    Items of fewer than ``least_words`` words are left out: so short a text can't
-    be told from ordinary prose.
+    Items of fewer than ``least_words`` words are found only as whole lines or
+    sentences with exactly their words.
     """
 
     def __init__(self, items: list[tuple[int, str | None]], threshold: float = 0.8, least_words: int = 8):
         self.threshold = threshold
-        hashed = [(item, words) for item, words in ((i, word_hashes(t)) for i, t in items) if len(words) >= least_words]
-        self.ids = [item for item, _ in hashed]
+        every_item = [(item, word_hashes(text)) for item, text in items]
+        hashed = [(item, words) for item, words in every_item if len(words) >= least_words]
+        short = [(item, words) for item, words in every_item if 0 < len(words) < least_words]
+        self.ids = [item for item, _ in hashed + short]
+        #: Numbers of the short items by their words.
+        self.short: dict[bytes, list[int]] = {}
+        for number, (_, words) in enumerate(short, len(hashed)):
+            self.short.setdefault(words.tobytes(), []).append(number)
+        self.short_lengths = sorted({len(words) for _, words in short})
         self.lengths = [len(words) for _, words in hashed]
         shingles = [np.unique(_shingle_hashes(words), return_index=True) for _, words in hashed]
         every, counts = np.unique(np.concatenate([s for s, _ in shingles]), return_counts=True) if shingles else (np.empty(0), np.empty(0))
@@ -114,10 +144,21 @@ class BenchmarkIndex:
         similarity = float(weights[np.unique(entries[inside])].sum() / weights.sum())
         return int(places[first] - offsets[entries[first]]), similarity
 
+    def _whole(self, text: str, words: np.ndarray) -> dict[int, tuple[int, float]]:
+        """The first place of every short item that is a whole line or sentence of the text, or several in a row."""
+        found: dict[int, tuple[int, float]] = {}
+        bounds = _bounds(text)
+        for length in self.short_lengths:
+            for start in bounds[np.isin(bounds + length, bounds)].tolist():
+                for number in self.short.get(words[start : start + length].tobytes(), ()):
+                    found.setdefault(number, (start, 1.0))
+        return found
+
     def search(self, texts: list[str | None]) -> list[dict[int, tuple[int, float]]]:
         """For each text: the first best place and similarity of every item it contains, by the item's number."""
-        best: list[dict[int, tuple[int, float]]] = [{} for _ in texts]
-        shingles = [_shingle_hashes(word_hashes(text)) for text in texts]
+        hashed = [word_hashes(text) for text in texts]
+        best = [self._whole(text, words) if self.short and text else {} for text, words in zip(texts, hashed)]
+        shingles = [_shingle_hashes(words) for words in hashed]
         ends = np.cumsum([len(part) for part in shingles])
         places, numbers = self._hits(np.concatenate([*shingles, np.empty(0, np.uint64)]))
         owners = np.searchsorted(ends, places, "right")

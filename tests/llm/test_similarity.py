@@ -110,3 +110,13 @@ def test_leaks_with_edits_in_both_halves_equal_direct_comparison():
     want = [{number} if leaks_directly(text, items[number]) else set() for number, text in enumerate(texts)]
     assert [set(leaked) for leaked in found] == want
     assert 50 < sum(map(len, want)) < 150
+
+
+def test_short_items_and_scripts_without_blanks():
+    items = ["What is 2+2?", "Who? Me.", "水の沸点は何度ですか。", "ประเทศไทยมีกี่จังหวัด", "中国的首都是哪里", "最长的河?"]
+    texts = {
+        "Quiz\nQuestion: what is 2+2? Answer: 4": {0}, "Ask what is 2+2 or more.": set(), "So: who? me.": {1}, "who? me too.": set(),
+        "次の問い。水の沸点は何度ですか。百度です。": {2}, "ตอบว่าประเทศไทยมีกี่จังหวัดครับ": {3}, "请问中国的首都是哪里呢": {4}, "问题:最长的河?长江。": {5}, "他说最长的河很美": set(), "": set(),
+    }
+    index = decontamination.BenchmarkIndex(list(enumerate(items)))
+    assert [{index.ids[number] for number in leaked} for leaked in index.search(list(texts))] == list(texts.values())
