@@ -64,7 +64,7 @@ def _bounds(text: str) -> np.ndarray:
     return np.unique(np.cumsum([0, *(len(word_hashes(part)) for part in _END.split(text))]))
 
 
-def _shingle_hashes(words: np.ndarray) -> np.ndarray:
+def shingle_hashes(words: np.ndarray) -> np.ndarray:
     size = min(SHINGLE, len(words))
     rolled = np.zeros(max(0, len(words) - size + 1), np.uint64)
     for place in range(size):
@@ -91,7 +91,7 @@ class BenchmarkIndex:
             self.short.setdefault(words.tobytes(), []).append(number)
         self.short_lengths = sorted({len(words) for _, words in short})
         self.lengths = [len(words) for _, words in hashed]
-        shingles = [np.unique(_shingle_hashes(words), return_index=True) for _, words in hashed]
+        shingles = [np.unique(shingle_hashes(words), return_index=True) for _, words in hashed]
         every, counts = np.unique(np.concatenate([s for s, _ in shingles]), return_counts=True) if shingles else (np.empty(0), np.empty(0))
         #: Each item's shingles, their first places in the item, and their weights: less for a shingle that several items share.
         self.shingles = [(s, places, 1 / counts[np.searchsorted(every, s)]) for s, places in shingles]
@@ -158,7 +158,7 @@ class BenchmarkIndex:
         """For each text: the first best place and similarity of every item it contains, by the item's number."""
         hashed = [word_hashes(text) for text in texts]
         best = [self._whole(text, words) if self.short and text else {} for text, words in zip(texts, hashed)]
-        shingles = [_shingle_hashes(words) for words in hashed]
+        shingles = [shingle_hashes(words) for words in hashed]
         ends = np.cumsum([len(part) for part in shingles])
         places, numbers = self._hits(np.concatenate([*shingles, np.empty(0, np.uint64)]))
         owners = np.searchsorted(ends, places, "right")

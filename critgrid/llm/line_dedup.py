@@ -7,9 +7,10 @@ after the leading words. Lines in the same place are one template ("Posted by
 Ann on 3 May ..." and "Posted by Bob on 7 June ...").
 
 A template that recurs in documents that otherwise differ is repeated matter:
-its first line stays, the others go. Where the documents around it are the same
-too, they are copies of each other, which is a matter for near-duplicate
-removal, and their lines stay.
+its first line stays, the others go. Where it recurs only in near copies of one
+document, which is a matter for near-duplicate removal, its lines stay. Near
+copies are told by min-hashes of their word sequences, and a group of them counts as one
+document, however many there are.
 """
 
 from __future__ import annotations
@@ -17,16 +18,23 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from critgrid.llm.common import DOCUMENTS, read_columns, stored
+from critgrid.llm.decontamination import shingle_hashes, word_hashes
 
 #: Leading words that must agree, and words from which on a line may have an open half.
 LEADING, LONG_LINE = 2, 12
 
+#: Min-hashes of a text, how many of them near copies share at least, and by how many they are looked up.
+MARKS, SHARED, LOOKED_UP = 32, 14, 8
+
+_EDGES = np.arange(MARKS, dtype=np.uint64) << np.uint64(59)
+
 _DIGIT = re.compile(rb"\S*[0-9]\S*")
 
 
@@ -51,42 +59,57 @@ def templates(line: str, least_words: int) -> list[int]:
     return [_hash(len(words), lead, 1, b" ".join(words[LEADING:half])), _hash(len(words), lead, 2, b" ".join(words[half:]))]
 
 
-def _line_templates(docs: DataFrame, least_words: int) -> DataFrame:
-    """A row for each template of each line: the document, the line's number, and a mark of the document around the line.
+def _marks(text: str) -> list[int]:
+    """The smallest hash of the text's word sequences in each of equal ranges; an empty range takes the next one's."""
+    hashes = np.sort(shingle_hashes(word_hashes(text)))
+    if not len(hashes):
+        return []
+    return hashes[np.searchsorted(hashes, _EDGES) % len(hashes)].view(np.int64).tolist()
 
-    The mark is the smallest hash of the document's other lines, so copies
-    and most near copies of a document share it.
-    """
+
+def _line_templates(docs: DataFrame, least_words: int) -> DataFrame:
+    """A row for each template of each line, and for each document with templates a row with its marks instead."""
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows: dict[str, list] = {"doc_id": [], "text_hash": [], "line": [], "template": [], "around": []}
+            rows: dict[str, list] = {name: [] for name in kinds.names}
             for doc, digest, text in zip(*(batch[name].to_pylist() for name in ("doc_id", "text_hash", "text"))):
-                lines = (text or "").split("\n")
-                hashes = [_hash(line.encode()) if line.strip() else None for line in lines]
-                low = sorted({h for h in hashes if h is not None})[:2]
-                for number, line in enumerate(lines):
-                    for template in templates(line, least_words) if hashes[number] is not None else ():
-                        others = [h for h in low if h != hashes[number]]
-                        for name, value in zip(rows, (doc, digest, number, template, others[0] if others else 0)):
-                            rows[name].append(value)
+                found = [(number, template) for number, line in enumerate((text or "").split("\n")) for template in templates(line, least_words)]
+                for number, template, marks in [(n, t, None) for n, t in found] + [(None, None, _marks(text))] * bool(found):
+                    for name, value in zip(rows, (doc, digest, number, template, marks)):
+                        rows[name].append(value)
             yield pa.RecordBatch.from_pydict(rows, schema=kinds)
 
-    kinds = pa.schema([("doc_id", pa.int64()), ("text_hash", pa.int64()), ("line", pa.int32()), ("template", pa.int64()), ("around", pa.int64())])
+    kinds = pa.schema([("doc_id", pa.int64()), ("text_hash", pa.int64()), ("line", pa.int32()), ("template", pa.int64()), ("marks", pa.list_(pa.int64()))])
     rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
-    return rows.mapInArrow(parse, "doc_id long, text_hash long, line int, template long, around long")
+    return rows.mapInArrow(parse, "doc_id long, text_hash long, line int, template long, marks array<long>")
+
+
+def _near_copies(texts: DataFrame) -> DataFrame:
+    """text_hash and ``group`` of the texts (text_hash, marks) that are near copies of a text with a smaller hash."""
+    looked_up = texts.select("text_hash", F.posexplode(F.slice("marks", 1, LOOKED_UP)).alias("place", "mark"))
+    smallest = looked_up.groupBy("place", "mark").agg(F.min("text_hash").alias("group"), F.max("text_hash").alias("high")).where("group < high").drop("high")
+    pairs = looked_up.join(smallest, ["place", "mark"]).where("group < text_hash").select("text_hash", "group").distinct()
+    others = texts.select(F.col("text_hash").alias("group"), F.col("marks").alias("group_marks"))
+    shared = F.size(F.filter(F.zip_with("marks", "group_marks", lambda a, b: a == b), lambda same: same))
+    near = stored(pairs.join(texts, "text_hash").join(others, "group").where(shared >= SHARED).groupBy("text_hash").agg(F.min("group").alias("group")), "near-copies")
+    # The group's text may itself be a near copy of another.
+    further = near.select(F.col("text_hash").alias("group"), F.col("group").alias("further"))
+    return near.join(further, "group", "left").select("text_hash", F.coalesce("further", "group").alias("group"))
 
 
 def recurring_lines(docs: DataFrame, least_words: int = 5, least_documents: int = 2) -> DataFrame:
     """doc_id, text_hash and ``lines`` (numbers from 0) to drop, for every document that has any."""
-    lines = stored(_line_templates(docs, least_words), "line-templates")
-    spread = lines.groupBy("template").agg(F.min("around").alias("low"), F.max("around").alias("high")).where("low < high")
+    rows = stored(_line_templates(docs, least_words), "line-templates")
+    lines = rows.where("marks is null").drop("marks")
+    spread = lines.groupBy("template").agg(F.min("text_hash").alias("low"), F.max("text_hash").alias("high")).where("low < high")
     repeated = stored(lines.join(spread.select("template"), "template"), "repeated-lines")
 
+    texts = rows.where("marks is not null").join(repeated.select("text_hash").distinct(), "text_hash", "left_semi").groupBy("text_hash").agg(F.first("marks").alias("marks"))
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "line")).alias("first")
-    places = repeated.groupBy("template", "around").agg(F.count("*").alias("count"), first)
-    verdict = places.groupBy("template").agg(F.count("*").alias("places"), F.sum("count").alias("count"), F.min("first").alias("first"))
-    verdict = verdict.where((F.col("places") >= least_documents) & (2 * F.col("places") >= F.col("count")))
+    places = repeated.groupBy("template", "text_hash").agg(first).join(_near_copies(stored(texts, "text-marks")), "text_hash", "left")
+    places = places.groupBy("template", F.coalesce("group", "text_hash").alias("group")).agg(F.min("first").alias("first"))
+    verdict = places.groupBy("template").agg(F.count("*").alias("places"), F.min("first").alias("first")).where(F.col("places") >= least_documents)
     dropped = repeated.join(verdict.select("template", "first"), "template").where(~(F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("line") == F.col("first.line"))))
     return dropped.groupBy("doc_id", "text_hash").agg(F.collect_set("line").alias("lines"))
 
@@ -96,7 +119,7 @@ def drop_recurring_lines(docs: DataFrame, least_words: int = 5, least_documents:
 
     All rows and other columns stay (a column named ``dropped_lines`` is
     replaced). ``least_documents`` different documents make a template
-    recurring. Lines of fewer than ``least_words`` words always stay, NULL and
+    recurring; near copies count as one. Lines of fewer than ``least_words`` words always stay, NULL and
     empty texts too. Repeated rows keep and lose the same lines.
     """
     found = recurring_lines(docs, least_words, least_documents)

@@ -87,6 +87,22 @@ def test_leaks_with_an_edit_and_no_others(spark):
     assert sorted(r.doc_id for r in decontamination.without_leaks(docs, benchmark).collect()) == [97, 98, 99]
 
 
+def test_passages_in_unlike_documents_go_however_often_copied(spark):
+    rng = random.Random(8)
+    prose = lambda: " ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(15))
+    body, passage, thrice = [prose() for _ in range(9)], [prose() for _ in range(3)], prose()
+    rows = []
+    for i in range(40):
+        # Made-up near copies: one word differs in each.
+        copy = list(body)
+        copy[i % 9] = copy[i % 9].replace(copy[i % 9].split()[7], f"edit{'abcdefgh'[i % 8]}{'xyzuvw'[i // 8]}")
+        rows.append((i, "\n".join([*copy, *passage])))
+    rows += [(100 + i, "\n".join([prose(), prose(), prose(), prose(), *passage])) for i in range(2)]
+    rows += [(200 + i, "\n".join([thrice, prose(), thrice, prose(), prose(), prose(), prose(), thrice, prose(), prose()])) for i in range(2)]
+    got = {r.doc_id: r.dropped_lines for r in line_dedup.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {0: 0} | {i: 3 for i in [*range(1, 40), 100, 101]} | {200: 2, 201: 3}
+
+
 def leaks_directly(text: list[str], item: list[str]) -> bool:
     """Whether some stretch of the text, four words longer than the item, has 80 % of its five-word shingles."""
     shingles = lambda words: {tuple(words[i : i + 5]) for i in range(len(words) - 4)}
