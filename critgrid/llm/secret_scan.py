@@ -2,7 +2,7 @@
 
 Patterns find assigned passwords and tokens, access key ids and long hex keys.
 Every value is then counted over the whole corpus: an example from a manual turns up
-with many owners, a live credential with one or two. A value that looks live is
+with many owners or in many repositories, a live credential with one or two owners in a few. A value that looks live is
 also marked where it stands bare, without a keyword that gives it away.
 
 Only built-in functions are used, and texts are read once.
@@ -57,14 +57,14 @@ def _joined(found: Column) -> Column:
     return F.array_join(F.transform(ordered, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
-def find_secrets(docs: DataFrame, owner: str, repository: str, most_owners: int = 2) -> DataFrame:
+def find_secrets(docs: DataFrame, owner: str, repository: str, most_owners: int = 2, live_repositories: int = 10) -> DataFrame:
     """Credentials in every row of ``docs`` (doc_id, text and the two named columns).
 
     ``n_assign``, ``n_access`` and ``n_hex`` count the patterns' matches, and
     ``base_sha256`` is a digest of their places. ``spans`` lists them
     (kind:start:end) with the bare repetitions of live values (``reused``).
-    ``n_live`` counts spans whose value at most ``most_owners`` owners have,
-    ``n_copied`` the others; ``most_repositories`` is the greatest number of
+    ``n_live`` counts spans whose value at most ``most_owners`` owners have in at
+    most ``live_repositories`` repositories, ``n_copied`` the others; ``most_repositories`` is the greatest number of
     repositories that share one of the values.
 
     NULL and empty texts have no spans. A NULL owner or repository counts as one
@@ -87,7 +87,7 @@ def find_secrets(docs: DataFrame, owner: str, repository: str, most_owners: int
 
     holders = every.groupBy("value", "owner", "repository").agg(F.lit(1).alias("one")).groupBy("value", "owner").agg(F.count("*").alias("repositories"))
     spread = holders.groupBy("value").agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories"))
-    live = F.col("owners") <= most_owners
+    live = (F.col("owners") <= most_owners) & (F.col("repositories") <= live_repositories)
     judged = every.join(spread, "value").where(live | (F.col("span.kind") != "reused"))
     per_row = judged.groupBy("row").agg(
         F.count_if(live).alias("n_live"),

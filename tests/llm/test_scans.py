@@ -40,6 +40,14 @@ def test_owners_tell_live_values_from_examples(spark):
     assert (got[10].n_live, got[10].n_copied, got[10].most_repositories) == (0, 1, 6)
 
 
+def test_a_value_in_many_repositories_of_one_owner_is_an_example(spark):
+    # Made-up values.
+    rows = [(i, "token = ManualKey42", "a") for i in range(11)] + [(20, "see ManualKey42", "a")] + [(30 + i, "token = OwnKey4242", "a") for i in range(3)]
+    got = {r.doc_id: r for r in secret_scan.find_secrets(spark.createDataFrame(rows, "doc_id long, text string, source string"), "source", "doc_id").collect()}
+    assert (got[0].n_live, got[0].n_copied, got[20].spans) == (0, 1, "")
+    assert (got[30].n_live, got[30].n_copied) == (1, 0)
+
+
 def test_licences_are_inherited_from_the_nearest_directory(spark):
     rows = [
         (1, "r/LICENSE", "Released under the MIT License."),
