@@ -5,7 +5,8 @@ Every value is then counted over the whole corpus: an example from a manual turn
 with many owners or in many repositories, a live credential with one or two owners in a few. A value that looks live is
 also marked where it stands bare, without a keyword that gives it away.
 
-Only built-in functions are used, and texts are read once.
+Bare repetitions are looked up by one run of letters and digits of each known value, then
+by the whole value, whatever stands around it. Only built-in functions are used.
 """
 
 from __future__ import annotations
@@ -22,34 +23,35 @@ PATTERNS = {
     "hex": (r"[0-9a-f]{32,}", 0, 32),
 }
 
-#: A bare word that could be a credential; its value must also be known from one of the patterns.
-BARE = (r"[A-Za-z0-9+/_=-]{8,}", 0, 8)
+#: The least length of a value that is searched where it stands bare.
+BARE_LENGTH = 8
 
-_SPAN = "struct<kind: string, rank: int, start: int, end: int, value: bigint>"
+_SPAN = "struct<kind: string, rank: int, start: int, end: int, value: string>"
 
 
-def spans(text: Column, kind: str, rank: int, pattern: str, group: int, least: int) -> Column:
+def spans(text: Column, kind: str, rank: int, pattern: str | Column, group: int, least: int) -> Column:
     """Array of all matches whose value has ``least`` characters, with their places in characters.
 
     Splitting at the same pattern gives the text between the matches, so
-    places are sums of lengths.
+    places are sums of lengths. The value is kept without punctuation around it.
     """
+    pattern = F.lit(pattern)
     parts = F.arrays_zip(
         F.split(text, pattern, -1).alias("before"),
-        F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("match"),
-        F.regexp_extract_all(text, F.lit(pattern), F.lit(group)).alias("value"),
+        F.regexp_extract_all(text, pattern, F.lit(0)).alias("match"),
+        F.regexp_extract_all(text, pattern, F.lit(group)).alias("value"),
     )
 
     def add(state: Column, part: Column) -> Column:
         start = state["at"] + F.length(part["before"])
         end = start + F.coalesce(F.length(part["match"]), F.lit(0))
-        span = F.struct(F.lit(kind).alias("kind"), F.lit(rank).alias("rank"), start.alias("start"), end.alias("end"), F.xxhash64(part["value"]).alias("value"))
+        span = F.struct(F.lit(kind).alias("kind"), F.lit(rank).alias("rank"), start.alias("start"), end.alias("end"), F.regexp_replace(part["value"], "^[^A-Za-z0-9]+|[^A-Za-z0-9]+$", "").alias("value"))
         found = F.when(F.length(part["value"]) >= least, F.array_append(state["found"], span)).otherwise(state["found"])
         return F.struct(end.alias("at"), found.alias("found"))
 
     none = F.array().cast(f"array<{_SPAN}>")
     found = F.aggregate(parts, F.struct(F.lit(0).alias("at"), none.alias("found")), add, lambda state: state["found"])
-    return F.when(text.rlike(pattern), found).otherwise(none)
+    return F.when(F.rlike(text, pattern), found).otherwise(none)
 
 
 def _joined(found: Column) -> Column:
@@ -72,17 +74,20 @@ def find_secrets(docs: DataFrame, owner: str, repository: str, most_owners: int
     """
     text = F.coalesce("text", F.lit(""))
     base = F.concat(*(spans(text, kind, rank, *rule) for rank, (kind, rule) in enumerate(PATTERNS.items())))
-    # Ordinary words outnumber credentials by far: a bare candidate has a digit and a letter.
-    bare_words = F.concat_ws(" ", F.regexp_extract_all(text, F.lit(r"(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{8,}"), F.lit(0)))
     rows = docs.select("doc_id", F.col(owner).alias("owner"), F.col(repository).cast("string").alias("repository"), text.alias("text"))
-    rows = rows.select("doc_id", "owner", "repository", base.alias("base"), F.when(bare_words != "", spans(F.col("text"), "reused", len(PATTERNS), *BARE)).alias("bare"))
-    found = stored(rows.withColumn("row", F.monotonically_increasing_id()), "secret-spans")
+    found = stored(rows.withColumns({"base": base, "row": F.monotonically_increasing_id()}), "secret-spans")
 
     known = found.select("row", "owner", "repository", F.explode("base").alias("span"))
-    bare = found.select("row", "owner", "repository", "base", F.explode("bare").alias("span"))
+    values = known.select(F.col("span.value").alias("value")).where(F.length("value") >= BARE_LENGTH).distinct()
+    runs = lambda column: F.regexp_extract_all(column, F.lit("[A-Za-z0-9]+"), F.lit(0))
+    longest = F.array_max(F.transform(runs("value"), lambda run: F.struct(F.length(run).alias("length"), run.alias("run"))))["run"]
+    values = stored(values.withColumn("run", longest), "known-values")
+    words = found.select("row", F.explode(F.array_distinct(runs("text"))).alias("run"))
+    candidates = words.join(values, "run").select("row", "value").join(found, "row")
+    whole = F.concat(F.lit(r"(?<![A-Za-z0-9])\Q"), "value", F.lit(r"\E(?![A-Za-z0-9])"))
+    bare = candidates.select("row", "owner", "repository", "base", F.explode(spans(F.col("text"), "reused", len(PATTERNS), whole, 0, BARE_LENGTH)).alias("span"))
     overlaps = F.exists("base", lambda s: (s["start"] < F.col("span.end")) & (F.col("span.start") < s["end"]))
-    bare = bare.where(~overlaps).drop("base")
-    reused = bare.join(known.select(F.col("span.value").alias("value")).distinct(), F.col("span.value") == F.col("value"), "left_semi")
+    reused = bare.where(~overlaps).drop("base")
     every = stored(known.unionByName(reused), "secret-values").withColumn("value", F.col("span.value"))
 
     holders = every.groupBy("value", "owner", "repository").agg(F.lit(1).alias("one")).groupBy("value", "owner").agg(F.count("*").alias("repositories"))

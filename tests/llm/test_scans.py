@@ -40,6 +40,21 @@ def test_owners_tell_live_values_from_examples(spark):
     assert (got[10].n_live, got[10].n_copied, got[10].most_repositories) == (0, 1, 6)
 
 
+def test_bare_repetitions_in_any_surroundings(spark):
+    # Made-up values.
+    values = ["eyJhbGci.eyJzdWIi.c2lnbmF0", "correcthorse", "8675309867", "Ab/cd+EfGh12=="]
+    rows = [(i, f"password: {value}.", "a") for i, value in enumerate(values)]
+    around = ["auth={}", "see ?key={}&x", "({})", "/login/{}/x", "it is {}."]
+    rows += [(10 * (i + 1) + k, form.format(value), "a") for i, value in enumerate(values) for k, form in enumerate(around)]
+    rows += [(90, "correcthorses and xcorrecthorse", "a")]
+    got = {r.doc_id: r.spans for r in secret_scan.find_secrets(spark.createDataFrame(rows, "doc_id long, text string, source string"), "source", "doc_id").collect()}
+    for i, value in enumerate(values):
+        for k, form in enumerate(around):
+            start = form.index("{")
+            assert got[10 * (i + 1) + k] == f"reused:{start}:{start + len(value.rstrip('='))}"
+    assert got[90] == ""
+
+
 def test_a_value_in_many_repositories_of_one_owner_is_an_example(spark):
     # Made-up values.
     rows = [(i, "token = ManualKey42", "a") for i in range(11)] + [(20, "see ManualKey42", "a")] + [(30 + i, "token = OwnKey4242", "a") for i in range(3)]
