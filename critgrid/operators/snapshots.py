@@ -219,11 +219,15 @@ def catalog_partitions(spark: SparkSession, table: str) -> DataFrame:
     return parse_partitions(list_partitions(spark, table))
 
 
+def catalog_periods(spark: SparkSession, table: str) -> set[Period]:
+    """All periods of a period-partitioned catalog table, from metadata."""
+    return {(y, m) for y, m, _ in _listed_specs(spark, table) if y is not None}
+
+
 def newest_catalog_period(spark: SparkSession, table: str, as_of: dt.date | None = None) -> Period:
     """Newest period of a period-partitioned catalog table, from metadata."""
     bound = period_bound(as_of)
-    periods = [(y, m) for y, m, _ in _listed_specs(spark, table) if y is not None]
-    fit = [p for p in periods if bound is None or p <= bound]
+    fit = [p for p in catalog_periods(spark, table) if bound is None or p <= bound]
     if not fit:
         raise LookupError(f"{table} has no snapshot period" + (f" on or before {as_of}" if as_of else ""))
     return max(fit)

@@ -3,29 +3,30 @@
 An export is a CSV file with a header line. Landing reads every column as
 text exactly as written (no trimming, no type inference; an empty field is
 NULL) and replaces the export's ``(file_year, file_month)`` partition of the
-raw table, leaving every other period untouched. The raw table is created
-from the first header if it does not exist. Landing the same file again gives
+raw table, leaving every other period untouched. Landing the same file again gives
 the same table.
 
-Many exports are landed in one job: the first file's header names the
-columns, every other file's header is checked against it while it is read,
-each file's rows are tagged with its own period, and all those periods are
-replaced by one dynamic-partition insert. A period whose file holds no rows
-is still replaced (by an empty partition).
+Exports change over the years: columns move, come and go, or change case. Each
+file is read by its own header, and its columns go to the table's columns of
+the same name. A column new to the table is added to it and is NULL in earlier
+periods; a column that a file lacks is NULL in its period. So the order in which
+files land doesn't matter.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
-from critgrid.sources.storage import ensure_table, overwrite_partition, quote, read_partition
+from critgrid.sources.storage import PERIOD_COLUMNS, overwrite_periods, quote, read_partition
 
-PERIOD = ("file_year", "file_month")
+#: Headers read at a time; each takes one small job.
+_HEADERS_AT_ONCE = 8
 
 
 def _reader(spark: SparkSession, multiline: bool):
@@ -40,28 +41,30 @@ def _reader(spark: SparkSession, multiline: bool):
 
 
 def _empty_as_null(df: DataFrame) -> DataFrame:
-    return df.select(*[F.nullif(F.col(c), F.lit("")).alias(c) for c in df.columns])
+    return df.select(*[F.nullif(F.col(quote(c)), F.lit("")).alias(c) for c in df.columns])
 
 
-def read_csv_text(spark: SparkSession, path: str, multiline: bool = True, schema: StructType | None = None) -> DataFrame:
-    """Read a CSV export with a header; every column is text, an empty field is NULL.
+def read_csv_text(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
+    """Read a CSV export, a file or a folder of files with one header; every column is text, an empty field is NULL.
 
-    With ``schema`` (all strings), the file's header is checked against it
-    instead of being read by a separate job. Quotes are doubled inside quoted
-    values, which may span lines. ``multiline=False`` lets several tasks read one
-    file, for exports known to have no such value.
+    Quotes are doubled inside quoted values, which may span lines.
+    ``multiline=False`` lets several tasks read one file, for exports known
+    to have no such value. A file of the folder with another header stops the read.
     """
-    reader = _reader(spark, multiline)
-    if schema is not None:
-        reader = reader.schema(schema).option("enforceSchema", False)
-    return _empty_as_null(reader.csv(path))
+    header = _reader(spark, multiline).csv(path).columns
+    if not header:
+        return spark.createDataFrame([], StructType())
+    schema = StructType([StructField(name, StringType()) for name in header])
+    return _empty_as_null(_reader(spark, multiline).schema(schema).option("enforceSchema", False).csv(path))
 
 
-def _plain_path(path: Column | str) -> Column | str:
-    """A path without its URI scheme, so listed file names and given paths compare."""
-    if isinstance(path, str):
-        return "/" + re.sub(r"^[a-zA-Z][a-zA-Z0-9+.-]*:/+", "", path).strip("/")
-    return F.concat(F.lit("/"), F.regexp_replace(F.regexp_replace(path, r"^[a-zA-Z][a-zA-Z0-9+.-]*:/+", ""), r"/+$", ""))
+def _conformed(export: DataFrame) -> DataFrame:
+    """The export with lower-case column names; period columns of its own are left out, as the period is given."""
+    names = {name: name.strip("\ufeff \t").lower() for name in export.columns}
+    twice = sorted({name for name in names.values() if list(names.values()).count(name) > 1})
+    if twice:
+        raise ValueError(f"columns with the same name in one export: {', '.join(twice)}")
+    return export.select(*[F.col(quote(old)).alias(new) for old, new in names.items() if new not in PERIOD_COLUMNS])
 
 
 def land_csv_files(
@@ -73,54 +76,25 @@ def land_csv_files(
 ) -> None:
     """Land several exports, each ``(path, (year, month))``, replacing exactly their periods.
 
-    A path is a file or a folder of files. All files are read by one scan;
-    each row takes the period of the file or folder it came from.
+    A path is a file or a folder of files. Files of the same period land
+    together. One job writes all periods; the period of a file without rows becomes empty.
     """
-    if not files:
-        return
-    keys = {}
-    for path, period in files:
-        key = _plain_path(path)
-        if keys.get(key, period) != period:
+    periods = {}
+    for path, (year, month) in files:
+        if periods.setdefault(path, (int(year), int(month))) != (year, month):
             raise ValueError(f"{path} is given two periods")
-        keys[key] = (int(period[0]), int(period[1]))
-    first = _reader(spark, multiline).csv(files[0][0])
-    schema = StructType([StructField(c, StringType()) for c in first.columns])
-    scan = (
-        _reader(spark, multiline)
-        .schema(schema)
-        .option("enforceSchema", False)
-        .csv([path for path, _ in files])
-    )
-    lookup = F.create_map(
-        *[x for key, (y, m) in keys.items() for x in (F.lit(key), F.struct(F.lit(y).alias("y"), F.lit(m).alias("m")))]
-    )
-    # Listed paths are URL-encoded, but for the plus sign.
-    file_path = _plain_path(F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))))
-    folder = F.regexp_replace(file_path, "/[^/]*$", "")
-    # A row of any other file stops the insert before anything is replaced.
-    unknown = F.raise_error(F.concat(F.lit("a landed row came from a file outside the given paths: "), file_path))
-    period = F.coalesce(F.try_element_at(lookup, file_path), F.try_element_at(lookup, folder), unknown)
-    rows = scan.select(
-        *[F.nullif(F.col(c), F.lit("")).alias(c) for c in schema.names], period.alias("_p")
-    ).select(*schema.names, F.col("_p.y").alias("file_year"), F.col("_p.m").alias("file_month"))
-    seen = Observation("landed_periods")
-    rows = rows.observe(seen, F.collect_set(F.struct("file_year", "file_month")).alias("periods"))
-    full = StructType([*schema.fields, StructField("file_year", IntegerType()), StructField("file_month", IntegerType())])
-    ensure_table(spark, table, full, PERIOD, location)
-    cols = ", ".join(quote(c) for c in [*schema.names, *PERIOD])
-    # Replace only the periods that receive rows. Set on the table, not the
-    # session, so concurrent writes in the same session keep their own mode.
-    spark.sql(f"ALTER TABLE {table} SET SERDEPROPERTIES ('partitionOverwriteMode' = 'dynamic')")
-    spark.sql(
-        f"INSERT OVERWRITE TABLE {table} PARTITION ({', '.join(quote(p) for p in PERIOD)}) "
-        f"SELECT {cols} FROM {{frame}}",
-        frame=rows,
-    )
-    landed = {(r["file_year"], r["file_month"]) for r in (seen.get.get("periods") or [])}
-    empty = spark.createDataFrame([], schema)
-    for y, m in sorted(set(keys.values()) - landed):
-        overwrite_partition(empty, table, {"file_year": y, "file_month": m}, location)
+    if not periods:
+        return
+
+    def read(path: str) -> DataFrame:
+        year, month = periods[path]
+        export = _conformed(read_csv_text(spark, path, multiline))
+        return export.withColumns({"file_year": F.lit(year), "file_month": F.lit(month)})
+
+    with ThreadPoolExecutor(_HEADERS_AT_ONCE) as pool:
+        exports = list(pool.map(read, periods))
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), exports)
+    overwrite_periods(rows, table, periods.values(), location)
 
 
 def land_csv(

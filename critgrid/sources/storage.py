@@ -17,10 +17,12 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 import uuid
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, StructType
 
 PERIOD_COLUMNS = ("file_year", "file_month")
@@ -160,6 +162,34 @@ def overwrite_partition(df: DataFrame, table: str, spec: dict, location: str) ->
     )
 
 
+def overwrite_periods(rows: DataFrame, table: str, periods: Iterable[tuple[int, int]], location: str) -> None:
+    """Replace exactly ``periods`` of ``table`` with ``rows``, which carry their ``file_year`` and ``file_month``.
+
+    One job writes all periods; those without rows become empty partitions.
+    The table is created if absent. Columns are matched by name, whatever
+    their case: new ones are added to the table, and those that the rows lack are NULL.
+    """
+    spark = rows.sparkSession
+    ensure_table(spark, table, rows.schema, PERIOD_COLUMNS, location)
+    known = {name.lower() for name in spark.table(table).columns}
+    new = [f"{quote(f.name)} {_ddl_type(f.dataType)}" for f in rows.schema.fields if f.name.lower() not in known]
+    if new:
+        spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({', '.join(new)})")
+    given = {name.lower() for name in rows.columns}
+    stored = [F.col(quote(f.name)) if f.name.lower() in given else F.lit(None).cast(f.dataType).alias(f.name) for f in spark.table(table).schema.fields]
+    seen = Observation()
+    # Replace only the periods that receive rows. Set on the table, not the
+    # session, so concurrent writes in the same session keep their own mode.
+    spark.sql(f"ALTER TABLE {table} SET SERDEPROPERTIES ('partitionOverwriteMode' = 'dynamic')")
+    spark.sql(
+        f"INSERT OVERWRITE TABLE {table} PARTITION ({', '.join(map(quote, PERIOD_COLUMNS))}) SELECT * FROM {{frame}}",
+        frame=rows.select(*stored).observe(seen, F.collect_set(F.struct(*PERIOD_COLUMNS)).alias("periods")),
+    )
+    written = {tuple(period) for period in seen.get.get("periods") or []}
+    for year, month in sorted({(int(year), int(month)) for year, month in periods} - written):
+        overwrite_partition(rows.drop(*PERIOD_COLUMNS).limit(0), table, {"file_year": year, "file_month": month}, location)
+
+
 def _partition_folder(location: str, spec: dict) -> str:
     parts = []
     for k, v in spec.items():
@@ -192,8 +222,6 @@ def list_partitions(spark: SparkSession, table: str) -> DataFrame:
 
 def read_partition(spark: SparkSession, table: str, spec: dict) -> DataFrame:
     """Rows of one partition; the equality filters prune to that folder."""
-    from pyspark.sql import functions as F
-
     df = spark.table(table)
     cond = None
     for k, v in spec.items():

@@ -6,13 +6,14 @@ import os
 
 import pytest
 
-from critgrid.plans import estimates, freshness, history, identity, landing, quality, register, reports, scores
+from critgrid.plans import backlog, estimates, freshness, history, identity, landing, quality, register, reports, scores
 from critgrid.streaming import landing as stream_landing
 from critgrid.streaming import totals as stream_totals
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir, duck_over
 
 CASES = [
+    (backlog.refine_backlog, backlog.REFINE_BACKLOG_SQL),
     (scores.dim_customer_count_l1, scores.DIM_CUSTOMER_COUNT_L1_SQL),
     (scores.dim_load_serving_l1, scores.DIM_LOAD_SERVING_L1_SQL),
     (scores.fact_load_serving_l2, scores.FACT_LOAD_SERVING_L2_SQL),
