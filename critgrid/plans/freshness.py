@@ -24,6 +24,7 @@ from critgrid.functions.values import utc_date
 from critgrid.operators.snapshots import parse_partition_spec
 from critgrid.plans.scoring_run import resolve_run_date
 from critgrid.sources import tables
+from critgrid.sources.folders import ENTRY_SCHEMA, list_entries
 
 # Monitored tables and the column whose newest value tells their age.
 MONITORED_COLUMNS = (
@@ -62,23 +63,15 @@ def run_day_text(run_date: dt.date) -> Column:
 
 
 def file_manifest(spark: SparkSession, folders: list[str], recursive: bool = False) -> DataFrame:
-    """List files under folders as ``folder, path, name, size_bytes, modified_at``.
+    """Every entry of the folders as ``path, folder, name, size_bytes, modified_at, is_dir``.
 
-    Uses Spark's ``binaryFile`` source without reading contents, so listing is
-    done by the executors. Folders, empty files and names starting with ``_``
-    or ``.`` are not listed by that source.
+    Files, empty files, hidden files and folders all count. With
+    ``recursive``, the entries of sub-folders are listed too. Folders are looked up
+    where Spark finds its inputs, which need not be this machine. Listing is
+    metadata work for the driver, one request for each folder, as it is when Spark
+    plans a read. A folder that doesn't exist is an error.
     """
-    reader = spark.read.format("binaryFile")
-    if recursive:
-        reader = reader.option("recursiveFileLookup", "true")
-    listed = reader.load(folders).select("path", "length", "modificationTime")
-    return listed.select(
-        F.regexp_replace("path", "/[^/]*$", "").alias("folder"),
-        "path",
-        F.substring_index("path", "/", -1).alias("name"),
-        F.col("length").alias("size_bytes"),
-        F.col("modificationTime").alias("modified_at"),
-    )
+    return spark.createDataFrame(list_entries(spark, folders, recursive), ENTRY_SCHEMA)
 
 
 def fresh_files(
@@ -265,7 +258,8 @@ def live_run_gate(
 ) -> DataFrame:
     """:func:`run_gate` over landing folders and catalog tables as they are now.
 
-    ``folders`` are listed with their sub-folders. ``monitored`` names tables
+    ``folders`` are listed with their sub-folders, and any entry named after
+    the run day counts, be it a file, an empty file or a folder. ``monitored`` names tables
     (``database.table``) with the column that tells their age, ``pairs`` raw
     tables with the refined tables built from them.
     """

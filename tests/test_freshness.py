@@ -82,10 +82,10 @@ def test_dated_folders_count_below_the_root(spark, scratch_dir):
     os.makedirs(day_dir)
     with open(os.path.join(day_dir, "export.csv"), "w") as fh:
         fh.write("x\n")
-    listing = file_manifest(spark, [scratch_dir], recursive=True)
-    assert fresh_files(listing, dt.date(2024, 1, 30)).where("fresh").count() == 0
-    root = listing.first().path.split("/2024-01-30/")[0]
-    assert fresh_files(listing, dt.date(2024, 1, 30), below=root).where("fresh").count() == 1
+    listing = file_manifest(spark, [scratch_dir], recursive=True).where("name = 'export.csv' or is_dir")
+    assert [r.name for r in fresh_files(listing, dt.date(2024, 1, 30)).where("fresh").collect()] == ["2024-01-30"]
+    root = listing.where("is_dir").first().folder
+    assert fresh_files(listing, dt.date(2024, 1, 30), below=root).where("fresh").count() == 2
 
 
 def test_catalog_tables_lag_and_backlog(spark):
@@ -103,3 +103,19 @@ def test_catalog_tables_lag_and_backlog(spark):
     listing = catalog_partition_listing(spark, [f"{wh.database}.raw_t", f"{wh.database}.work_t"])
     got = partition_backlog(listing, [(f"{wh.database}.raw_t", f"{wh.database}.work_t")]).first()
     assert (got.raw_partitions, got.refined_partitions, got.backlog) == (3, 2, True)
+
+
+def test_every_kind_of_entry_is_listed(spark, scratch_dir):
+    os.makedirs(os.path.join(scratch_dir, "2024-01-31"))
+    for name in ("a_2024-01-30.csv", "_SUCCESS_2024-02-01", ".b_2024-02-02.csv.tmp"):
+        open(os.path.join(scratch_dir, name), "w").close()
+    listing = file_manifest(spark, [scratch_dir])
+    assert sorted((r.name, r.size_bytes, r.is_dir) for r in listing.collect()) == [
+        (".b_2024-02-02.csv.tmp", 0, False),
+        ("2024-01-31", 0, True),
+        ("_SUCCESS_2024-02-01", 0, False),
+        ("a_2024-01-30.csv", 0, False),
+    ]
+    for day in (dt.date(2024, 1, 30), dt.date(2024, 1, 31), dt.date(2024, 2, 1)):
+        assert fresh_files(listing, day).where("fresh").count() == 1
+    assert file_manifest(spark, [os.path.join(scratch_dir, "2024-01-31")]).count() == 0
