@@ -9,25 +9,23 @@ The register arrives as quarterly snapshots. Three views of it:
 
 The last two are maintained incrementally: each snapshot is merged into a
 stored table, one period at a time, the way new register snapshots arrive.
-Every merge writes a new version of the table as its own partition
-(``applied_through`` = the last merged period as ``yyyymm``); earlier versions
-stay readable, a merge never overwrites the version it reads, and merging an
-already applied period changes nothing.
+Merges rewrite only the parts of the table whose assets changed and take effect at
+once (:mod:`critgrid.sources.versions`); merging an already applied period changes nothing.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from critgrid.sources import tables
-from critgrid.sources.storage import Warehouse, add_version_partition, list_partitions, read_partition
+from critgrid.sources.storage import Warehouse
+from critgrid.sources.versions import add_version, newest_version, read_version
 
 ATTRIBUTES = ["serial_num", "substation", "asset_class", "in_service_date"]
-VERSION = "applied_through"
-
-#: Table property that lists every merged period.
-APPLIED = "applied_periods"
 
 SCD2_SCHEMA = (
     "equip string, serial_num string, substation string, asset_class string, in_service_date date, "
@@ -203,73 +201,72 @@ def merge_current_state(state: DataFrame, register: DataFrame, periods: list[tup
     return gone.unionByName(fresh)
 
 
-def _latest_version(spark: SparkSession, table: str) -> int | None:
-    if not spark.catalog.tableExists(table.replace("`", "")):
-        return None
-    listed = list_partitions(spark, table)
-    version = F.regexp_extract("partition", rf"{VERSION}=([0-9]+)", 1).cast("int")
-    top = listed.agg(F.max(version).alias("v")).first()
-    return None if top is None else top["v"]
+@dataclass(frozen=True)
+class Merged:
+    """A table kept by merging register snapshots: its columns, and how snapshots are merged into its rows.
+
+    ``pack`` turns rows into the form they are stored in, ``unpack`` turns them back given the newest merged period.
+    """
+
+    schema: str
+    merge: Callable[[DataFrame, DataFrame, list[tuple[int, int]]], DataFrame]
+    pack: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    unpack: Callable[[DataFrame, int], DataFrame] = lambda rows, newest: rows
+
 
+def _without_newest(state: DataFrame) -> DataFrame:
+    """Assets in the newest snapshot are stored without its period, so that a snapshot changes only assets that changed."""
+    return state.withColumns({c: F.when(~F.col("active"), F.col(c)) for c in ("last_year", "last_month")})
 
-def _applied_periods(spark: SparkSession, table: str) -> set[int]:
-    """The periods merged into the table so far, as ``yyyymm``, from its properties."""
-    properties = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {table}").collect()}
-    return {int(period) for period in properties.get(APPLIED, "").split(",") if period}
+
+def _with_newest(state: DataFrame, newest: int) -> DataFrame:
+    year, month = divmod(newest, 100)
+    return state.withColumns({"last_year": F.coalesce("last_year", F.lit(year)), "last_month": F.coalesce("last_month", F.lit(month))})
+
+
+REGISTER_HISTORY = Merged(SCD2_SCHEMA, merge_scd2)
+CURRENT_STATE = Merged(CURRENT_STATE_SCHEMA, merge_current_state, _without_newest, _with_newest)
 
 
 def merge_periods(
-    spark: SparkSession,
-    register: DataFrame,
-    warehouse: Warehouse,
-    name: str,
-    empty_schema: str,
-    merge,
-    one_at_a_time: bool = False,
+    spark: SparkSession, register: DataFrame, location: str, kept: Merged, one_at_a_time: bool = False
 ) -> DataFrame:
-    """Merge every register period that the stored table lacks and return the newest version.
+    """Merge every register period that the table at ``location`` lacks and return the table's rows.
 
     Pending periods are merged in one step, or one after another with
     ``one_at_a_time=True``; both give the same table. Applied periods are
     skipped. A period that arrives after a newer one was merged changes what
-    came after it, so the table is then merged again from all periods.
+    came after it, so the table is then merged again from all periods. A merge
+    that was stopped is started again; until it ends, readers find the version before.
     """
-    table = warehouse.table(name)
-    version = _latest_version(spark, table)
+    version = newest_version(spark, location)
+    applied = version.applied if version else frozenset()
     periods = register_periods(register)
-    applied = _applied_periods(spark, table) if version is not None else set()
-    pending = [p for p in periods if p[0] * 100 + p[1] not in applied]
-    if version is not None and any(p[0] * 100 + p[1] < version for p in pending):
-        version, pending, applied = None, periods, set()
-    batches = [[p] for p in pending] if one_at_a_time else ([pending] if pending else [])
-    for periods in batches:
-        if version is None:
-            current = spark.createDataFrame([], empty_schema)
-        else:
-            current = read_partition(spark, table, {VERSION: version}).drop(VERSION)
-        merged = merge(current, register, periods)
-        stamp = periods[-1][0] * 100 + periods[-1][1]
-        add_version_partition(merged, table, {VERSION: stamp}, warehouse.path(name))
-        version = stamp
-        applied |= {year * 100 + month for year, month in periods}
-        spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{APPLIED}' = '{','.join(map(str, sorted(applied)))}')")
-    if version is None:
-        return spark.createDataFrame([], empty_schema)
-    return read_partition(spark, table, {VERSION: version}).drop(VERSION)
+    pending = [(year, month) for year, month in periods if year * 100 + month not in applied]
+    start_again = any(year * 100 + month < max(applied, default=0) for year, month in pending)
+    if start_again:
+        pending, applied = periods, frozenset()
+
+    def stored() -> DataFrame:
+        return kept.unpack(read_version(spark, location, version, kept.schema), max(version.applied, default=0) if version else 0)
+
+    for batch in ([p] for p in pending) if one_at_a_time else [pending] if pending else []:
+        current = stored() if applied else spark.createDataFrame([], kept.schema)
+        applied |= {year * 100 + month for year, month in batch}
+        version = add_version(kept.pack(kept.merge(current, register, batch)), "equip", location, version, applied)
+    return stored()
 
 
 def asset_register_scd2(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Slowly changing history of register attributes, merged period by period into a stored table."""
     wh = warehouse or Warehouse.fresh(spark)
-    return merge_periods(spark, _register(spark, source_dir), wh, "asset_register_history", SCD2_SCHEMA, merge_scd2)
+    return merge_periods(spark, _register(spark, source_dir), wh.path("asset_register_history"), REGISTER_HISTORY)
 
 
 def merge_current_asset_state(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Current register state, one row per asset, upserted period by period into a stored table."""
     wh = warehouse or Warehouse.fresh(spark)
-    return merge_periods(
-        spark, _register(spark, source_dir), wh, "asset_current_state", CURRENT_STATE_SCHEMA, merge_current_state
-    )
+    return merge_periods(spark, _register(spark, source_dir), wh.path("asset_current_state"), CURRENT_STATE)
 
 
 # ---------------------------------------------------------------------------

@@ -20,7 +20,6 @@ import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, StructType
@@ -81,13 +80,8 @@ class Warehouse:
 
 def folder_exists(spark: SparkSession, location: str) -> bool:
     """Whether the folder exists on the file system that Spark finds it by, which need not be this machine's."""
-    try:
-        spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(location)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return False
-    return True
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
 
 
 def _ddl_type(dtype) -> str:

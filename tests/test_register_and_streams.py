@@ -29,14 +29,14 @@ def test_scd2_one_period_at_a_time_equals_all_at_once(spark):
     half = reg.where(F.col("file_year") * 100 + F.col("file_month") <= cut[0] * 100 + cut[1])
     cols = batch.columns
 
-    stepwise = Warehouse.fresh(spark, prefix="scd2")
-    register.merge_periods(spark, half, stepwise, "h", register.SCD2_SCHEMA, register.merge_scd2, one_at_a_time=True)
-    stored = register.merge_periods(spark, reg, stepwise, "h", register.SCD2_SCHEMA, register.merge_scd2, one_at_a_time=True)
-    again = register.merge_periods(spark, reg, stepwise, "h", register.SCD2_SCHEMA, register.merge_scd2)
+    stepwise = Warehouse.fresh(spark, prefix="scd2").location
+    register.merge_periods(spark, half, stepwise, register.REGISTER_HISTORY, one_at_a_time=True)
+    stored = register.merge_periods(spark, reg, stepwise, register.REGISTER_HISTORY, one_at_a_time=True)
+    again = register.merge_periods(spark, reg, stepwise, register.REGISTER_HISTORY)
 
-    chunked = Warehouse.fresh(spark, prefix="scd2")
-    register.merge_periods(spark, half, chunked, "h", register.SCD2_SCHEMA, register.merge_scd2)
-    in_two = register.merge_periods(spark, reg, chunked, "h", register.SCD2_SCHEMA, register.merge_scd2)
+    chunked = Warehouse.fresh(spark, prefix="scd2").location
+    register.merge_periods(spark, half, chunked, register.REGISTER_HISTORY)
+    in_two = register.merge_periods(spark, reg, chunked, register.REGISTER_HISTORY)
 
     assert _rows(stored, cols) == _rows(batch, cols) == _rows(again, cols) == _rows(in_two, cols)
     assert stored.groupBy("equip", "valid_from").count().where("count > 1").count() == 0
@@ -44,10 +44,7 @@ def test_scd2_one_period_at_a_time_equals_all_at_once(spark):
 
 def test_current_state_one_period_at_a_time_equals_all_at_once(spark):
     reg = tables.read_table(spark, SOURCE, tables.REGISTER)
-    wh = Warehouse.fresh(spark, prefix="state")
-    stepwise = register.merge_periods(
-        spark, reg, wh, "s", register.CURRENT_STATE_SCHEMA, register.merge_current_state, one_at_a_time=True
-    )
+    stepwise = register.merge_periods(spark, reg, Warehouse.fresh(spark, prefix="state").location, register.CURRENT_STATE, one_at_a_time=True)
     at_once = register.merge_current_asset_state(spark, SOURCE)
     assert _rows(stepwise, at_once.columns) == _rows(at_once, at_once.columns)
 

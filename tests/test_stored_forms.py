@@ -29,14 +29,14 @@ def test_streams_read_folders_of_part_files(spark, scratch_dir, job):
     assert sorted_rows(job(spark, scratch_dir).toPandas()) == sorted_rows(job(spark, SOURCE).toPandas())
 
 
-@pytest.mark.parametrize(("schema", "merge"), [(register.SCD2_SCHEMA, register.merge_scd2), (register.CURRENT_STATE_SCHEMA, register.merge_current_state)])
-def test_late_register_snapshots_are_merged(spark, schema, merge):
+@pytest.mark.parametrize("kept", [register.REGISTER_HISTORY, register.CURRENT_STATE])
+def test_late_register_snapshots_are_merged(spark, kept):
     whole = tables.read_table(spark, SOURCE, tables.REGISTER)
     late = (F.col("file_year") == 2023) & (F.col("file_month") == 6)
-    stored = Warehouse.fresh(spark)
-    register.merge_periods(spark, whole.where(~late), stored, "t", schema, merge)
-    got = register.merge_periods(spark, whole, stored, "t", schema, merge).toPandas()
-    want = register.merge_periods(spark, whole, Warehouse.fresh(spark), "t", schema, merge).toPandas()
+    stored = Warehouse.fresh(spark).location
+    register.merge_periods(spark, whole.where(~late), stored, kept)
+    got = register.merge_periods(spark, whole, stored, kept).toPandas()
+    want = register.merge_periods(spark, whole, Warehouse.fresh(spark).location, kept).toPandas()
     assert sorted_rows(got) == sorted_rows(want)
 
 
