@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from critgrid.plans import backlog, estimates, freshness, history, identity, landing, quality, register, reports, scores
+from critgrid.plans import assets, backlog, estimates, forecast, freshness, history, identity, landing, quality, register, reports, scores
 from critgrid.streaming import landing as stream_landing
 from critgrid.streaming import totals as stream_totals
 from tests.compare import assert_same_rows
@@ -74,6 +74,10 @@ CASES = [
     (reports.substation_criticality_trend, reports.SUBSTATION_CRITICALITY_TREND_SQL),
     (reports.quality_of_supply_drivers, reports.QUALITY_OF_SUPPLY_DRIVERS_SQL),
     (reports.asset_risk_register, reports.ASSET_RISK_REGISTER_SQL),
+    (assets.asset_month_mart, assets.ASSET_MONTH_MART_SQL),
+    (assets.ratings_completed, assets.RATINGS_COMPLETED_SQL),
+    (assets.asset_loading_stage, assets.ASSET_LOADING_STAGE_SQL),
+    (forecast.customer_growth_forecast, forecast.CUSTOMER_GROWTH_FORECAST_SQL),
     (register.register_changes, register.REGISTER_CHANGES_SQL),
     (register.asset_register_scd2, register.ASSET_REGISTER_SCD2_SQL),
     (register.merge_current_asset_state, register.MERGE_CURRENT_ASSET_STATE_SQL),
