@@ -166,15 +166,12 @@ def train(texts: list[str], labels: list[int], updates: int = 1000, batch: int =
     return weights
 
 
-def fit(labelled: DataFrame, sample_rows: int = 3000, longest_text: int = 1 << 16) -> Weights:
-    """Train on about ``sample_rows`` rows of (doc_id, text, quality) whose text has at most ``longest_text`` characters.
+def fit(sample: DataFrame, longest_text: int = 1 << 16) -> Weights:
+    """Train on the rows of ``sample`` (doc_id, text, quality), which the driver reads, whose text has at most ``longest_text`` characters.
 
-    Both bounds hold at every size of the table; they bound what the driver
-    reads. NULL texts count as empty, rows with another quality than 0 or 1
-    are not used.
+    NULL texts count as empty.
     """
-    usable = labelled.where(F.col("quality").isin(0, 1) & (F.coalesce(F.length("text"), F.lit(0)) <= longest_text))
-    rows = bounded_sample(usable, sample_rows, "doc_id", "quality").orderBy("doc_id", "text").collect()
+    rows = sample.where(F.coalesce(F.length("text"), F.lit(0)) <= longest_text).orderBy("doc_id", "text").collect()
     return train([r["text"] or "" for r in rows], [r["quality"] for r in rows])
 
 
@@ -189,10 +186,16 @@ def quality_score(text: Column, weights: Weights) -> Column:
     return scores.asNondeterministic()(text)
 
 
-def training_rows(spark: SparkSession, source_dir: str, docs: DataFrame) -> DataFrame:
-    """(doc_id, text, quality) of the labelled documents that may be learned from: four in five, by a hash of doc_id."""
-    labels = read_columns(spark, source_dir, LABELS, "doc_id", "quality").where(fold("doc_id", 5) != 0)
-    return docs.select("doc_id", "text").join(labels, "doc_id")
+def training_rows(spark: SparkSession, source_dir: str, docs: DataFrame, sample_rows: int = 3000) -> DataFrame:
+    """(doc_id, text, quality) of about ``sample_rows`` labelled documents, half of them good.
+
+    Only four documents in five, by a hash of doc_id, may be learned from. The
+    sample has the same size for any number of labels. It is drawn from the labels alone, so no text
+    is moved but those drawn. Labels other than 0 and 1 are not used.
+    """
+    labels = read_columns(spark, source_dir, LABELS, "doc_id", "quality").where((fold("doc_id", 5) != 0) & F.col("quality").isin(0, 1))
+    drawn = bounded_sample(labels, sample_rows, "doc_id", "quality")
+    return docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
 
 
 def document_quality(spark: SparkSession, source_dir: str, threshold: float = 0.3) -> DataFrame:
