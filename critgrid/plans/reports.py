@@ -28,21 +28,26 @@ def _layers(spark: SparkSession, source_dir: str, run_date, distinct: bool = Fal
     return layers, substations
 
 
+def _summary(scores: DataFrame, by: str, threshold: float) -> DataFrame:
+    """Rows, assets, scored rows, mean and greatest score, and rows from ``threshold`` on, of distinct rows with their number of copies."""
+    score, copies = F.col("criticality_score"), F.col(COPIES)
+    scored = F.sum(F.when(score.isNotNull(), copies).otherwise(0))
+    return scores.groupBy(by).agg(
+        F.sum(copies).alias("row_count"),
+        F.countDistinct("equip").alias("assets"),
+        scored.alias("scored"),
+        (F.sum(score * copies) / F.nullif(scored, F.lit(0))).alias("avg_score"),
+        F.max(score).alias("max_score"),
+        F.sum(F.when(score >= F.lit(threshold), copies).otherwise(0)).alias("high"),
+    )
+
+
 def substation_criticality_summary(
     spark: SparkSession, source_dir: str, run_date: dt.date | str | None = None
 ) -> DataFrame:
     """Summary of the run day's criticality scores per substation of the register."""
-    layers, substations = _layers(spark, source_dir, run_date)
-    scores = layers[sr.FACT_CRITICALITY].join(substations, "equip", "left")
-    score = F.col("criticality_score")
-    return scores.groupBy("substation").agg(
-        F.count(F.lit(1)).alias("row_count"),
-        F.countDistinct("equip").alias("assets"),
-        F.count(score).alias("scored"),
-        F.avg(score).alias("avg_score"),
-        F.max(score).alias("max_score"),
-        F.count_if(score >= 3.0).alias("high"),
-    )
+    layers, substations = _layers(spark, source_dir, run_date, distinct=True)
+    return _summary(layers[sr.FACT_CRITICALITY].join(substations, "equip", "left"), "substation", 3.0)
 
 
 def criticality_by_asset_class(
@@ -57,18 +62,9 @@ def criticality_by_asset_class(
     """
     inputs = sr.RawInputs.read(spark, source_dir)
     snap = sr.choose_snapshots(inputs)
-    layers = sr.score_in_memory(inputs, run_date, snapshots=snap)
+    layers = sr.score_in_memory(inputs, run_date, snapshots=snap, distinct=True)
     classes = rows_of_period(inputs.register, snap.register).select("equip", "asset_class").distinct()
-    scores = layers[sr.FACT_CRITICALITY].join(classes, "equip", "left")
-    score = F.col("criticality_score")
-    return scores.groupBy("asset_class").agg(
-        F.count(F.lit(1)).alias("row_count"),
-        F.countDistinct("equip").alias("assets"),
-        F.count(score).alias("scored"),
-        F.avg(score).alias("avg_score"),
-        F.max(score).alias("max_score"),
-        F.count_if(score >= F.lit(threshold)).alias("high"),
-    )
+    return _summary(layers[sr.FACT_CRITICALITY].join(classes, "equip", "left"), "asset_class", threshold)
 
 
 def substation_criticality_trend(spark: SparkSession, source_dir: str, threshold: float = 3.0) -> DataFrame:
@@ -188,7 +184,7 @@ def top_critical_assets_per_substation(
     spark: SparkSession, source_dir: str, run_date: dt.date | str | None = None, k: int = 5
 ) -> DataFrame:
     """The ``k`` most critical assets in each substation on the run day."""
-    layers, substations = _layers(spark, source_dir, run_date)
+    layers, substations = _layers(spark, source_dir, run_date, distinct=True)
     best = _best_scores(layers).join(substations, "equip", "inner").where(F.col("substation").isNotNull())
     ranked = top_k_per_group(
         best,
@@ -218,9 +214,9 @@ def criticality_distribution(
     spark: SparkSession, source_dir: str, run_date: dt.date | str | None = None
 ) -> DataFrame:
     """Score rows and assets at each criticality score value on the run day."""
-    layers, _ = _layers(spark, source_dir, run_date)
+    layers, _ = _layers(spark, source_dir, run_date, distinct=True)
     return layers[sr.FACT_CRITICALITY].groupBy("criticality_score").agg(
-        F.count(F.lit(1)).alias("row_count"),
+        F.sum(COPIES).alias("row_count"),
         F.countDistinct("equip").alias("assets"),
     )
 
@@ -232,14 +228,12 @@ def customers_at_risk_by_substation(
     threshold: float = 3.0,
 ) -> DataFrame:
     """Customers served by assets scoring at least ``threshold``, per substation."""
-    layers, substations = _layers(spark, source_dir, run_date)
+    layers, substations = _layers(spark, source_dir, run_date, distinct=True)
     at_risk = _best_scores(layers).where(F.col("criticality_score") >= F.lit(threshold)).select("equip")
-    customers = (
-        layers[sr.FACT_CUSTOMER_COUNT]
-        .groupBy("equip")
-        .agg(F.max("sum_of_customers").alias("customers"))
-    )
-    rows = at_risk.join(customers, "equip", "left").join(substations, "equip", "left")
+    customers = layers[sr.DIM_CUSTOMER_COUNT].groupBy("equip").agg(F.max("sum_of_customers").alias("customers"))
+    # Only registered assets have a count in the scoring layers.
+    registered = substations.join(customers, "equip", "left")
+    rows = at_risk.join(registered, "equip", "left")
     return rows.groupBy("substation").agg(
         F.count(F.lit(1)).alias("at_risk_assets"),
         F.sum(F.coalesce("customers", F.lit(0))).cast("bigint").alias("at_risk_customers"),
