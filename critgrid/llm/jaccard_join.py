@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 from math import exp
 
 import numpy as np
@@ -154,6 +155,38 @@ def _keyed(docs: DataFrame, size: int, percent: int, remembered: int = 1_000_000
     return docs.where("doc_id is not null").select("doc_id", "text").mapInArrow(keys, "doc_id long, key long")
 
 
+def _shared(keyed: DataFrame) -> DataFrame:
+    """(block, doc_id) of the documents that share a key; keys that the same documents share are one block.
+
+    Every key crosses the network once. A task reads its keys in order, so it
+    holds a few batches at most, however many documents have a key.
+    """
+
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys = docs = np.empty(0, np.int64)
+        long_key = None
+        for batch in chain(batches, [None]):
+            cut = len(keys)
+            if batch is not None:
+                if not batch.num_rows:
+                    continue
+                keys, docs = np.concatenate((keys, batch["key"].to_numpy())), np.concatenate((docs, batch["doc_id"].to_numpy()))
+                cut = int(np.searchsorted(keys, keys[-1]))
+                if cut == 0 and len(keys) > batch.num_rows:
+                    long_key, cut = keys[0], len(keys) - 1
+            if cut:
+                starts = np.flatnonzero(np.concatenate(([True], keys[1:cut] != keys[: cut - 1])))
+                lengths = np.diff(np.append(starts, cut))
+                blocks = np.add.reduceat(mix(docs[:cut].view(np.uint64), 6), starts).view(np.int64)
+                known = keys[starts] == long_key if long_key is not None else np.zeros(len(starts), bool)
+                blocks = np.where(known, keys[starts], blocks)
+                kept = np.repeat((lengths > 1) | known, lengths)
+                yield pa.RecordBatch.from_arrays([pa.array(np.repeat(blocks, lengths)[kept]), pa.array(docs[:cut][kept])], ["block", "doc_id"])
+            keys, docs = keys[cut:], docs[cut:]
+
+    return keyed.repartition("key").sortWithinPartitions("key").mapInArrow(runs, "block long, doc_id long").distinct()
+
+
 def _sets(docs: DataFrame, size: int) -> DataFrame:
     """node (the doc_id) and its shingles' hashes."""
 
@@ -195,32 +228,28 @@ def link_similar(docs: DataFrame, percent: int = 90, size: int = 3) -> DataFrame
     nodes = stored(nodes, "shingle-sets")
     sketch = nodes.select("node", "n_shingles", "parity")
 
-    keyed = _keyed(docs, size, percent)
-    shared = keyed.groupBy("key").count().where("count > 1").select("key")
+    met = stored(_shared(_keyed(docs, size, percent)), "shared-blocks")
     named = linkable.select("doc_id", *identity).join(nodes.select("node", *identity), identity).select("doc_id", "node")
-    met = stored(keyed.join(shared, "key").join(named, "doc_id").select("key", "node").distinct().join(sketch, "node"), "shared-blocks")
-    apart = (F.col("a.key") == F.col("b.key")) & (F.col("a.node") != F.col("b.node"))
-    groups = stored(met.alias("a").join(met.alias("b"), apart & _may_link(percent), "left_semi").select("key", "node"), "possible-partners")
-    members = groups.select(F.col("node").alias("doc_id")).distinct()
-    wanted = docs.select("doc_id", "text").join(members, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    sets = stored(_sets(wanted, size), "shingle-hashes")
-
-    def candidates(pairs: DataFrame) -> DataFrame:
-        """Distinct pairs (a, b) that pass the parity sketch."""
-        joined = pairs.distinct().join(sketch.withColumnRenamed("node", "a").alias("a"), "a").join(sketch.withColumnRenamed("node", "b").alias("b"), "b")
-        return joined.where(_may_link(percent)).select("a", "b")
-
-    ends = groups.join(groups.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")), "key")
+    groups = stored(met.join(named, "doc_id").select("block", "node").distinct(), "block-members")
+
+    def similar(pairs: DataFrame) -> DataFrame:
+        """The pairs (a, b) whose sets are similar enough; only their texts are read again."""
+        members = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+        wanted = docs.select("doc_id", "text").join(members, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+        return stored(_verified(pairs, stored(_sets(wanted, size), "shingle-hashes"), percent), "similar-pairs")
+
+    ends = groups.join(groups.groupBy("block").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high"), "block")
     hubs = ends.select(F.col("low").alias("a"), F.col("node").alias("b")).unionByName(ends.select(F.col("node").alias("a"), F.col("high").alias("b")))
-    links = stored(_verified(candidates(hubs.where("a < b")), sets, percent), "similar-pairs")
+    hubs = hubs.where("a < b").distinct().join(sketch.withColumnRenamed("node", "a").alias("a"), "a").join(sketch.withColumnRenamed("node", "b").alias("b"), "b")
+    links = similar(stored(hubs.where(_may_link(percent)).select("a", "b"), "hub-pairs"))
     labels = stored(components(links), "similar-components")
 
-    labelled = groups.select("key", "node").join(labels, "node", "left").join(sketch, "node").withColumn("label", F.coalesce("label", "node"))
-    open_keys = labelled.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("key")
-    rest = stored(labelled.join(open_keys, "key"), "open-blocks")
+    labelled = groups.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+    open_blocks = labelled.groupBy("block").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("block")
+    rest = stored(labelled.join(open_blocks, "block").join(sketch, "node"), "open-blocks")
     apart = F.col("a.label") < F.col("b.label")
-    pairs = rest.alias("a").join(rest.alias("b"), (F.col("a.key") == F.col("b.key")) & apart & _may_link(percent))
-    more = _verified(pairs.select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct(), sets, percent)
+    pairs = rest.alias("a").join(rest.alias("b"), (F.col("a.block") == F.col("b.block")) & apart & _may_link(percent))
+    more = similar(stored(pairs.select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct(), "open-pairs"))
     found = stored(components(links.unionByName(more)), "similar-components")
 
     classes = nodes.select(*identity, "node").join(found, "node", "left").select(*identity, F.coalesce("label", "node").alias("component_id"))
