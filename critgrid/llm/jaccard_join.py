@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from critgrid.llm.common import DOCUMENTS, read_columns, stored
 from critgrid.operators.components import components
 
-#: 64-bit words in the bitwise parity sketch.
+#: 64-bit words in the short bitwise parity sketch, and at least in the long one.
 PARITY_WORDS = 8
 
 #: Greatest size of a band over its smallest.
@@ -101,12 +101,20 @@ def block_keys(hashes: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(keys) if keys else np.empty(0, np.uint64)
 
 
-def parity(hashes: np.ndarray) -> np.ndarray:
-    """Bit i tells whether an odd number of hashes fall on i."""
-    counts = np.bincount((mix(hashes, 3) % np.uint64(64 * PARITY_WORDS)).astype(np.int64), minlength=64 * PARITY_WORDS)
+def parity(hashes: np.ndarray, words: int = PARITY_WORDS) -> np.ndarray:
+    """Bit i of 64 * ``words`` tells whether an odd number of hashes fall on i."""
+    counts = np.bincount((mix(hashes, 3) % np.uint64(64 * words)).astype(np.int64), minlength=64 * words)
     return np.packbits((counts & 1).astype(np.uint8)).view(np.uint64)
 
 
+def long_parity(hashes: np.ndarray) -> np.ndarray:
+    """A parity sketch with two to four bits for each hash, so that it tells long sets apart as well as short ones.
+
+    Its number of words is a power of two: the XOR of its halves is the sketch of half the length.
+    """
+    return parity(hashes, max(PARITY_WORDS, 1 << (len(hashes) // 32).bit_length()))
+
+
 def _lists(arrays: list[np.ndarray]) -> pa.Array:
     offsets = np.concatenate(([0], np.cumsum([len(a) for a in arrays]))).astype(np.int32)
     values = np.concatenate(arrays) if arrays else np.empty(0, np.uint64)
@@ -119,16 +127,16 @@ def _identity(hashes: np.ndarray) -> tuple[int, int]:
 
 
 def _sketched(docs: DataFrame, size: int) -> DataFrame:
-    """doc_id, n_shingles, the identity of the set (sum, xor) and its parity sketch."""
+    """doc_id, n_shingles, the identity of the set (sum, xor) and its parity sketches."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [shingles(text.as_py(), size) for text in batch["text"]]
             identity = np.array([_identity(s) for s in sets], np.uint64).reshape(-1, 2).view(np.int64)
-            columns = [batch["doc_id"], pa.array([len(s) for s in sets], pa.int64()), pa.array(identity[:, 0]), pa.array(identity[:, 1]), _lists([parity(s) for s in sets])]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "sum", "xor", "parity"])
+            columns = [batch["doc_id"], pa.array([len(s) for s in sets], pa.int64()), pa.array(identity[:, 0]), pa.array(identity[:, 1]), _lists([parity(s) for s in sets]), _lists([long_parity(s) for s in sets])]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "sum", "xor", "parity", "long_parity"])
 
-    return docs.select("doc_id", "text").mapInArrow(sketch, "doc_id long, n_shingles long, sum long, xor long, parity array<long>")
+    return docs.select("doc_id", "text").mapInArrow(sketch, "doc_id long, n_shingles long, sum long, xor long, parity array<long>, long_parity array<long>")
 
 
 def _keyed(docs: DataFrame, size: int, percent: int, remembered: int = 1_000_000) -> DataFrame:
@@ -197,14 +205,32 @@ def _sets(docs: DataFrame, size: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(hashed, "node long, hashes array<long>")
 
 
-def _may_link(percent: int) -> Column:
-    """Whether sizes and parity sketches of ``a`` and ``b`` allow the similarity."""
+def _may_link(percent: int, differing: Column) -> Column:
+    """Whether the sizes of ``a`` and ``b`` and a lower bound of their symmetric difference allow the similarity."""
     total = F.col("a.n_shingles") + F.col("b.n_shingles")
-    differing = sum((F.bit_count(F.col("a.parity")[i].bitwiseXOR(F.col("b.parity")[i])) for i in range(PARITY_WORDS)), F.lit(0))
     sizes = 100 * F.least("a.n_shingles", "b.n_shingles") >= percent * F.greatest("a.n_shingles", "b.n_shingles")
     return sizes & (differing * (100 + percent) <= total * (100 - percent))
 
 
+def _short_distance() -> Column:
+    """Bits in which the short sketches of ``a`` and ``b`` differ."""
+    return sum((F.bit_count(F.col("a.parity")[i].bitwiseXOR(F.col("b.parity")[i])) for i in range(PARITY_WORDS)), F.lit(0))
+
+
+def _long_distance() -> Column:
+    """Bits in which the long sketches of ``a`` and ``b`` differ; the longer one is halved first. 0 if they still have unlike lengths."""
+
+    def xor(x: Column, y: Column) -> Column:
+        return x.bitwiseXOR(y)
+
+    def fitted(own: str, other: str) -> Column:
+        half = (F.size(own) / 2).cast("int")
+        return F.when(F.size(own) > F.size(other), F.zip_with(F.slice(own, F.lit(1), half), F.slice(own, half + 1, half), xor)).otherwise(F.col(own))
+
+    bits = F.zip_with(fitted("a.long_parity", "b.long_parity"), fitted("b.long_parity", "a.long_parity"), xor)
+    return F.aggregate(bits, F.lit(0), lambda total, word: total + F.coalesce(F.bit_count(word), F.lit(0)))
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose sets are similar by ``percent``."""
     both = pairs.join(sets.select(F.col("node").alias("a"), F.col("hashes").alias("a_set")), "a").join(sets.select(F.col("node").alias("b"), F.col("hashes").alias("b_set")), "b")
@@ -224,7 +250,7 @@ def link_similar(docs: DataFrame, percent: int = 90, size: int = 3) -> DataFrame
     sketches = stored(_sketched(docs, size), "shingle-sketches")
     identity = ["n_shingles", "sum", "xor"]
     linkable = sketches.where("n_shingles > 0 and doc_id is not null")
-    nodes = linkable.groupBy(*identity).agg(F.min("doc_id").alias("node"), F.first("parity").alias("parity"))
+    nodes = linkable.groupBy(*identity).agg(F.min("doc_id").alias("node"), F.first("parity").alias("parity"), F.first("long_parity").alias("long_parity"))
     nodes = stored(nodes, "shingle-sets")
     sketch = nodes.select("node", "n_shingles", "parity")
 
@@ -233,23 +259,25 @@ def link_similar(docs: DataFrame, percent: int = 90, size: int = 3) -> DataFrame
     groups = stored(met.join(named, "doc_id").select("block", "node").distinct(), "block-members")
 
     def similar(pairs: DataFrame) -> DataFrame:
-        """The pairs (a, b) whose sets are similar enough; only their texts are read again."""
+        """The pairs (a, b) whose sets are similar enough; only texts that the long sketches leave are read again."""
+        sized = nodes.select("node", "n_shingles", "long_parity")
+        both = pairs.distinct().join(sized.withColumnRenamed("node", "a").alias("a"), "a").join(sized.withColumnRenamed("node", "b").alias("b"), "b")
+        pairs = stored(both.where(_may_link(percent, _long_distance())).select("a", "b"), "possible-pairs")
         members = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
         wanted = docs.select("doc_id", "text").join(members, "doc_id", "left_semi").dropDuplicates(["doc_id"])
         return stored(_verified(pairs, stored(_sets(wanted, size), "shingle-hashes"), percent), "similar-pairs")
 
     ends = groups.join(groups.groupBy("block").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high"), "block")
     hubs = ends.select(F.col("low").alias("a"), F.col("node").alias("b")).unionByName(ends.select(F.col("node").alias("a"), F.col("high").alias("b")))
-    hubs = hubs.where("a < b").distinct().join(sketch.withColumnRenamed("node", "a").alias("a"), "a").join(sketch.withColumnRenamed("node", "b").alias("b"), "b")
-    links = similar(stored(hubs.where(_may_link(percent)).select("a", "b"), "hub-pairs"))
+    links = similar(hubs.where("a < b"))
     labels = stored(components(links), "similar-components")
 
     labelled = groups.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
     open_blocks = labelled.groupBy("block").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("block")
     rest = stored(labelled.join(open_blocks, "block").join(sketch, "node"), "open-blocks")
     apart = F.col("a.label") < F.col("b.label")
-    pairs = rest.alias("a").join(rest.alias("b"), (F.col("a.block") == F.col("b.block")) & apart & _may_link(percent))
-    more = similar(stored(pairs.select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct(), "open-pairs"))
+    pairs = rest.alias("a").join(rest.alias("b"), (F.col("a.block") == F.col("b.block")) & apart & _may_link(percent, _short_distance()))
+    more = similar(pairs.select(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b")))
     found = stored(components(links.unionByName(more)), "similar-components")
 
     classes = nodes.select(*identity, "node").join(found, "node", "left").select(*identity, F.coalesce("label", "node").alias("component_id"))
