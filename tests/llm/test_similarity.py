@@ -45,6 +45,30 @@ def test_links_equal_comparing_all_pairs(spark, percent, size):
     assert [r.component_id for r in got if r.doc_id is None] == [None]
 
 
+def test_links_of_long_texts_and_of_blocks_over_many_batches(spark):
+    """Long texts whose sketches have unlike lengths, others that share a long passage only, and near copies read a few rows at a time."""
+    rng, texts = random.Random(7), {}
+    words = lambda k: rng.choices([f"u{i}" for i in range(5000)], k=k)
+    for length in (500, 1015, 2040):
+        base = words(length)
+        for _ in range(12):
+            copy = base + words(rng.randrange(40))
+            copy[rng.randrange(length)] = "new"
+            texts[len(texts)] = " ".join(copy)
+    passage = words(300)
+    texts |= {100 + i: " ".join(passage + words(300)) for i in range(12)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "5")
+    try:
+        got = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard_join.link_similar(docs, 90, 3).collect()}
+    finally:
+        spark.conf.set(setting, before)
+    assert got == components_directly(texts, 90, 3)
+    assert len({label for _, label in got.values()}) == 3 + 12
+
+
 def test_no_documents(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     items = spark.createDataFrame([], "item_id long, text string")
